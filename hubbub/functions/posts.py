@@ -81,9 +81,9 @@ def distinct_keywords() -> Column:
     return F.expr("array_except(keywords, array(CAST(NULL AS STRING)))")
 
 
-def keywords_digest(column: str = "keywords") -> Column:
+def keywords_digest() -> Column:
     """128 bits that stand for the exact keyword list, with its order, repeats and nulls."""
-    return F.expr(f"unhex(md5(to_json({column})))")
+    return F.expr("unhex(md5(to_json(keywords)))")
 
 
 def keywords_text() -> Column:

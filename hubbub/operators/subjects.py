@@ -12,6 +12,7 @@ from hubbub.operators.skew import lookup_join, salted_join, spread, top_per_grou
 from hubbub.sources.folders import materialize, materialize_measuring
 
 MIN_USES = 5
+PROFILE_SIZE = 10
 
 
 def side_keywords(posts: DataFrame, count: int = 5) -> DataFrame:
@@ -108,26 +109,22 @@ def trending_keywords(posts: DataFrame, count: int = 10, min_uses: int = MIN_USE
     return top.select("day", "ranking", "keyword", "uses", "prior_uses", "growth")
 
 
-def leading_keywords(posts: DataFrame, count: int) -> DataFrame:
-    """Each discussion's `count` commonest keywords: ``(original, keyword, count, ranking)``."""
+def keyword_profiles(posts: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
+    """``(original, keywords)``: the `size` keywords that most of a discussion's interactions hold, sorted."""
     uses = by_keyword(interactions(posts, keep_keywords=True)).groupBy("original", "keyword").count()
-    return top_per_group(uses, ["original"], [F.desc("count"), "keyword"], count)
+    leading = top_per_group(uses, ["original"], [F.desc("count"), "keyword"], size)
+    return leading.groupBy("original").agg(F.sort_array(F.collect_list("keyword")).alias("keywords"))
 
 
 def similar_discussions(
-    posts: DataFrame, min_overlap: float = 0.5, profile_size: int = 10, min_profile_size: int = 5
+    posts: DataFrame, min_overlap: float = 0.5, profile_size: int = PROFILE_SIZE, min_profile_size: int = 5
 ) -> DataFrame:
     """Every pair of discussions whose leading keywords have a Jaccard overlap of at least `min_overlap`.
 
     Discussions with equal profiles are searched as one, and spelt out only in the result.
     """
-    members = materialize(
-        leading_keywords(posts, profile_size)
-        .groupBy("original")
-        .agg(F.sort_array(F.collect_list("keyword")).alias("elements"))
-        .where(F.size("elements") >= min_profile_size)
-        .withColumn("item", keywords_digest("elements"))
-    )
+    described = keyword_profiles(posts, profile_size).where(F.size("keywords") >= min_profile_size)
+    members = materialize(described.withColumn("item", keywords_digest()).withColumnRenamed("keywords", "elements"))
     profiles = members.select("item", "elements").distinct()
     rule = OverlapRule(needed=lambda a, b: (a + b) * min_overlap / (1 + min_overlap), least=lambda a: a * min_overlap)
     candidates = materialize(candidates_within(profiles.withColumn("block", F.lit(0)), rule))

@@ -78,6 +78,17 @@ def browse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def browse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A client's request on the posts table: the second page of 25 fact-checks, newest first."""
+    shown = ["id", "created_at", "text", "lang", "country", "keywords"]
+    return browsing.browse(
+        read_posts(spark, data_dir).where("factchecked").withColumn("keywords", keywords_text()).select(shown),
+        order=[F.desc_nulls_last("created_at"), *map(F.asc_nulls_last, shown)],
+        offset=25,
+        page_size=25,
+    )
+
+
 def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A client's search: fact-checks in English, Spanish or German on any of the ten commonest keywords."""
     posts = read_posts(spark, data_dir)

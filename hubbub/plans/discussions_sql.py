@@ -123,6 +123,13 @@ WHERE resonance >= 2 AND countries_count >= 1
 QUALIFY row_no BETWEEN 21 AND 70
 """
 
+BROWSE_POSTS = f"""
+SELECT row_number() OVER (ORDER BY created_at DESC NULLS LAST, id, text, lang, country, keywords) AS row_no, *,
+       count(*) OVER () AS total
+FROM (SELECT id, created_at, text, lang, country, {KEYWORDS_TEXT} AS keywords FROM stored_posts WHERE factchecked)
+QUALIFY row_no BETWEEN 26 AND 50
+"""
+
 SEARCH_POSTS = """
 WITH terms AS (
     SELECT keyword

@@ -58,6 +58,13 @@ def fuzzy_place_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.closest_entries(spelling.unmatched_words(_locations(spark, data_dir), gazetteer), gazetteer)
 
 
+def fuzzy_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`fuzzy_place_match` by the textbook Jaro measure, which is kinder to swapped letters."""
+    gazetteer = read_table(spark, data_dir, "gazetteer")
+    words = spelling.unmatched_words(_locations(spark, data_dir), gazetteer)
+    return spelling.closest_entries(words, gazetteer, halve_transpositions=True)
+
+
 def location_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unresolved addresses grouped by spelling, so that one correction serves a whole group."""
     return spelling.spelling_clusters(Atlas.from_folder(spark, data_dir).unresolved(_locations(spark, data_dir)))

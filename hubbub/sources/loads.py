@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from hubbub.functions.times import day_label
 from hubbub.schemas import FEED_SCHEMA, POSTS_DDL
 from hubbub.sources.folders import Draft, exists, names_in
-from hubbub.sources.tables import empty_table
+from hubbub.sources.tables import empty_table, read_parquet
 
 
 def checked_load_name(load: str) -> str:
@@ -72,7 +72,7 @@ class AppendTable:
         return rows if with_folders else rows.drop(*self._folder_columns)
 
     def read_load(self, load: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(load), recursiveFileLookup=True)
+        return read_parquet(self.spark, self._folder(load), self.schema)
 
     def days_of(self, load: str) -> list[str]:
         """The days on which a load of a table with `dated_by` has rows."""

@@ -22,8 +22,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of `schema` from a Parquet file, or from all files below a folder."""
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:

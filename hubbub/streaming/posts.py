@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hubbub.functions.posts import mood_counts
 from hubbub.functions.text import or_unknown
 from hubbub.functions.times import utc_hour
+from hubbub.jobs.export import Export
 from hubbub.operators.metrics import discussion_metrics
 from hubbub.operators.reactions import by_keyword, reactions, timed
 from hubbub.operators.skew import lookup_join
@@ -18,6 +19,7 @@ from hubbub.operators.timelines import (
     merge_bursts,
     mood_moments,
 )
+from hubbub.sources.database import PostsDatabase
 from hubbub.sources.folders import materialize
 from hubbub.sources.loads import AppendTable, UpsertTable
 from hubbub.streaming.runner import RunningJob, keep_current, start_loading, start_stateful
@@ -29,6 +31,12 @@ _MOMENTS_SCHEMA = (
 )
 
 
+def export_posts(posts: DataFrame, database: PostsDatabase, folder: str, interval: str | None = None) -> RunningJob:
+    """Insert each post into a relational database exactly once, setting oversize rows aside."""
+    export = Export(database, f"{folder}/oversize")
+    return RunningJob(start_loading(posts, export.store, folder, interval), export.read)
+
+
 def keep_metrics(posts: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Keep the metrics view as a table. A batch updates the running tallies and rewrites only what it touches."""
     return keep_current(discussion_metrics(posts), ["tweet_id"], folder, interval)

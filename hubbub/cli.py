@@ -99,7 +99,8 @@ def _enricher(spark: SparkSession, args: Arguments) -> Enricher:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream the feed into the posts table."""
-    feed_jobs.ingest_posts(_live_feed(spark, args), _enricher(spark, args), args.out, args.interval, args.legacy).finish()
+    job = feed_jobs.ingest_posts(_live_feed(spark, args), _enricher(spark, args), args.out, args.interval, args.legacy)
+    job.query.awaitTermination()
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
@@ -191,7 +192,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     scorer = options["models"].add_mutually_exclusive_group()
     scorer.add_argument("--learned-scorer", metavar="PATH", help="score with a saved model, not the lexicon")
     scorer.add_argument("--zero-shot", metavar="MODEL", help="score with a transformers model, not the lexicon")
-    options["models"].add_argument("--spacy", nargs=2, action="append", metavar=("LANG", "MODEL"), help="tag with spacy")
+    options["models"].add_argument(
+        "--spacy", nargs=2, action="append", metavar=("LANG", "MODEL"), help="tag a language with a spacy model"
+    )
     options["legacy"].add_argument("--legacy", action="store_true", help="apply the legacy rules, losses included")
     return options
 
@@ -203,7 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, required: Sequence[str], options: Sequence[str] = ()) -> argparse.ArgumentParser:
         parents = [shared[name] for name in options]
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, parents=parents)
+        added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__, parents=parents)
         for name in required:
             added.add_argument(f"--{name}", required=True, help=_REQUIRED[name])
         added.set_defaults(run=run)

@@ -68,6 +68,15 @@ def sums(*columns: str) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in columns]
 
 
+def score_parts() -> list[Column]:
+    """The aggregates from which `merged_mean_score` gets the mean score over several groups."""
+    return [F.expr("sum(positive_score) AS score_sum"), F.expr("count(positive_score) AS scored")]
+
+
+def merged_mean_score() -> Column:
+    return F.expr("try_divide(sum(score_sum), sum(scored)) AS mean_score")
+
+
 def controversiality(suffix: str = "") -> Column:
     """1 for an even split without neutral voices, 0 when one side is absent.
 

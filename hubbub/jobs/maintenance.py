@@ -37,7 +37,8 @@ def validate(posts: DataFrame, findings_path: str) -> DataFrame:
     checks = _checks()
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
     distinct = posts.groupBy(*POST_COLUMNS).agg(F.count("*").alias("copies"))
-    findings = write_and_read(distinct.withColumn("failed_checks", failed).where("size(failed_checks) > 0"), findings_path)
+    faulty = distinct.withColumn("failed_checks", failed).where("size(failed_checks) > 0")
+    findings = write_and_read(faulty, findings_path)
 
     def failing(name: str) -> Column:
         rows = "copies - 1" if name == _REPEATED else "copies"

@@ -25,7 +25,8 @@ class MetricsStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.posts = posts_table(spark, f"{folder}/posts")
         self.metrics = metrics_table(spark, f"{folder}/metrics")
-        self._daily = UpsertTable(spark, f"{folder}/daily_tallies", f"day STRING, {TALLIES_SCHEMA}", ["original", "day"])
+        daily_schema = f"day STRING, {TALLIES_SCHEMA}"
+        self._daily = UpsertTable(spark, f"{folder}/daily_tallies", daily_schema, key=["original", "day"])
 
     def merge(self, new_posts: DataFrame, load: str) -> None:
         """Append `new_posts` and replace the metrics of the discussions that they touch. A known load is skipped."""

@@ -45,7 +45,8 @@ def fit_country_model(located: DataFrame) -> DataFrame:
         lookup_join(counts, materialize(priors), ["lang", "country"])
         .withColumn("expected", F.sum("count").over(Window.partitionBy("lang", "word")) * F.col("share"))
         .where(f"({regional}) OR (word = '{_ANY_TEXT}' AND commonest)")
-        .selectExpr("lang", "word", "country", "ln(share) AS log_prior", "ln((count + 0.1) / (expected + 0.1)) AS weight")
+        .withColumn("weight", F.expr("ln((count + 0.1) / (expected + 0.1))"))
+        .selectExpr("lang", "word", "country", "ln(share) AS log_prior", "weight")
     )
 
 

@@ -70,9 +70,8 @@ def forecast_sizes(posts: DataFrame) -> DataFrame:
             F.expr(f"if({day_is_over}, count(*), NULL) AS day_size"),
             *(F.expr(f"{sql} FILTER (WHERE age <= 1) AS {name}") for name, sql in _FIRST_HOUR_FEATURES.items()),
         )
-        .withColumns(
-            {"held_out": held_out("original"), "log_size": F.ln("hour_size"), "label": F.expr("ln(day_size / hour_size)")}
-        )
+        .withColumns({"log_size": F.ln("hour_size"), "label": F.expr("ln(day_size / hour_size)")})
+        .withColumn("held_out", held_out("original"))
     )
     return _regress(sizes, ["log_size", *_FIRST_HOUR_FEATURES]).selectExpr(
         "original", "hour_size", "day_size", "held_out", "hour_size * exp(greatest(prediction, 0)) AS predicted_size"

@@ -1,7 +1,8 @@
 """A cheap sentiment scorer: logistic regression on a text's words, learnt from ratings or from another scorer."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,27 +12,22 @@ from hubbub.learning.examples import worded_posts
 from hubbub.operators.evaluation import verdicts
 from hubbub.sources.folders import materialize, materialize_measuring
 
-# Words are hashed into this many weights, so the model has one size however large the vocabulary is.
-WORD_SLOTS = 1 << 18
+# The model has a weight for each of this many commonest words, so its size is bounded whatever it learns from.
+VOCABULARY_SIZE = 1 << 18
 
 # How firmly a word's weight is held at zero. Single ratings are noisy, a model's scores much less so.
 _PRIOR_FOR_RATINGS = 4.0
 _PRIOR_FOR_SCORES = 0.7
 
 
-def _with_features(rows: DataFrame, text: str, slots: int) -> DataFrame:
-    worded = rows.withColumn("_words", words(F.coalesce(text, F.lit(""))))
-    return HashingTF(inputCol="_words", outputCol="_features", numFeatures=slots).transform(worded).drop("_words")
-
-
 class LearnedScorer:
     """The model saved at `path`, as a scorer for the ingest job."""
 
     def __init__(self, path: str):
-        self._model = LogisticRegressionModel.load(path)
+        self._model = PipelineModel.load(path)
 
     def __call__(self, rows: DataFrame, text: str) -> DataFrame:
-        predicted = self._model.transform(_with_features(rows, text, self._model.numFeatures))
+        predicted = self._model.transform(rows.withColumn("_words", words(F.coalesce(text, F.lit("")))))
         return predicted.select(*rows.columns, vector_to_array(F.col("_probability"))[1].alias("positive_score"))
 
 
@@ -40,25 +36,25 @@ def fit_scorer(examples: DataFrame, model_path: str, prior: float) -> LearnedSco
 
     An example counts as positive with the weight ``target`` and as negative with the rest.
     """
-    # With one undecided example there are always two classes, and an empty training set gives 0.5.
-    undecided = examples.sparkSession.sql("SELECT '' AS text, 0.5D AS target")
-    stored, measured = materialize_measuring(
-        _with_features(examples.select("text", "target").union(undecided), "text", WORD_SLOTS).drop("text"),
-        examples=F.count("*"),
-    )
-    weighted = stored.selectExpr("_features", "stack(2, 1D, target, 0D, 1 - target) AS (label, weight)")
+    # Two undecided examples of a word that no text has: there are always two classes, and no data gives 0.5.
+    undecided = examples.sparkSession.range(0, 2, 1, 1).selectExpr("array('') AS _words", "0.5D AS target")
+    worded = examples.select(words("text").alias("_words"), "target").union(undecided)
+    stored, measured = materialize_measuring(worded, examples=F.count("*"))
+
+    counter = CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=VOCABULARY_SIZE, minDF=2).fit(stored)
     regression = LogisticRegression(
         featuresCol="_features",
         weightCol="weight",
+        rawPredictionCol="_margin",
         probabilityCol="_probability",
-        predictionCol="",
-        rawPredictionCol="",
+        predictionCol="_prediction",
         regParam=prior / measured["examples"],
         standardization=False,
-        maxIter=40,
+        maxIter=20,
         tol=1e-4,
     )
-    regression.fit(weighted.where("weight > 0")).save(model_path)
+    weighted = stored.selectExpr("_words", "stack(2, 1D, target, 0D, 1 - target) AS (label, weight)")
+    Pipeline(stages=[counter, regression]).fit(weighted.where("weight > 0")).save(model_path)
     return LearnedScorer(model_path)
 
 
@@ -66,7 +62,8 @@ def learn_from_ratings(posts: DataFrame, labels: DataFrame, model_path: str) ->
     """Learn from the raters' verdicts that are not held out, and score every post with the saved model."""
     rated = materialize(worded_posts(posts).select("id", "text", "held_out").join(verdicts(labels), "id", "left"))
     examples = rated.where("verdict IS NOT NULL AND NOT held_out")
-    scorer = fit_scorer(examples.withColumn("target", F.expr("double(verdict = 'positive')")), model_path, _PRIOR_FOR_RATINGS)
+    targets = examples.selectExpr("text", "double(verdict = 'positive') AS target")
+    scorer = fit_scorer(targets, model_path, _PRIOR_FOR_RATINGS)
     return scorer(rated, "text").selectExpr("id", "verdict", "held_out", "positive_score AS predicted_score")
 
 

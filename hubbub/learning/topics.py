@@ -1,8 +1,7 @@
-"""Topics of discussions, learnt from their keywords by latent Dirichlet allocation."""
+"""Topics of discussions, learnt by spherical k-means over their keywords, with rare keywords weighing more."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +10,34 @@ from hubbub.operators.metrics import tallies
 from hubbub.operators.reactions import by_keyword
 from hubbub.operators.skew import lookup_join, spread, top_per_group
 from hubbub.operators.subjects import keyword_profiles
-from hubbub.sources.folders import materialize, materialize_measuring
+from hubbub.sources.folders import materialize
 
 TOPICS = 20
 
-# The topic of the discussions that share no keyword with any other.
+# The topic of the discussions that have no telling keyword in common with any other.
 NO_TOPIC = -1
 
-_VOCABULARY_SIZE = 1 << 17
-_DISCUSSIONS_PER_UPDATE = 4_000
-_UPDATES = 30
+# Bounds the model, which holds one weight per topic and keyword.
+_VOCABULARY_SIZE = 1 << 16
 
 
 def assign_topics(posts: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """``(original, keywords, topic, topic_share)``: the topic that explains most of a discussion's leading keywords."""
-    stored, measured = materialize_measuring(keyword_profiles(posts), discussions=F.count("*"))
-    profiles = spread(stored, "original").sortWithinPartitions("original")
-    counter = CountVectorizer(inputCol="keywords", outputCol="features", minDF=2, vocabSize=_VOCABULARY_SIZE)
-    vocabulary = counter.fit(profiles)
-    if not vocabulary.vocabulary:
-        return stored.withColumns({"topic": F.lit(NO_TOPIC), "topic_share": F.lit(0.0)})
-
-    documents = vocabulary.transform(profiles)
-    # The online optimiser learns from a fresh random batch in each update, so an update costs the same at any scale.
-    batch_share = min(1.0, _DISCUSSIONS_PER_UPDATE / measured["discussions"])
-    model = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1, seed=seed).fit(documents)
-    return materialize(
-        model.transform(documents)
-        .withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        .withColumn("topic_share", F.array_max("shares"))
-        .withColumn("topic", F.expr(f"int(if(topic_share > 0, array_position(shares, topic_share) - 1, {NO_TOPIC}))"))
-        .select("original", "keywords", "topic", "topic_share")
-    )
+    """``(original, keywords, topic)``: each discussion's leading keywords, and the topic that they are closest to."""
+    profiles = materialize(keyword_profiles(posts))
+    unassigned = profiles.withColumn("topic", F.lit(NO_TOPIC))
+    vectorizer = CountVectorizer(inputCol="keywords", outputCol="counts", minDF=2, vocabSize=_VOCABULARY_SIZE)
+    counter = vectorizer.fit(profiles)
+    if not counter.vocabulary:
+        return unassigned
+
+    counted = counter.transform(spread(profiles, "original").sortWithinPartitions("original"))
+    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted).drop("counts")
+    # The angle to an all-zero vector is undefined.
+    telling = materialize(weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0))
+    if telling.isEmpty():
+        return unassigned
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="topic").fit(telling)
+    return materialize(model.transform(telling).drop("features"))
 
 
 def compare_topics(posts: DataFrame, assigned: DataFrame, label_words: int = 8) -> DataFrame:
@@ -50,9 +45,7 @@ def compare_topics(posts: DataFrame, assigned: DataFrame, label_words: int = 8)
     measures = tallies(posts).select(
         "original", "resonance", F.when(F.col("reactions") > 0, controversiality()).alias("controversiality")
     )
-    discussions = materialize(
-        measures.join(assigned.drop("keywords"), "original", "left").fillna({"topic": NO_TOPIC, "topic_share": 0.0})
-    )
+    discussions = materialize(measures.join(assigned.drop("keywords"), "original", "left").fillna({"topic": NO_TOPIC}))
     uses = by_keyword(assigned.where(f"topic <> {NO_TOPIC}")).groupBy("topic", "keyword").count()
     labels = (
         top_per_group(uses, ["topic"], [F.desc("count"), "keyword"], label_words)

@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubbub.functions.posts import SIDES, mood_counts, sums
+from hubbub.functions.posts import SIDES, merged_mean_score, mood_counts, score_parts, sums
 from hubbub.functions.text import or_unknown
 from hubbub.functions.times import day_label
 from hubbub.operators.reactions import reactions
 
-_SCORE_PARTS = ("sum(positive_score) AS score_sum", "count(positive_score) AS scored")
-_MEAN_SCORE = "try_divide(sum(score_sum), sum(scored)) AS mean_score"
-
 
 def country_rollup(posts: DataFrame) -> DataFrame:
     """Reactions, discussions, mood and fact-checks by country and day, by each alone and in total (``*``)."""
@@ -18,14 +15,14 @@ def country_rollup(posts: DataFrame) -> DataFrame:
     cells = (
         reactions(posts)
         .groupBy(or_unknown("country").alias("country"), day_label("created_at").alias("day"), "original")
-        .agg(*mood_counts(), F.count_if("factchecked").alias("factchecked"), *map(F.expr, _SCORE_PARTS))
+        .agg(*mood_counts(), F.count_if("factchecked").alias("factchecked"), *score_parts())
     )
     rollup = cells.cube("country", "day").agg(
         F.expr("array('country_day', 'country', 'day', 'total')[grouping_id()] AS grain"),
         *sums("reactions"),
         F.count_distinct("original").alias("discussions"),
         *sums(*SIDES, "factchecked"),
-        F.expr(_MEAN_SCORE),
+        merged_mean_score(),
     )
     return rollup.fillna("*", ["country", "day"]).select("grain", *rollup.drop("grain").columns)
 
@@ -61,7 +58,7 @@ def audience_sentiment(posts: DataFrame) -> DataFrame:
             F.expr("coalesce(user_verified, false) AS verified"),
             F.expr("if(user_followers > 0, length(CAST(user_followers AS STRING)), 0) AS follower_band"),
         )
-        .agg(*mood_counts(), *map(F.expr, _SCORE_PARTS))
+        .agg(*mood_counts(), *score_parts())
     )
     # A discussion has at most 22 cells, however viral it is.
     lean = F.sum(F.expr("positive - negative")).over(Window.partitionBy("original"))
@@ -70,7 +67,7 @@ def audience_sentiment(posts: DataFrame) -> DataFrame:
         .groupBy("verified", "follower_band")
         .agg(
             *sums("reactions", *SIDES),
-            F.expr(_MEAN_SCORE),
+            merged_mean_score(),
             F.expr("sum(CASE WHEN lean < 0 THEN positive WHEN lean > 0 THEN negative ELSE 0 END) AS against_majority"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.functions.payloads import entity_links, first_link, link_host
-from hubbub.functions.posts import original, sums
+from hubbub.functions.posts import merged_mean_score, original, score_parts, sums
 from hubbub.functions.text import or_unknown
 from hubbub.functions.times import HOUR, parse_post_time, utc_hour
 from hubbub.operators.factchecks import FactCheckers
@@ -61,13 +61,12 @@ def host_reactions(feed: DataFrame, fact_checkers: FactCheckers, scorer: Scorer)
         F.expr("count_if(kind = 'retweet') AS retweets"),
         F.expr("count_if(kind <> 'retweet') AS reactions"),
         F.expr("count_if(factchecked) AS factchecked"),
-        F.expr("sum(positive_score) AS score_sum"),
-        F.expr("count(positive_score) AS scored"),
+        *score_parts(),
     )
     counts = ["retweets", "reactions", "factchecked"]
     return (
         hosts.join(responses, "original", "left")
         .groupBy("host")
-        .agg(F.count("*").alias("posts"), *sums(*counts), F.expr("try_divide(sum(score_sum), sum(scored)) AS mean_score"))
+        .agg(F.count("*").alias("posts"), *sums(*counts), merged_mean_score())
         .fillna(0, counts)
     )

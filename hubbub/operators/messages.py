@@ -84,10 +84,6 @@ def decode(feed: DataFrame) -> DataFrame:
     return feed.withColumn("post", F.explode(F.transform(F.array(envelope), sole_post)))
 
 
-def valid_messages(feed: DataFrame) -> DataFrame:
-    return decode(feed).where("post IS NOT NULL")
-
-
 def outer_fields(feed: DataFrame) -> DataFrame:
     """Each message's verdict ``valid`` and the unchanged fields of its outer post."""
     return decode(feed).selectExpr(
@@ -174,6 +170,12 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where("reject_reason IS NOT NULL")
 
 
+def verdicts(classified: DataFrame, *more_columns: str) -> DataFrame:
+    """What the quarantine needs of each message. Only rejects keep their payload, so these rows are cheap to hold."""
+    payload = "if(reject_reason IS NULL, NULL, payload) AS payload"
+    return classified.selectExpr("message_id", "received_at", payload, "reject_reason", *more_columns)
+
+
 def interactions(feed: DataFrame) -> DataFrame:
     """The usable replies, quotes and retweets of the feed in one flat shape, redeliveries included."""
     return accepted(classify(feed)).select("message_id", *INTERACTION_COLUMNS, "links", "top_level_links")

@@ -44,8 +44,9 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which each heavy key of `rows` is split over several tasks.
 
-    Only the partners of heavy keys are copied. A row's share is chosen by the hash `spread_by`, by default that
-    of the whole row, and never at random, so a task that is run again sends every row to the same place.
+    A first pass counts the keys of `rows`, and only the partners of the heavy ones are copied. A row's share is
+    chosen by the hash `spread_by`, by default that of the whole row, and never at random, so a task that is run
+    again sends every row to the same place.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")

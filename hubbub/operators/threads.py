@@ -33,7 +33,8 @@ def thread_metrics(posts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("posts"), *sums(*mood))
     )
     shape = {"direct_posts": "sum(if(depth = 1, posts, 0))", "max_depth": "max(depth)", "max_width": "max(posts)"}
-    threads = levels.groupBy("root").agg(*sums("posts", *mood), *(F.expr(sql).alias(name) for name, sql in shape.items()))
+    shape_columns = [F.expr(sql).alias(name) for name, sql in shape.items()]
+    threads = levels.groupBy("root").agg(*sums("posts", *mood), *shape_columns)
     return threads.withColumn("controversiality", controversiality()).selectExpr(
         "root", "posts", *shape, "coalesce(reactions, 0) AS reactions", "controversiality"
     )

@@ -1,6 +1,8 @@
 """The results of `plans.discussions` in DuckDB SQL, over views named like the input tables."""
 
-_IDENTITY = "id, coalesce(retweet_of, reply_to) AS original, created_at, user_verified, user_followers, country, keywords"
+_IDENTITY = (
+    "id, coalesce(retweet_of, reply_to) AS original, created_at, user_verified, user_followers, country, keywords"
+)
 _IS_REACTION = "(reply_to IS NOT NULL OR (retweet_of IS NOT NULL AND text <> 'RT'))"
 IS_BARE = "(text = 'RT' AND retweet_of IS NOT NULL)"
 
@@ -41,8 +43,11 @@ _REACH = """count(*) AS resonance, min(created_at) AS first_seen, max(created_at
 def _all_metrics(posts: str, period: str = "0") -> str:
     return f"""
     WITH reach AS (SELECT original, {period} AS period, {_REACH} FROM ({_interactions(posts)}) GROUP BY 1, 2),
-    moods AS (SELECT original, {period} AS period, count(*) AS n, {SIDE_COUNTS} FROM ({_reactions(posts)}) GROUP BY 1, 2),
-    echoes AS (SELECT retweet_of AS original, {period} AS period, count(*) AS bare FROM {posts} WHERE {IS_BARE} GROUP BY 1, 2)
+    moods AS (
+        SELECT original, {period} AS period, count(*) AS n, {SIDE_COUNTS} FROM ({_reactions(posts)}) GROUP BY 1, 2
+    ), echoes AS (
+        SELECT retweet_of AS original, {period} AS period, count(*) AS bare FROM {posts} WHERE {IS_BARE} GROUP BY 1, 2
+    )
     SELECT original AS tweet_id, first_seen AS earliest, first_seen AS latest, resonance, resonance_adjusted,
            positive::DOUBLE AS pos_re, neutral::DOUBLE AS neu_re, negative::DOUBLE AS neg_re, bare AS bare_rts,
            n::DOUBLE AS all_re, positive / n AS positivity, negative / n AS negativity,
@@ -139,7 +144,8 @@ WITH terms AS (
     LIMIT 10
 ), searched AS (
     SELECT id, text, lang, created_at, coalesce(retweet_of, reply_to) AS original, country,
-           (SELECT string_agg(keyword, ' ' ORDER BY keyword) FROM terms WHERE list_contains(keywords, keyword)) AS matched
+           (SELECT string_agg(keyword, ' ' ORDER BY keyword) FROM terms WHERE list_contains(keywords, keyword))
+               AS matched
     FROM stored_posts
     WHERE factchecked AND lang IN ('en', 'es', 'de')
 )
@@ -235,7 +241,8 @@ HAVING count(*) >= 2
 
 AUDIENCE_SENTIMENT = f"""
 WITH reactions AS ({REACTIONS}), minorities AS (
-    SELECT original, CASE WHEN positive < negative THEN 'positive' WHEN negative < positive THEN 'negative' END AS minority
+    SELECT original,
+           CASE WHEN positive < negative THEN 'positive' WHEN negative < positive THEN 'negative' END AS minority
     FROM (SELECT original, {SIDE_COUNTS} FROM reactions GROUP BY original)
 )
 SELECT user_verified IS TRUE AS verified,

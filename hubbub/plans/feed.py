@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hubbub.operators import feed_reports, messages
 from hubbub.operators.enrichment import fact_checkers, lexicon_scorer
-from hubbub.sources.folders import new_folder
+from hubbub.sources.folders import materialize, new_folder
 from hubbub.sources.loads import quarantine_table
 from hubbub.sources.tables import read_feed
 
@@ -21,7 +21,7 @@ def flatten_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's kind and, if it is unusable, the reason. The unusable ones are also written to a quarantine."""
-    classified = messages.classify(read_feed(spark, data_dir))
+    classified = materialize(messages.verdicts(messages.classify(read_feed(spark, data_dir)), "kind"))
     quarantine_table(spark, new_folder(spark, "quarantine")).append(messages.rejected(classified), "feed")
     return classified.select("message_id", "kind", "reject_reason")
 

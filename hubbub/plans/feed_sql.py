@@ -32,7 +32,9 @@ _FIELD_TYPES = {
     "quoted_status": "OBJECT",
     "retweeted_status": "OBJECT",
 } | {
-    post + field: kind for post in ("", "quoted_status.", "retweeted_status.") for field, kind in _POST_FIELD_TYPES.items()
+    post + field: kind
+    for post in ("", "quoted_status.", "retweeted_status.")
+    for field, kind in _POST_FIELD_TYPES.items()
 }
 
 
@@ -89,7 +91,8 @@ WHERE post.id IS NOT NULL AND (post.lang IS NULL OR post.lang IN {LANGUAGES})
 
 
 def _of_source(value: str) -> str:
-    return f"if(kind = 'retweeted_quote', {value.replace('POST', 'post.retweeted_status')}, {value.replace('POST', 'post')})"
+    inner, outer = (value.replace("POST", post) for post in ("post.retweeted_status", "post"))
+    return f"if(kind = 'retweeted_quote', {inner}, {outer})"
 
 
 CLASSIFIED = f"""

@@ -83,7 +83,9 @@ WITH {_MATCHING}, sightings AS (
     GROUP BY token
 ), decisions AS (
     SELECT token, tier, sum(messages) AS decided, sum(messages) FILTER (disputed) AS contested
-    FROM (SELECT *, EXISTS (FROM entries e WHERE e.location = m.location AND code <> country) AS disputed FROM matched m)
+    FROM (
+        SELECT *, EXISTS (FROM entries e WHERE e.location = m.location AND code <> country) AS disputed FROM matched m
+    )
     GROUP BY token, tier
 )
 SELECT token, tier, code, coalesce(seen, 0)::BIGINT AS seen, coalesce(decided, 0)::BIGINT AS decided,

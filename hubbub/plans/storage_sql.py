@@ -28,7 +28,8 @@ GROUP BY 1
 
 RESCORE_STORED_POSTS = f"""
 WITH marked AS (
-    SELECT *, (positive_score IS NULL AND text <> 'RT' AND coalesce(retweet_of, reply_to) IS NOT NULL) IS TRUE AS rescored
+    SELECT *,
+           (positive_score IS NULL AND text <> 'RT' AND coalesce(retweet_of, reply_to) IS NOT NULL) IS TRUE AS rescored
     FROM stored_posts
 ), scores AS (
     SELECT text, (count(*) FILTER (polarity = 1) + 1) / (count(*) + 2) AS new_score
@@ -37,7 +38,9 @@ WITH marked AS (
     GROUP BY text
 )
 SELECT id, created_at, reply_to, retweet_of, score AS positive_score, 1 - score AS negative_score, rescored
-FROM (SELECT *, if(rescored, coalesce(new_score, 0.5), positive_score) AS score FROM marked LEFT JOIN scores USING (text))
+FROM (
+    SELECT *, if(rescored, coalesce(new_score, 0.5), positive_score) AS score FROM marked LEFT JOIN scores USING (text)
+)
 """
 
 REFRESH_METRICS_INCREMENTALLY = f"""

@@ -7,7 +7,10 @@ _INTERACTION_KEYWORDS = f"SELECT *, unnest(list_distinct(keywords)) AS keyword F
 
 DISCUSSION_SIDE_KEYWORDS = f"""
 WITH two_sided AS (
-    SELECT original FROM ({REACTIONS}) GROUP BY original HAVING bool_or(side = 'positive') AND bool_or(side = 'negative')
+    SELECT original
+    FROM ({REACTIONS})
+    GROUP BY original
+    HAVING bool_or(side = 'positive') AND bool_or(side = 'negative')
 ), uses AS (
     SELECT original, side, keyword, count(*) AS reactions
     FROM ({_REACTION_KEYWORDS}) JOIN two_sided USING (original)

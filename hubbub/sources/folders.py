@@ -32,11 +32,6 @@ def file_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(located).getLen()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, located = _locate(spark, path)
-    file_system.mkdirs(located)
-
-
 class Draft:
     """A new hidden folder inside `parent`, in which output is written before it is published.
 

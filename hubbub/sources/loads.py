@@ -26,6 +26,12 @@ def checked_load_name(load: str) -> str:
     return load
 
 
+def _in_schema(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of `schema` in its types. Selecting them first makes a missing one an error rather than nulls."""
+    fields = StructType.fromDDL(schema)
+    return rows.select(fields.names).to(fields)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """An append-only table in the folders ``load=NAME``, which any Parquet reader can open.
@@ -53,7 +59,7 @@ class AppendTable:
         missing = [load for load in loads if not self.has(load)]
         if not missing:
             return
-        rows = rows.where(F.col("load").isin(missing)).to(StructType.fromDDL(f"{self.schema}, load STRING"))
+        rows = _in_schema(rows.where(F.col("load").isin(missing)), f"{self.schema}, load STRING")
         if self.dated_by:
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
             rows = rows.withColumn("day", day_label(self.dated_by)).hint("rebalance", "load", "day")
@@ -129,7 +135,7 @@ class UpsertTable:
             return
         number = int(versions[-1].number) + 1 if versions else 1
         live = self._live(versions)
-        rows = rows.to(StructType.fromDDL(self.schema))
+        rows = _in_schema(rows, self.schema)
 
         changes = rows.withColumn("_withdrawn", F.lit(False))
         if withdrawn is not None:

@@ -38,10 +38,13 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feed. One in very few files is dealt out first, so that every core parses JSON."""
     feed = read_table(spark, data_dir, "feed_messages")
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * len(feed.inputFiles()) <= cores and stored_within(feed, _ROW_GROUP_BYTES):
-        return feed.repartition(cores, "message_id")
-    return feed
+    return feed.repartition(spark.sparkContext.defaultParallelism, "message_id") if idles_cores(feed) else feed
+
+
+def idles_cores(table: DataFrame) -> bool:
+    """Whether `table` is so small, and in so few files, that most cores would get no part of it."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return 2 * len(table.inputFiles()) <= cores and stored_within(table, _ROW_GROUP_BYTES)
 
 
 def split_off_last_day(table: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:

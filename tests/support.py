@@ -3,8 +3,10 @@
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -28,8 +30,10 @@ def at(hours: float = 0, minutes: float = 0, seconds: float = 0) -> datetime:
 
 
 def arrow_table(rows: Iterable[tuple | dict], schema: str) -> pa.Table:
+    """Values of a tuple beyond the last column are left out, so a case can carry its expected result."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
@@ -108,3 +112,22 @@ def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> None:
     columns = connection.sql(f"DESCRIBE {sql}").fetchall()
     assert table.dtypes == [(name, _SQL_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns]
     assert_rows(table, connection.sql(sql).fetchall())
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as `DataFrame.explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,8 +1,8 @@
 """Jaro similarity of two string columns, which Spark has no function for."""
 
 import sys
-from collections import defaultdict, deque
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -11,29 +11,31 @@ from pyspark.sql import functions as F
 # Tasks get this module's code with the job, so the executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def _similarity(word: str, other: str, halve_transpositions: bool) -> float:
-    a, b = len(word), len(other)
-    reach = max(a, b) // 2 - 1
-    if word == other and (halve_transpositions or not word):
-        return 1.0
-
-    free = defaultdict(deque)
-    for position, char in enumerate(other):
-        free[char].append(position)
-    partners = []
-    for position, char in enumerate(word):
-        queue = free[char]
-        while queue and queue[0] < position - reach:
-            queue.popleft()
-        if queue and queue[0] <= position + reach:
-            partners.append(queue.popleft())
-
-    paired = len(partners)
-    crossed = sum(other[i] != other[j] for i, j in zip(partners, sorted(partners)))
-    in_order = paired - (crossed // 2 if halve_transpositions else crossed)
+_LENGTH_STEP = 16
+
+
+def _similarities(pairs: pd.DataFrame, halve_transpositions: bool) -> np.ndarray:
+    """Score many pairs at once, as two matrices of code points with one row per pair."""
+    a, b = pairs["a"].to_numpy("int64"), pairs["b"].to_numpy("int64")
+    width = max(a.max(), b.max(), 1)
+    left, right = (pairs[side].to_numpy(f"U{width}").view("uint32").reshape(-1, width) for side in ("left", "right"))
+    rows, columns = np.arange(len(pairs)), np.arange(width)
+    reach = (np.maximum(a, b) // 2 - 1).clip(0 if halve_transpositions else -1)[:, None]
+
+    # Each column of the left strings takes the first equal, free character within reach on the right.
+    real = columns < b[:, None]
+    free, paired = real.copy(), np.zeros_like(real)
+    for column in range(a.max()):
+        options = free & (right == left[:, [column]]) & (abs(columns - column) <= reach)
+        first = options.argmax(axis=1)
+        paired[:, column] = options[rows, first] & (column < a)
+        free[rows, first] &= ~paired[:, column]
+
+    m = paired.sum(axis=1)
+    crossed = np.bincount(rows.repeat(m), left[paired] != right[real & ~free], minlength=len(pairs))
+    in_order = m - (crossed // 2 if halve_transpositions else crossed)
     # A single division of whole numbers, so that equal fractions give equal floats and ties stay ties.
-    return (paired * paired * (a + b) + a * b * in_order) / (3 * a * b * paired) if paired else 0.0
+    return np.where(a + b == 0, 1.0, (m * m * (a + b) + a * b * in_order) / (3 * a * b * m).clip(1))
 
 
 def jaro_similarity(word: Column | str, other: Column | str, halve_transpositions: bool = False) -> Column:
@@ -45,10 +47,13 @@ def jaro_similarity(word: Column | str, other: Column | str, halve_transposition
 
     @F.pandas_udf("double")
     def jaro(left: pd.Series, right: pd.Series) -> pd.Series:
-        scores = [
-            None if x is None or y is None else _similarity(x, y, halve_transpositions) for x, y in zip(left, right)
-        ]
-        return pd.Series(scores, dtype="float64")
+        pairs = pd.DataFrame({"left": left, "right": right}).dropna()
+        pairs = pairs.assign(a=pairs["left"].map(len), b=pairs["right"].map(len))
+        scores = pd.Series(np.nan, left.index)
+        # Pairs of like length go together, so that one long string does not widen the matrices for all.
+        for _, alike in pairs.groupby((pairs["a"] + pairs["b"]) // _LENGTH_STEP):
+            scores[alike.index] = _similarities(alike, halve_transpositions)
+        return scores
 
     # Otherwise a filter on the score is pushed below the projection, and every pair is scored twice.
     return jaro.asNondeterministic()(word, other)

@@ -40,6 +40,11 @@ def day_label(time: Column | str) -> Column:
     return F.coalesce(utc_day(time).cast("string"), F.lit(UNKNOWN))
 
 
+def later_by(time: Column | str, seconds: int) -> Column:
+    """The instant `seconds` after `time`. Adding an interval would count whole days by the session's clock."""
+    return F.timestamp_micros(F.unix_micros(time) + seconds * 1_000_000)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The time from `start` to `end` in seconds, fractions included."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000

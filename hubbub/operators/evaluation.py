@@ -46,7 +46,7 @@ def evaluate_scores(posts: DataFrame, labels: DataFrame) -> DataFrame:
         F.expr("sum(positives + negatives) AS examples"),
         *sums("positives", "agreed", "neutral"),
         F.expr("sum(positives + negatives - agreed - neutral) AS opposed"),
-        F.expr(f"try_divide(try_divide({wins}, sum(positives)), sum(negatives)) AS auc"),
+        F.expr(f"try_divide({wins}, double(sum(positives)) * sum(negatives)) AS auc"),
     )
 
 

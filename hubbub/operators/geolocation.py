@@ -96,8 +96,10 @@ class Atlas:
 
     @cached_property
     def _directory(self) -> DataFrame:
-        nearest = nearest_places(best_points(self.address_points), self.places, "address", self.radius_km)
-        return materialize(nearest.selectExpr("address", "country AS address_country", "true AS in_directory"))
+        points = materialize(best_points(self.address_points).select("address", "lat", "lon"))
+        nearest = nearest_places(points, self.places, "address", self.radius_km)
+        directory = nearest.selectExpr("address", "country AS address_country", "true AS in_directory")
+        return materialize(directory, lasting=True)
 
     def resolve(self, locations: DataFrame) -> DataFrame:
         """Add ``country``, and the ``method`` that found it: country, city, geocoded or none."""

@@ -122,15 +122,16 @@ def influence(edges: DataFrame, iterations: int = INFLUENCE_ITERATIONS, damping:
     weighted = lookup_join(edges, senders, ["source"])
     relaying = materialize(weighted.where("relays").select("source", "target", "share"))
 
-    credits = [nodes.selectExpr("node", "in_links", f"{1 - damping}D AS credit")]
+    base = f"double(1 - {damping})"
+    credits = [nodes.selectExpr("node", "in_links", f"{base} AS credit")]
     passed = weighted.selectExpr("target", "share AS amount")
     for number in range(1, iterations + 1):
         arrivals = passed.groupBy(F.col("target").alias("source")).agg(F.sum("amount").alias("amount"))
         wave, reached = materialize_measuring(arrivals, nodes=F.count("*"))
         if not reached["nodes"]:
             break
-        factor = 1.0 if number == iterations else 1 - damping
-        credits.append(wave.selectExpr("source AS node", "0L AS in_links", f"amount * {factor}D AS credit"))
+        credit = "amount" if number == iterations else f"amount * {base}"
+        credits.append(wave.selectExpr("source AS node", "0L AS in_links", f"{credit} AS credit"))
         passed = lookup_join(relaying, wave, ["source"]).selectExpr("target", "amount * share AS amount")
 
     totals = reduce(DataFrame.union, credits).groupBy("node")

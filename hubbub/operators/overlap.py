@@ -68,7 +68,7 @@ def _whole(count: Column) -> Column:
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their ``size``, their hashed ``elements`` in the common order, and a 64-bit ``mask`` of these."""
     labels = [name for name in sets.columns if name != "elements"]
-    members = sets.select(*labels, F.explode("elements").alias("element")).withColumn("element", F.xxhash64("element"))
+    members = sets.selectExpr(*labels, "explode(transform(elements, element -> xxhash64(element))) AS element")
     frequencies = materialize(members.groupBy("element").count())
     ordered = lookup_join(members, frequencies, ["element"]).groupBy(*labels)
     return materialize(

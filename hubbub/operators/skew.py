@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubbub.sources.folders import materialize
-from hubbub.sources.tables import MIB, stored_within
+from hubbub.sources.tables import MIB, file_count, stored_within
 
-BROADCAST_BYTES = 16 * MIB
-ROWS_PER_TASK = 1_000_000
+BROADCAST_BYTES = 10 * MIB
+ROWS_PER_TASK = 100_000
 
 # Bounds the broadcast list of keys to split. Lighter keys are joined just the same, only unsplit.
 _MAX_SPLIT_KEYS = 100_000
@@ -22,7 +22,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def spread(table: DataFrame, by: str) -> DataFrame:
     """Deal a stored table out to all cores, ahead of a step that turns each of its rows into many."""
-    return table.repartition(max(table.sparkSession.sparkContext.defaultParallelism, len(table.inputFiles())), by)
+    return table.repartition(max(table.sparkSession.sparkContext.defaultParallelism, file_count(table)), by)
 
 
 def lookup_join(

@@ -8,7 +8,7 @@ from hubbub.functions.text import location_tokens
 from hubbub.operators.geolocation import Atlas, match_gazetteer
 from hubbub.operators.graphs import label_groups
 from hubbub.operators.overlap import OverlapRule, candidates_between, candidates_within
-from hubbub.operators.skew import lookup_join
+from hubbub.operators.skew import lookup_join, spread
 from hubbub.sources.folders import materialize
 
 MATCH_THRESHOLD = 0.85
@@ -31,9 +31,8 @@ def _character_sets(strings: DataFrame, name: str, block: Column) -> DataFrame:
     """Each string as the set of its characters, in which a repeated character is numbered."""
     characters = F.sort_array(F.regexp_extract_all(name, F.lit("(?s)."), 0))
     numbered = "transform(characters, (char, at) -> struct(char, at - array_position(characters, char))) AS elements"
-    return strings.select(F.col(name).alias("item"), block.alias("block"), characters.alias("characters")).selectExpr(
-        "item", "block", numbered
-    )
+    split = spread(strings, name).withColumns({"block": block, "characters": characters})
+    return split.selectExpr(f"{name} AS item", "block", numbered)
 
 
 def unmatched_words(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:

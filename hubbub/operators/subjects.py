@@ -76,7 +76,7 @@ def keyword_pairs(posts: DataFrame, min_together: int = MIN_USES) -> DataFrame:
     )
     for end in ("a", "b"):
         pairs = lookup_join(pairs, frequent.toDF(f"keyword_{end}", f"reactions_{end}"), [f"keyword_{end}"])
-    lift = f"together / reactions_a * {measured['reactions'] or 0} / reactions_b AS lift"
+    lift = f"together * {measured['reactions'] or 0}D / (double(reactions_a) * reactions_b) AS lift"
     return pairs.selectExpr("keyword_a", "keyword_b", "together", "reactions_a", "reactions_b", lift)
 
 

@@ -1,6 +1,6 @@
 """How discussions unfold in time.
 
-No window here spans the rows of a whole discussion. Rows are first summed per hour or per shorter stretch, so a
+No window here spans the rows of a whole discussion. Rows are first summed per hour or half hour, so a
 viral post weighs on one task only with the length of its life, not with its size.
 """
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubbub.functions.posts import SIDES, controversiality, is_bare_retweet, mood_counts, sums
-from hubbub.functions.times import HOUR, MINUTE, time_slot, utc_hour
+from hubbub.functions.times import HOUR, MINUTE, later_by, time_slot, utc_hour
 from hubbub.operators.reactions import credited, interactions, reactions, timed
 from hubbub.operators.skew import lookup_join, running_totals
 from hubbub.sources.folders import materialize
@@ -18,7 +18,7 @@ ALERT_MIN_REACTIONS = 10
 ALERT_MIN_CONTROVERSIALITY = 0.5
 
 _MOOD = ("reactions", *SIDES)
-_STRETCH = 10 * MINUTE
+_STRETCH = HOUR
 
 
 def hourly_timeline(posts: DataFrame) -> DataFrame:
@@ -32,15 +32,13 @@ def hourly_timeline(posts: DataFrame) -> DataFrame:
 
 def lifetimes(posts: DataFrame, peak_seconds: int = HOUR) -> DataFrame:
     """Per discussion: when it began, was half and nine tenths through, and ended, and its busiest sliding hour."""
-    # An interaction enters the sliding window at its time and leaves it later; a running sum is the window's count.
-    moves = (
-        interactions(timed(posts))
-        .selectExpr("original", "created_at", "explode(array(1, -1)) AS change")
-        .groupBy("original", F.expr(f"created_at + if(change > 0, 0, {peak_seconds}) * INTERVAL 1 SECOND AS at"))
-        .agg(F.expr("count_if(change > 0) AS arrivals"), F.expr("sum(change) AS in_window"))
+    instants = materialize(interactions(timed(posts)).groupBy("original", "created_at").count())
+    # Interactions enter the sliding window at their time and leave it later; a running sum is the window's count.
+    moves = instants.withColumn("left_at", later_by("created_at", peak_seconds)).selectExpr(
+        "original", "stack(2, created_at, count, count, left_at, 0L, -count) AS (at, arrivals, in_window)"
     )
     return (
-        running_totals(materialize(moves), ["original"], "at", time_slot("at", _STRETCH), ["arrivals", "in_window"])
+        running_totals(moves, ["original"], "at", time_slot("at", _STRETCH), ["arrivals", "in_window"])
         .where("arrivals > 0")
         .groupBy("original")
         .agg(
@@ -95,7 +93,7 @@ def merge_bursts(pieces: DataFrame, gap_seconds: int = BURST_GAP) -> DataFrame:
     """Join the pieces or bursts of an original that overlap or lie at most `gap_seconds` apart."""
     in_order = Window.partitionBy("original").orderBy("burst_start")
     quiet_since = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_burst = F.col("burst_start") > quiet_since + F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    opens_burst = F.col("burst_start") > later_by(quiet_since, gap_seconds)
     return (
         pieces.withColumn("opens_burst", opens_burst)
         .withColumn("burst", F.count_if("opens_burst").over(in_order))

@@ -75,9 +75,9 @@ class PostsDatabase:
     def read(self) -> DataFrame:
         """The table in the posts schema, fetched over several connections by ranges of ``id``."""
         with self._transaction() as statement:
-            lowest, highest = (_number(statement, f"SELECT {end}(id) FROM {self.table}") for end in ("min", "max"))
+            bounds = [_number(statement, f"SELECT {end}(id) FROM {self._target}") for end in ("min", "max")]
         options = {**self.options, "fetchsize": str(self.batch_size)}
-        rows = self.spark.read.jdbc(self.url, self.table, "id", lowest, highest, self.connections, properties=options)
+        rows = self.spark.read.jdbc(self.url, self._target, "id", *bounds, self.connections, properties=options)
         if not self._dialect.has_arrays:
             rows = rows.withColumn("keywords", F.from_json("keywords", "ARRAY<STRING>"))
         return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in POSTS_SCHEMA))
@@ -86,9 +86,13 @@ class PostsDatabase:
     def _dialect(self) -> _Dialect:
         return _DIALECTS[self.url.split(":")[1]]
 
+    @property
+    def _target(self) -> str:
+        return f'"{self.table}"'
+
     @property
     def _ledger(self) -> str:
-        return f"{self.table}_loads"
+        return f'"{self.table}_loads"'
 
     def _column_types(self) -> dict[str, str]:
         dialect = self._dialect
@@ -98,7 +102,7 @@ class PostsDatabase:
 
     def _create_missing_tables(self, statement) -> None:
         columns = ", ".join(f"{name} {sql_type}" for name, sql_type in self._column_types().items())
-        for table, definition in ((self.table, columns), (self._ledger, "name VARCHAR(128) PRIMARY KEY")):
+        for table, definition in ((self._target, columns), (self._ledger, "name VARCHAR(128) PRIMARY KEY")):
             if not _has_table(statement, table):
                 statement.executeUpdate(f"CREATE TABLE {table} ({definition})")
 
@@ -112,7 +116,7 @@ class PostsDatabase:
         return sent.get["rows"]
 
     def _append_through_staging(self, posts: DataFrame, load: str) -> bool:
-        staging = f"staging_{uuid.uuid4().hex}"
+        staging = f'"staging_{uuid.uuid4().hex}"'
         values = ", ".join(f'CAST("{name}" AS {sql_type})' for name, sql_type in self._column_types().items())
         try:
             expected = self._stage(posts, staging)
@@ -121,7 +125,7 @@ class PostsDatabase:
                     return False
                 statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{load}')")
                 columns = ", ".join(POST_COLUMNS)
-                statement.executeUpdate(f"INSERT INTO {self.table} ({columns}) SELECT {values} FROM {staging}")
+                statement.executeUpdate(f"INSERT INTO {self._target} ({columns}) SELECT {values} FROM {staging}")
             return True
         finally:
             with self._transaction() as statement:
@@ -152,6 +156,4 @@ def _number(statement, query: str) -> int:
 
 def _has_table(statement, table: str) -> bool:
     connection = statement.getConnection()
-    catalog = connection.getMetaData()
-    stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
-    return catalog.getTables(None, connection.getSchema(), stored_name, None).next()
+    return connection.getMetaData().getTables(None, connection.getSchema(), table.strip('"'), None).next()

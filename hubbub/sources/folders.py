@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hubbub.session import is_local
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -32,6 +37,10 @@ def file_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(located).getLen()
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    return sum(file_bytes(spark, f"{path}/{name}") for name in names_in(spark, path))
+
+
 class Draft:
     """A new hidden folder inside `parent`, in which output is written before it is published.
 
@@ -78,23 +87,38 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/hubbub/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which is removed when the application ends."""
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """A new, empty folder in the shared folder.
+
+    It is removed when the application ends, or already with the `scratch_scope` around it unless it is `lasting`.
+    """
     path = new_folder(spark, "scratch")
     file_system, own_folder = _locate(spark, path)
     file_system.mkdirs(own_folder)
-    file_system.deleteOnExit(own_folder)
+    scope = _scope.get()
+    if scope is None or lasting:
+        file_system.deleteOnExit(own_folder)
+    else:
+        scope.callback(file_system.delete, own_folder, True)
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove on exit the scratch folders made inside, so that a stream does not pile them up batch after batch."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
+    """Write `rows` to a `scratch_folder` and read them back.
 
     This cuts the lineage in a way that outlives any executor, lets several readers share one computation,
     and gives later joins a measured size in place of an estimate.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path = scratch_folder(spark, lasting)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

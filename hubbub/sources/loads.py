@@ -48,6 +48,9 @@ class AppendTable:
     def _folder_columns(self) -> list[str]:
         return ["load", "day"] if self.dated_by else ["load"]
 
+    def loads(self) -> list[str]:
+        return [name.removeprefix("load=") for name in names_in(self.spark, self.path)]
+
     def has(self, load: str) -> bool:
         return exists(self.spark, self._folder(load))
 

@@ -44,7 +44,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def idles_cores(table: DataFrame) -> bool:
     """Whether `table` is so small, and in so few files, that most cores would get no part of it."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return 2 * len(table.inputFiles()) <= cores and stored_within(table, _ROW_GROUP_BYTES)
+    return 2 * file_count(table) <= cores and stored_within(table, _ROW_GROUP_BYTES)
 
 
 def split_off_last_day(table: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
@@ -54,12 +54,16 @@ def split_off_last_day(table: DataFrame, time: str) -> tuple[DataFrame, DataFram
     return table.where(earlier), table.where(~earlier)
 
 
+def file_count(table: DataFrame) -> int:
+    """The number of files behind `table`, without fetching their names from the JVM one by one."""
+    return len(table._jdf.inputFiles())
+
+
 def stored_within(table: DataFrame, limit_bytes: int) -> bool:
     """Whether `table` is read from files that together take at most `limit_bytes`."""
-    files = table.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_MEASURED:
+    if not 0 < file_count(table) <= _MAX_FILES_MEASURED:
         return False
-    for file in files:
+    for file in table.inputFiles():
         limit_bytes -= file_bytes(table.sparkSession, unquote(file))
         if limit_bytes < 0:
             return False

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hubbub.schemas import as_ddl
+from hubbub.sources.folders import scratch_scope
 from hubbub.sources.loads import UpsertTable
 
 # No row is ever too late for these jobs, so their state only grows and belongs on disk rather than on the heap.
@@ -46,7 +47,8 @@ def start_loading(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         checkpoint_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(batch, f"{checkpoint_id}.{batch_id:09d}")
+        with scratch_scope():
+            store(batch, f"{checkpoint_id}.{batch_id:09d}")
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(store_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -67,6 +67,17 @@ def test_backfill_adds_only_the_days_that_are_missing(spark, enrich, tmp_path):
     assert_rows(ingest.quarantine.read().select("payload", "reject_reason"), [("", "bad_json"), ("{oops", "bad_json")])
 
 
+def test_a_day_that_changed_is_refused_rather_than_skipped(spark, enrich, tmp_path):
+    archive, ingest = Archive(spark, str(tmp_path / "archive")), Ingest.into(spark, str(tmp_path), enrich)
+    archive.add(feed_frame(spark, [reply(id=1)]))
+    ingest.backfill(archive)
+    with pytest.raises(ValueError, match="already archived"):
+        archive.add(feed_frame(spark, [reply(id=1), reply(id=2)]))
+    (tmp_path / "archive" / "received=2021-03-10" / "more.txt").write_text(reply(id=2))
+    with pytest.raises(ValueError, match="has changed"):
+        ingest.backfill(archive)
+
+
 def test_ranking_the_same_load_again_changes_nothing(spark, enrich, tmp_path):
     def run():
         feed, history = feed_frame(spark, [reply(id=50)]), posts_frame(spark, GOLDEN_POSTS)

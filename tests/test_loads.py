@@ -4,7 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from hubbub.sources.folders import materialize, shared_folder
+from hubbub.sources.folders import exists, materialize, scratch_folder, scratch_scope, shared_folder
 from hubbub.sources.loads import AppendTable, UpsertTable, posts_table
 from tests.support import assert_rows, at, frame, post, posts_frame
 
@@ -66,3 +66,10 @@ def test_upserts_replace_and_withdraw_whole_keys(spark, tmp_path, snapshot_every
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_removes_only_its_own_passing_scratch_folders(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        passing, lasting = scratch_folder(spark), scratch_folder(spark, lasting=True)
+    assert [exists(spark, path) for path in (before, passing, lasting)] == [True, False, True]

@@ -8,16 +8,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubbub.jobs import maintenance
 from hubbub.jobs.ingest import Ingest
+from hubbub.jobs.originals import Originals
 from hubbub.jobs.ranking import ingest_and_rank
 from hubbub.jobs.refresh import MetricsStore
-from hubbub.learning.sentiment import LearnedScorer
+from hubbub.learning.sentiment import LearnedScorer, learn_from_ratings, learn_from_scores
 from hubbub.operators.browsing import browse
-from hubbub.operators.enrichment import Enricher, dictionary_tagger
+from hubbub.operators.enrichment import Enricher, dictionary_tagger, lexicon_scorer
 from hubbub.operators.geolocation import Atlas
 from hubbub.operators.keywords import ModelTagger
 from hubbub.operators.metrics import discussion_metrics
-from hubbub.operators.sentiment import ZeroShotScorer
+from hubbub.operators.sentiment import Scorer, ZeroShotScorer
 from hubbub.plans import (
     discussions,
     estimates,
@@ -31,13 +33,14 @@ from hubbub.plans import (
     subjects,
     threads,
 )
-from hubbub.schemas import FEED_SCHEMA, POSTS_DDL
+from hubbub.schemas import FEED_SCHEMA, POSTS_DDL, TABLE_SCHEMAS
 from hubbub.session import build_session
 from hubbub.sources import catalog
 from hubbub.sources.archive import Archive
 from hubbub.sources.database import PostsDatabase
 from hubbub.sources.gazetteer import load_gazetteer
-from hubbub.sources.models import spacy_tagger, transformers_classifier
+from hubbub.sources.loads import UpsertTable, posts_table
+from hubbub.sources.models import onnx_classifier, spacy_tagger, transformers_classifier
 from hubbub.sources.streams import folder_feed, kafka_feed, posts_stream
 from hubbub.sources.tables import read_parquet
 from hubbub.streaming import feed as feed_jobs
@@ -65,7 +68,7 @@ _REQUIRED = {
     "feed": "Parquet file or folder of feed messages",
     "load": "name of this delivery; one that is known is skipped",
     "lookups": "folder that holds the lookup tables",
-    "out": "folder for the job's tables and its checkpoint",
+    "out": "folder for what the job writes",
     "posts": "the posts table",
     "url": "JDBC address of the database",
 }
@@ -85,16 +88,21 @@ def _live_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     return folder_feed(spark, args.folder) if args.folder else kafka_feed(spark, args.servers, args.topic, args.start)
 
 
-def _enricher(spark: SparkSession, args: Arguments) -> Enricher:
-    scorer = tagger = None
+def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
     if args.learned_scorer:
-        scorer = LearnedScorer(args.learned_scorer)
-    elif args.zero_shot:
-        scorer = ZeroShotScorer(transformers_classifier(args.zero_shot))
+        return LearnedScorer(args.learned_scorer)
+    if args.zero_shot:
+        return ZeroShotScorer(transformers_classifier(args.zero_shot))
+    if args.onnx:
+        return ZeroShotScorer(onnx_classifier(args.onnx))
+    return lexicon_scorer(spark, args.lookups)
+
+
+def _enricher(spark: SparkSession, args: Arguments) -> Enricher:
+    tagger = dictionary_tagger(spark, args.lookups)
     if args.spacy:
-        loaders = {lang: spacy_tagger(name) for lang, name in args.spacy}
-        tagger = ModelTagger(loaders, otherwise=dictionary_tagger(spark, args.lookups))
-    return Enricher.from_folder(spark, args.lookups, scorer, tagger)
+        tagger = ModelTagger({lang: spacy_tagger(name) for lang, name in args.spacy}, otherwise=tagger)
+    return Enricher.from_folder(spark, args.lookups, _scorer(spark, args), tagger)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -125,6 +133,35 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     MetricsStore(spark, args.out).merge(read_parquet(spark, args.posts, POSTS_DDL), args.load)
 
 
+def _originals(spark: SparkSession, args: Arguments) -> None:
+    """Merge the quoted and retweeted posts of stored feed messages into the table of discussed posts."""
+    Originals(spark, args.out).merge(read_parquet(spark, args.feed, FEED_SCHEMA), args.load)
+
+
+def _validate(spark: SparkSession, args: Arguments) -> None:
+    """Check the posts table, and write out the rows that fail."""
+    maintenance.validate(spark.read.parquet(args.posts, recursiveFileLookup=True), args.out).show()
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the posts table into few files per day, without needless copies."""
+    maintenance.compact(read_parquet(spark, args.posts, POSTS_DDL), posts_table(spark, args.out)).show()
+
+
+def _rescore(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the posts table with its missing scores filled in."""
+    maintenance.rescore(read_parquet(spark, args.posts, POSTS_DDL), _scorer(spark, args), args.out)
+
+
+def _learn(spark: SparkSession, args: Arguments) -> None:
+    """Learn a model for --learned-scorer: from hand ratings if they are given, else from the stored scores."""
+    posts = read_parquet(spark, args.posts, POSTS_DDL)
+    if args.labels:
+        learn_from_ratings(posts, read_parquet(spark, args.labels, TABLE_SCHEMAS["sentiment_labels"]), args.out)
+    else:
+        learn_from_scores(posts, args.out)
+
+
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Keep a table about the feed current."""
     FEED_JOBS[args.job](_live_feed(spark, args), args.out, args.interval).finish().show()
@@ -160,9 +197,12 @@ def _gazetteer(spark: SparkSession, args: Arguments) -> None:
 
 
 def _browse(spark: SparkSession, args: Arguments) -> None:
-    """Print one page of the metrics or the posts as JSON lines."""
-    posts = read_parquet(spark, args.posts, POSTS_DDL)
-    rows = discussion_metrics(posts) if args.relation == "metrics" else posts
+    """Print one page as JSON lines: of a posts table, of the metrics over it, or of a table that a job keeps."""
+    if args.relation == "table":
+        rows = UpsertTable.open(spark, args.path).read()
+    else:
+        posts = read_parquet(spark, args.path, POSTS_DDL)
+        rows = discussion_metrics(posts) if args.relation == "metrics" else posts
     order = [
         F.desc_nulls_last(key.removesuffix(":desc")) if key.endswith(":desc") else F.asc_nulls_last(key)
         for key in args.order
@@ -181,54 +221,71 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
-def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    options = {name: argparse.ArgumentParser(add_help=False) for name in ("source", "interval", "models", "legacy")}
-    source = options["source"].add_mutually_exclusive_group(required=True)
+def _source_options(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="folder in which Parquet files of feed messages land")
     source.add_argument("--servers", help="Kafka bootstrap servers")
-    options["source"].add_argument("--topic", default="tweets")
-    options["source"].add_argument("--start", default="latest", help="Kafka offsets to begin at on the first start")
-    options["interval"].add_argument("--interval", help='such as "30 seconds"; without it, catch up and end')
-    scorer = options["models"].add_mutually_exclusive_group()
-    scorer.add_argument("--learned-scorer", metavar="PATH", help="score with a saved model, not the lexicon")
-    scorer.add_argument("--zero-shot", metavar="MODEL", help="score with a transformers model, not the lexicon")
-    options["models"].add_argument(
-        "--spacy", nargs=2, action="append", metavar=("LANG", "MODEL"), help="tag a language with a spacy model"
-    )
-    options["legacy"].add_argument("--legacy", action="store_true", help="apply the legacy rules, losses included")
-    return options
+    command.add_argument("--topic", default="tweets")
+    command.add_argument("--start", default="latest", help="Kafka offsets to begin at on the first start")
+
+
+def _interval_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--interval", help='time between batches, such as "30 seconds"; without it, catch up and end')
+
+
+def _scorer_options(command: argparse.ArgumentParser) -> None:
+    scorer = command.add_mutually_exclusive_group()
+    scorer.add_argument("--learned-scorer", metavar="PATH", help="score with a model that the learn command saved")
+    scorer.add_argument("--zero-shot", metavar="MODEL", help="score with a transformers model")
+    scorer.add_argument("--onnx", metavar="FOLDER", help="score with an entailment model in ONNX format")
+
+
+def _model_options(command: argparse.ArgumentParser) -> None:
+    _scorer_options(command)
+    command.add_argument("--spacy", nargs=2, action="append", metavar=("LANG", "MODEL"), help="tag with a spacy model")
+
+
+def _legacy_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--legacy", action="store_true", help="apply the legacy rules, losses included")
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hubbub", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
-    commands, shared = parser.add_subparsers(required=True, metavar="COMMAND"), _shared_options()
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, required: Sequence[str], options: Sequence[str] = ()) -> argparse.ArgumentParser:
-        parents = [shared[name] for name in options]
-        added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(run: Callable, required: Sequence[str], *options: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
         for name in required:
             added.add_argument(f"--{name}", required=True, help=_REQUIRED[name])
-        added.set_defaults(run=run)
+        for add_to in options:
+            add_to(added)
         return added
 
-    command(_ingest, ["lookups", "out"], ["source", "interval", "models", "legacy"])
+    command(_ingest, ["lookups", "out"], _source_options, _interval_option, _model_options, _legacy_option)
     command(_archive, ["feed", "archive"])
-    command(_backfill, ["archive", "lookups", "out"], ["models", "legacy"]).add_argument("--days", nargs="+")
-    command(_rank, ["feed", "lookups", "out", "load"], ["models"]).add_argument("--history", help="earlier posts")
+    command(_backfill, ["archive", "lookups", "out"], _model_options, _legacy_option).add_argument("--days", nargs="+")
+    command(_rank, ["feed", "lookups", "out", "load"], _model_options).add_argument("--history", help="earlier posts")
     command(_refresh, ["posts", "out", "load"])
-    command(_watch, ["out"], ["source", "interval"]).add_argument("job", choices=FEED_JOBS)
-    command(_locations, ["lookups", "out"], ["source", "interval"])
-    command(_follow, ["posts", "out"], ["interval"]).add_argument("job", choices=POST_JOBS)
-    command(_export, ["posts", "url", "out"], ["interval"]).add_argument("--table", default="posts")
+    command(_originals, ["feed", "out", "load"])
+    command(_validate, ["posts", "out"])
+    command(_compact, ["posts", "out"])
+    command(_rescore, ["posts", "lookups", "out"], _scorer_options)
+    command(_learn, ["posts", "out"]).add_argument("--labels", help="Parquet table of hand ratings")
+    command(_watch, ["out"], _source_options, _interval_option).add_argument("job", choices=FEED_JOBS)
+    command(_locations, ["lookups", "out"], _source_options, _interval_option)
+    command(_follow, ["posts", "out"], _interval_option).add_argument("job", choices=POST_JOBS)
+    command(_export, ["posts", "url", "out"], _interval_option).add_argument("--table", default="posts")
     command(_gazetteer, ["countries", "lookups"]).add_argument("--cities", help="JSON file from city word to code")
 
     publish = command(_publish, ["posts"])
     publish.add_argument("--table", default="posts")
     publish.add_argument("--view", default="metrics")
 
-    page = command(_browse, ["posts"])
-    page.add_argument("relation", choices=["metrics", "posts"])
+    page = command(_browse, [])
+    page.add_argument("relation", choices=["posts", "metrics", "table"])
+    page.add_argument("path")
     page.add_argument("--where", default="true", help="a SQL condition")
     page.add_argument("--columns", nargs="+")
     page.add_argument("--order", nargs="+", required=True, metavar="COLUMN[:desc]")

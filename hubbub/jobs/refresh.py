@@ -11,10 +11,6 @@ from hubbub.sources.folders import materialize_measuring
 from hubbub.sources.loads import UpsertTable, posts_table
 
 
-def metrics_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, METRICS_SCHEMA, key=["tweet_id"])
-
-
 class MetricsStore:
     """The tables ``posts``, ``daily_tallies`` and ``metrics`` in one folder.
 
@@ -24,7 +20,7 @@ class MetricsStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.posts = posts_table(spark, f"{folder}/posts")
-        self.metrics = metrics_table(spark, f"{folder}/metrics")
+        self.metrics = UpsertTable(spark, f"{folder}/metrics", METRICS_SCHEMA, key=["tweet_id"])
         daily_schema = f"day STRING, {TALLIES_SCHEMA}"
         self._daily = UpsertTable(spark, f"{folder}/daily_tallies", daily_schema, key=["original", "day"])
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hubbub.functions.times import day_label
-from hubbub.schemas import FEED_SCHEMA, POSTS_DDL
+from hubbub.schemas import FEED_SCHEMA, POSTS_DDL, as_ddl
 from hubbub.sources.folders import Draft, exists, names_in
 from hubbub.sources.tables import empty_table, read_parquet
 
@@ -111,6 +111,16 @@ class _Version(NamedTuple):
         return "-".join(self)
 
 
+def _versions(spark: SparkSession, path: str) -> list[_Version]:
+    return [_Version(*name.split("-", 2)) for name in names_in(spark, path)]
+
+
+def _live(versions: list[_Version]) -> list[_Version]:
+    """The newest snapshot and the changes after it."""
+    snapshots = [index for index, version in enumerate(versions) if version.kind == "snapshot"]
+    return versions[snapshots[-1] :] if snapshots else []
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table in which each load replaces all rows of the keys that it holds. Keys must not be null.
@@ -125,19 +135,28 @@ class UpsertTable:
     key: Sequence[str]
     snapshot_every: int = 64
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "UpsertTable":
+        """The table that some job keeps at `path`. Its snapshots record its schema and its key."""
+        live = _live(_versions(spark, path))
+        if not live:
+            raise FileNotFoundError(f"no table has been written to {path}")
+        fields = spark.read.parquet(f"{path}/{live[0].folder}").schema
+        return cls(spark, path, as_ddl(fields), key=[field.name for field in fields if field.metadata.get("key")])
+
     def has(self, load: str) -> bool:
-        return any(version.load == load for version in self._versions())
+        return any(version.load == load for version in _versions(self.spark, self.path))
 
     def is_new(self) -> bool:
-        return not self._versions()
+        return not _versions(self.spark, self.path)
 
     def upsert(self, rows: DataFrame, load: str, withdrawn: DataFrame | None = None) -> None:
         """Apply a load. The keys in `withdrawn` lose their old rows even if `rows` has no new ones."""
-        versions = self._versions()
+        versions = _versions(self.spark, self.path)
         if checked_load_name(load) in {version.load for version in versions}:
             return
         number = int(versions[-1].number) + 1 if versions else 1
-        live = self._live(versions)
+        live = _live(versions)
         rows = _in_schema(rows, self.schema)
 
         changes = rows.withColumn("_withdrawn", F.lit(False))
@@ -152,6 +171,7 @@ class UpsertTable:
             kind, content = "snapshot", self._overlay(self.read(), changes)
         else:
             kind, content = "changes", changes
+        content = content.select(*(F.col(c).alias(c, metadata={"key": c in self.key}) for c in content.columns))
         folder = _Version(f"{number:09d}", kind, load).folder
         with Draft(self.spark, self.path) as draft:
             content.write.parquet(f"{draft.path}/{folder}")
@@ -159,7 +179,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame goes on showing this state after later loads."""
-        paths = [f"{self.path}/{version.folder}" for version in self._live(self._versions())]
+        paths = [f"{self.path}/{version.folder}" for version in _live(_versions(self.spark, self.path))]
         if not paths:
             return empty_table(self.spark, self.schema)
         snapshot = self.spark.read.schema(self.schema).parquet(paths[0])
@@ -173,11 +193,3 @@ class UpsertTable:
         newest = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1 AND NOT _withdrawn")
         unchanged = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
         return newest.select(snapshot.columns).unionByName(unchanged)
-
-    def _versions(self) -> list[_Version]:
-        return [_Version(*name.split("-", 2)) for name in names_in(self.spark, self.path)]
-
-    @staticmethod
-    def _live(versions: list[_Version]) -> list[_Version]:
-        snapshots = [index for index, version in enumerate(versions) if version.kind == "snapshot"]
-        return versions[snapshots[-1] :] if snapshots else []

@@ -1,10 +1,13 @@
 """Loaders of the language models that score and tag posts. Model packages are imported on the executors only."""
 
-import math
+import json
 import sys
 from collections import namedtuple
 from collections.abc import Iterable, Iterator
+from itertools import product
+from pathlib import Path
 
+import numpy as np
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 
@@ -31,6 +34,62 @@ def transformers_classifier(name: str | None = None, **options) -> Loader:
     return load
 
 
+def entailment_classifier(load_entailment: Loader) -> Loader:
+    """Load a zero-shot classifier made of any entailment model: a function from (text, hypothesis) pairs to logits.
+
+    Each label completes the hypothesis sentence, and the labels share out a text's score by how strongly the text
+    entails their sentences.
+    """
+
+    def load():
+        entails = load_entailment()
+
+        def classify(texts: list[str], labels: list[str], hypothesis_template: str) -> list[dict]:
+            pairs = list(product(texts, map(hypothesis_template.format, labels)))
+            logits = np.asarray(entails(pairs), dtype="float64").reshape(len(texts), len(labels))
+            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+            return [{"labels": labels, "scores": scores} for scores in odds / odds.sum(axis=1, keepdims=True)]
+
+        return classify
+
+    return load
+
+
+def onnx_classifier(folder: str) -> Loader:
+    """Load an entailment model that was exported as ``model.onnx``, ``tokenizer.json`` and ``config.json``.
+
+    `folder` is opened on the executors, to which ``spark-submit --archives`` can bring it.
+    """
+
+    def load():
+        import onnxruntime
+        import tokenizers
+
+        tokenizer = tokenizers.Tokenizer.from_file(f"{folder}/tokenizer.json")
+        tokenizer.no_truncation()
+        config = json.loads(Path(folder, "config.json").read_text(encoding="utf-8"))
+        tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
+        entailment = {label.lower(): column for label, column in config["label2id"].items()}["entailment"]
+
+        # Spark already runs one task per core.
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
+        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+
+        def entails(pairs: list[tuple[str, str]]) -> np.ndarray:
+            encoded = tokenizer.encode_batch(pairs)
+            tensors = {
+                wanted.name: np.array([getattr(pair, fields[wanted.name]) for pair in encoded], dtype="int64")
+                for wanted in session.get_inputs()
+            }
+            return session.run(None, tensors)[0][:, entailment]
+
+        return entails
+
+    return entailment_classifier(load)
+
+
 def spacy_tagger(name: str) -> Loader:
     """Load a ``spacy`` model without the parts that tagging does not need."""
 
@@ -43,21 +102,19 @@ def spacy_tagger(name: str) -> Loader:
 
 
 def word_list_classifier(sentiment_words: DataFrame) -> Loader:
-    """Load a stand-in for a zero-shot model: each lexicon word of a text supports the label of its polarity."""
+    """Load a stand-in for an entailment model: a lexicon word supports the hypotheses that name its polarity."""
     entries = _broadcast_rows(sentiment_words.selectExpr("word", "if(polarity > 0, 'positive', 'negative')"))
 
     def load():
-        label_of, split = dict(entries.value), _word_splitter()
+        polarity_of, split = dict(entries.value), _word_splitter()
 
-        def classify(texts: list[str], labels: list[str], hypothesis_template: str) -> Iterator[dict]:
-            for text in texts:
-                votes = [label_of[word] for word in split(text.lower()) if word in label_of]
-                odds = [math.exp(votes.count(label) / math.sqrt(len(votes) or 1)) for label in labels]
-                yield {"labels": labels, "scores": [value / sum(odds) for value in odds]}
+        def support(text: str, hypothesis: str) -> float:
+            votes = [polarity_of[word] in hypothesis for word in split(text.lower()) if word in polarity_of]
+            return sum(votes) / max(len(votes), 1) ** 0.5
 
-        return classify
+        return lambda pairs: [support(*pair) for pair in pairs]
 
-    return load
+    return entailment_classifier(load)
 
 
 def word_list_taggers(word_tags: DataFrame, stop_words: DataFrame) -> dict[str, Loader]:

@@ -24,11 +24,14 @@ def test_from_landing_folder_to_page_and_database(spark, run, lookups, tmp_path,
     run(f"ingest --folder {tmp_path}/inbox --lookups {lookups} --out {tmp_path}/store")
 
     posts = f"{tmp_path}/store/posts"
-    run(f"browse metrics --posts {posts} --columns tweet_id controversiality --order resonance:desc tweet_id")
-    assert [json.loads(line) for line in capsys.readouterr().out.splitlines()] == [
-        {"row_no": 1, "tweet_id": 100, "controversiality": 1.0, "total": 2},
-        {"row_no": 2, "tweet_id": 200, "controversiality": 0.0, "total": 2},
-    ]
+    run(f"follow metrics --posts {posts} --out {tmp_path}/live")
+    capsys.readouterr()
+    for relation in (f"metrics {posts}", f"table {tmp_path}/live/table"):
+        run(f"browse {relation} --columns tweet_id controversiality --order resonance:desc tweet_id")
+        assert [json.loads(line) for line in capsys.readouterr().out.splitlines()] == [
+            {"row_no": 1, "tweet_id": 100, "controversiality": 1.0, "total": 2},
+            {"row_no": 2, "tweet_id": 200, "controversiality": 0.0, "total": 2},
+        ]
 
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     for _ in range(2):

@@ -61,6 +61,7 @@ def test_upserts_replace_and_withdraw_whole_keys(spark, tmp_path, snapshot_every
     table.upsert(frame(spark, [], SCHEMA), "fourth")
     table.upsert(frame(spark, [(1, "again")], SCHEMA), "first-load")
     assert_rows(table.read(), [(1, "f"), (3, "h"), (3, "i"), (4, "e")])
+    assert_rows(UpsertTable.open(spark, str(tmp_path)).read(), table.read())
     assert first_state.count() == 5
 
 

@@ -38,6 +38,7 @@ from hubbub.session import build_session
 from hubbub.sources import catalog
 from hubbub.sources.archive import Archive
 from hubbub.sources.database import PostsDatabase
+from hubbub.sources.folders import materialize
 from hubbub.sources.gazetteer import load_gazetteer
 from hubbub.sources.loads import UpsertTable, posts_table
 from hubbub.sources.models import onnx_classifier, spacy_tagger, transformers_classifier
@@ -202,7 +203,7 @@ def _browse(spark: SparkSession, args: Arguments) -> None:
         rows = UpsertTable.open(spark, args.path).read()
     else:
         posts = read_parquet(spark, args.path, POSTS_DDL)
-        rows = discussion_metrics(posts) if args.relation == "metrics" else posts
+        rows = materialize(discussion_metrics(posts)) if args.relation == "metrics" else posts
     order = [
         F.desc_nulls_last(key.removesuffix(":desc")) if key.endswith(":desc") else F.asc_nulls_last(key)
         for key in args.order

@@ -7,7 +7,7 @@ from hubbub.functions.times import day_label
 from hubbub.operators.metrics import METRICS_SCHEMA, TALLIES_SCHEMA, merge_tallies, metrics_from_tallies, tallies
 from hubbub.operators.reactions import credited
 from hubbub.operators.skew import lookup_join
-from hubbub.sources.folders import materialize_measuring
+from hubbub.sources.folders import materialize
 from hubbub.sources.loads import UpsertTable, posts_table
 
 
@@ -30,16 +30,17 @@ class MetricsStore:
             return
         self.posts.append(new_posts, load)
         stored = credited(self.posts.read(with_folders=True))
-        touched, measured = materialize_measuring(
-            stored.where(F.col("load") == load).select("original", "day").distinct(), days=F.collect_set("day")
-        )
+        touched = None if self.metrics.is_new() else self._originals_of(load)
 
-        same_days = stored.where(F.col("day").isin(measured["days"]))
-        affected = lookup_join(same_days, touched, ["original", "day"], "left_semi")
-        self._daily.upsert(tallies(affected, [day_label("created_at").alias("day")]), load)
+        def affected(rows: DataFrame) -> DataFrame:
+            return rows if touched is None else lookup_join(rows, touched, ["original"], "left_semi")
 
-        all_days = lookup_join(self._daily.read(), touched.select("original"), ["original"], "left_semi")
-        self.metrics.upsert(metrics_from_tallies(merge_tallies(all_days)), load)
+        same_days = stored.where(F.col("day").isin(self.posts.days_of(load)))
+        self._daily.upsert(tallies(affected(same_days), [day_label("created_at").alias("day")]), load)
+        self.metrics.upsert(metrics_from_tallies(merge_tallies(affected(self._daily.read()))), load)
+
+    def _originals_of(self, load: str) -> DataFrame:
+        return materialize(credited(self.posts.read_load(load)).select("original").distinct())
 
 
 def with_outcome(after: DataFrame, before: DataFrame, new_posts: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hubbub.operators.reactions import by_keyword
 from hubbub.operators.skew import number_rows
-from hubbub.sources.folders import materialize_measuring
 
 # Up to this row number, a page is cut from each task's leading rows. Deeper pages take a distributed sort.
 SHALLOW_ROWS = 10_000
@@ -23,18 +22,18 @@ def browse(
 ) -> DataFrame:
     """One page of the rows that pass `where`, each with its ``row_no`` and the ``total`` over all pages.
 
-    `order` should end in a unique column, so that successive pages neither overlap nor skip a row.
+    `order` should end in a unique column, so that successive pages neither overlap nor skip a row. Reads `rows`
+    twice, once to count them and once for the page.
     """
     if offset < 0 or page_size < 0:
         raise ValueError("offset and page size must not be negative")
-    matching, measured = materialize_measuring(rows.where(where), total=F.count("*"))
-    last = offset + page_size
+    matching, last = rows.where(where), offset + page_size
     if last <= SHALLOW_ROWS:
         leading = matching.orderBy(*order).limit(last)
         numbered = leading.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     else:
         numbered = number_rows(matching, order, "row_no")
-    total = F.lit(measured["total"]).cast("bigint").alias("total")
+    total = matching.agg(F.count("*")).scalar().alias("total")
     return numbered.where(F.col("row_no").between(offset + 1, last)).select("row_no", *(columns or rows.columns), total)
 
 

@@ -16,6 +16,7 @@ from hubbub.functions.posts import (
     original,
     side,
 )
+from hubbub.operators.skew import drop_repeats
 
 INTERACTION_IDENTITY = ("id", "original", "created_at", "user_verified", "user_followers", "country", "keywords")
 REACTION_IDENTITY = (*INTERACTION_IDENTITY, "factchecked", "positive_score")
@@ -34,13 +35,13 @@ def credited(posts: DataFrame, keep_keywords: bool = True) -> DataFrame:
 def reactions(posts: DataFrame, keep_keywords: bool = False) -> DataFrame:
     """The distinct replies and quotes, each with its ``original`` and ``side``. Works on a stream too."""
     rows = credited(posts.where(is_reaction()), keep_keywords).select(*REACTION_IDENTITY)
-    distinct = rows.dropDuplicates().withColumn("side", side())
+    distinct = drop_repeats(rows).withColumn("side", side())
     return distinct if keep_keywords else distinct.drop("keywords")
 
 
 def interactions(posts: DataFrame, keep_keywords: bool = False) -> DataFrame:
     """The distinct reactions and bare retweets. Copies that differ only in score or flag count as one."""
-    distinct = credited(posts.where(is_interaction()), keep_keywords).select(*INTERACTION_IDENTITY).dropDuplicates()
+    distinct = drop_repeats(credited(posts.where(is_interaction()), keep_keywords).select(*INTERACTION_IDENTITY))
     return distinct if keep_keywords else distinct.drop("keywords")
 
 

@@ -1,7 +1,9 @@
-"""Joins, running totals and rankings that stay balanced when one key holds a large share of the rows."""
+"""Joins, duplicate filters, running totals and rankings that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,23 @@ def salted_join(
     return salted(rows, own_share).join(partners, [*on, "_salt"], how).drop("_salt")
 
 
+def drop_repeats(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Keep one row per value of `keys`, by default of all columns, in a table or a stream.
+
+    Spark thins out a table's copies before it shuffles them, but sends all copies in a stream to one task. So on a
+    stream each task first drops the repeats within its own Arrow batches.
+    """
+    keys = list(keys or rows.columns)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys).append_column("_row", pa.array(np.arange(len(batch)))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(keys)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group, numbered in ``ranking``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hubbub.functions.posts import keywords_text, original
 from hubbub.operators import audiences, browsing, metrics, rankings, timelines
 from hubbub.operators.reactions import bare_retweets, interactions, reactions
+from hubbub.sources.folders import materialize
 from hubbub.sources.tables import read_posts
 
 
@@ -69,7 +70,7 @@ def daily_top_discussions(spark: SparkSession, data_dir: str) -> DataFrame:
 def browse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A client's request on the view: rows 21 to 70 of the located discussions, by ``neutrality_abs``."""
     return browsing.browse(
-        metrics.discussion_metrics(read_posts(spark, data_dir)),
+        materialize(metrics.discussion_metrics(read_posts(spark, data_dir))),
         where="resonance >= 2 AND countries_count >= 1",
         columns=["tweet_id", "resonance", "neutrality_abs", "controversiality", "countries"],
         order=[F.round("neutrality_abs", 6).desc_nulls_last(), F.desc("resonance"), "tweet_id"],

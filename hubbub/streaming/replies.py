@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hubbub.functions.times import DAY, parse_post_time
 from hubbub.operators.messages import decode
-from hubbub.operators.skew import fits_broadcast, lookup_join, salted_join
+from hubbub.operators.skew import drop_repeats, fits_broadcast, lookup_join, salted_join
 from hubbub.sources.loads import AppendTable
 from hubbub.streaming.runner import RunningJob, start_stateful
 
@@ -69,4 +69,5 @@ def match_replies(feed: DataFrame, folder: str, interval: str | None = None, wit
         ends.append(new_ends, load)
         matches.append(_new_matches(ends, load, within_seconds), load)
 
-    return RunningJob(start_stateful(_ends(feed).distinct(), store, ends.has, folder, interval, "append"), matches.read)
+    query = start_stateful(drop_repeats(_ends(feed)), store, ends.has, folder, interval, "append")
+    return RunningJob(query, matches.read)

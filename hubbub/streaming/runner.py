@@ -1,17 +1,19 @@
 """Starting streams whose micro-batches are written as loads, which makes a replayed batch harmless."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hubbub.schemas import as_ddl
+from hubbub.session import is_local
 from hubbub.sources.folders import scratch_scope
 from hubbub.sources.loads import UpsertTable
 
 # No row is ever too late for these jobs, so their state only grows and belongs on disk rather than on the heap.
-# A session's own values for these settings are left alone.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +22,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, the default manager launches several helper processes for every checkpoint file that it renames.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -34,6 +45,17 @@ class RunningJob:
         return self.read()
 
 
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for just as long as a starting stream takes to copy them."""
+    with _settings_lock, ExitStack() as undo:
+        for name, value in (_STATE_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {})).items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
+        yield
+
+
 def start_loading(
     rows: DataFrame, store: Callable[[DataFrame, str], None], folder: str, interval: str | None, mode: str = "append"
 ) -> StreamingQuery:
@@ -52,14 +74,8 @@ def start_loading(
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(store_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+    with _stream_defaults(spark):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def start_stateful(

@@ -11,7 +11,8 @@ def jaro(word: str, other: str, halve: bool = False) -> Fraction:
     reach = max(len(word), len(other)) // 2 - 1
     taken = []
     for i, char in enumerate(word):
-        taken += [j for j, c in enumerate(other) if c == char and abs(i - j) <= reach and j not in taken][:1]
+        if char in other:
+            taken += [j for j, c in enumerate(other) if c == char and abs(i - j) <= reach and j not in taken][:1]
     if not taken:
         return Fraction(0)
     differing = sum(other[x] != other[y] for x, y in zip(taken, sorted(taken))) // (2 if halve else 1)

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,9 +17,21 @@ def _sql(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The outcome of each selected comparison. Small queries mostly wait for planning, so several run at once."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, tables), _sql(name), tables)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if _sql(name)])
-def test_query_matches_its_sql(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), _sql(name), tables)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

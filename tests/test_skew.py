@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from hubbub.operators import skew
 from hubbub.sources.folders import materialize
-from tests.support import assert_rows, plan_of, session_settings
+from hubbub.streaming.runner import start_loading
+from tests.support import assert_rows, plan_of, rows_of, session_settings
 
 
 @pytest.fixture
@@ -51,3 +52,12 @@ def test_rows_are_numbered_across_tasks(spark):
 
 def test_groups_are_cut_down_before_they_are_shuffled(skewed):
     assert "row_number(), 3, Partial" in plan_of(skew.top_per_group(skewed, ["key"], ["id"], 3))
+
+
+def test_copies_in_a_stream_are_thinned_out_before_they_reach_the_state(spark, skewed, tmp_path):
+    skewed.select("key").repartition(2).write.parquet(str(tmp_path / "keys"))
+    distinct, found = skew.drop_repeats(spark.readStream.schema("key BIGINT").parquet(str(tmp_path / "keys"))), []
+    query = start_loading(distinct, lambda batch, load: found.extend(rows_of(batch)), str(tmp_path), interval=None)
+    query.awaitTermination()
+    assert_rows(skewed.select("key").distinct(), found)
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= len(found)

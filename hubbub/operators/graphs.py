@@ -5,6 +5,7 @@ Most posts are leaves that nothing reacts to, so each algorithm sets these aside
 """
 
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from hubbub.operators.skew import fits_broadcast, lookup_join
 from hubbub.sources.folders import materialize, materialize_measuring
 
-# Jumps through a broadcast table need no shuffle, so several are made before the result is written.
-_BROADCAST_JUMPS = 4
+# Steps through a broadcast table are cheap, so several are made before the result is written.
+_BROADCAST_STEPS = 5
 
 DAMPING = 0.85
 INFLUENCE_ITERATIONS = 20
@@ -22,7 +23,7 @@ INFLUENCE_ITERATIONS = 20
 def _jump(walks: DataFrame, shortcuts: DataFrame) -> DataFrame:
     """Extend each open walk by the shortcut that starts where it stands. Where none does, it has found its root."""
     onward = shortcuts.selectExpr("node AS at", "root AS next_root", "depth AS next_depth", "open AS next_open")
-    for _ in range(_BROADCAST_JUMPS if fits_broadcast(onward) else 1):
+    for _ in range(_BROADCAST_STEPS if fits_broadcast(onward) else 1):
         walks = lookup_join(walks.withColumn("at", F.col("root")), onward, ["at"], "left").selectExpr(
             "node",
             "coalesce(next_root, root) AS root",
@@ -119,20 +120,34 @@ def influence(edges: DataFrame, iterations: int = INFLUENCE_ITERATIONS, damping:
     senders = nodes.where("out_links > 0").selectExpr(
         "node AS source", f"{damping}D / out_links AS share", "in_links > 0 AS relays"
     )
-    weighted = lookup_join(edges, senders, ["source"])
-    relaying = materialize(weighted.where("relays").select("source", "target", "share"))
+    # Joins add their own null filters. With these stated, a wave has one plan wherever it is used, and runs once.
+    weighted = lookup_join(edges.where("target IS NOT NULL"), senders, ["source"])
+    relaying = materialize(weighted.where("relays").select("source", "target", "share")).where("target IS NOT NULL")
 
     base = f"double(1 - {damping})"
-    credits = [nodes.selectExpr("node", "in_links", f"{base} AS credit")]
-    passed = weighted.selectExpr("target", "share AS amount")
-    for number in range(1, iterations + 1):
-        arrivals = passed.groupBy(F.col("target").alias("source")).agg(F.sum("amount").alias("amount"))
-        wave, reached = materialize_measuring(arrivals, nodes=F.count("*"))
-        if not reached["nodes"]:
+    credits, wave = [nodes.selectExpr("node", "in_links", f"{base} AS credit")], None
+    small = fits_broadcast(relaying)
+
+    def next_wave(previous: DataFrame | None) -> DataFrame:
+        if previous is None:
+            carrying = weighted.withColumn("amount", F.lit(1.0))
+        elif small:
+            carrying = previous.join(F.broadcast(relaying), "source")
+        else:
+            carrying = lookup_join(relaying, previous, ["source"])
+        return carrying.groupBy(F.col("target").alias("source")).agg(F.expr("sum(amount * share) AS amount"))
+
+    for numbers in batched(range(1, iterations + 1), _BROADCAST_STEPS if small else 1):
+        waves = []
+        for number in numbers:
+            wave = next_wave(wave)
+            waves.append(wave.withColumn("number", F.lit(number)))
+        stored, measured = materialize_measuring(reduce(DataFrame.union, waves), last=F.max("number"))
+        credit = f"amount * if(number = {iterations}, 1, {base}) AS credit"
+        credits.append(stored.selectExpr("source AS node", "0L AS in_links", credit))
+        if measured["last"] != numbers[-1]:
             break
-        credit = "amount" if number == iterations else f"amount * {base}"
-        credits.append(wave.selectExpr("source AS node", "0L AS in_links", f"{credit} AS credit"))
-        passed = lookup_join(relaying, wave, ["source"]).selectExpr("target", "amount * share AS amount")
+        wave = stored.where(f"number = {numbers[-1]}")
 
     totals = reduce(DataFrame.union, credits).groupBy("node")
     return totals.agg(F.sum("in_links").alias("in_links"), F.sum("credit").alias("influence"))

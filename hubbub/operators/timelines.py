@@ -1,6 +1,6 @@
 """How discussions unfold in time.
 
-No window here spans the rows of a whole discussion. Rows are first summed per hour or half hour, so a
+No window here spans the rows of a whole discussion. Rows are first summed per stretch of time, so a
 viral post weighs on one task only with the length of its life, not with its size.
 """
 
@@ -18,7 +18,7 @@ ALERT_MIN_REACTIONS = 10
 ALERT_MIN_CONTROVERSIALITY = 0.5
 
 _MOOD = ("reactions", *SIDES)
-_STRETCH = HOUR
+_STRETCH = MINUTE
 
 
 def hourly_timeline(posts: DataFrame) -> DataFrame:

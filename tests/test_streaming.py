@@ -1,5 +1,6 @@
 """Each delivery is taken in by a new start of the job, after a crash that makes it replay its last batch."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,9 @@ from hubbub.streaming.replies import match_replies
 from tests.samples import GOLDEN_POSTS, reply
 from tests.support import arrow_table, assert_rows, at, payload, post, posts_frame
 
+# The date of every file but the first, as if it had been restored from a backup.
+LONG_AGO = at(0).timestamp()
+
 
 class Drill:
     def __init__(self, spark, folder: Path, job, *arguments):
@@ -31,7 +35,10 @@ class Drill:
 
     def _run(self, delivery, source):
         self._forget_last_commit()
-        pq.write_table(delivery, self._inbox / f"{self._delivered}.parquet")
+        file = self._inbox / f"{self._delivered}.parquet"
+        pq.write_table(delivery, file)
+        if self._delivered:
+            os.utime(file, (LONG_AGO, LONG_AGO))
         self._delivered += len(delivery)
         return self._job(source(self._spark, str(self._inbox)), *self._arguments, str(self._output)).finish()
 

@@ -51,7 +51,7 @@ def audit_gazetteer(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.expr("sum(if(decides, messages, 0)) AS decided"),
         F.expr("sum(if(decides AND disputed, messages, 0)) AS contested"),
     )
-    return gazetteer.select("token", "tier", "code").join(weights, ["token", "tier"], "left").fillna(0)
+    return gazetteer.select("token", "tier", "code").distinct().join(weights, ["token", "tier"], "left").fillna(0)
 
 
 def best_points(address_points: DataFrame) -> DataFrame:

@@ -170,7 +170,7 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where("reject_reason IS NOT NULL")
 
 
-def verdicts(classified: DataFrame, *more_columns: str) -> DataFrame:
+def outcomes(classified: DataFrame, *more_columns: str) -> DataFrame:
     """What the quarantine needs of each message. Only rejects keep their payload, so these rows are cheap to hold."""
     payload = "if(reject_reason IS NULL, NULL, payload) AS payload"
     return classified.selectExpr("message_id", "received_at", payload, "reject_reason", *more_columns)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubbub.sources.folders import materialize
+from hubbub.sources.folders import materialize, materialize_measuring
 from hubbub.sources.tables import MIB, file_count, stored_within
 
 BROADCAST_BYTES = 10 * MIB
@@ -16,6 +16,9 @@ ROWS_PER_TASK = 100_000
 # Bounds the broadcast list of keys to split. Lighter keys are joined just the same, only unsplit.
 _MAX_SPLIT_KEYS = 100_000
 
+# How often the search for heavy keys meets a key that fills one task, which puts its weight within about 10%.
+_HITS_PER_SHARE = 100
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table`, which must hold no more than the files it is read from, is measured to be small."""
@@ -36,6 +39,19 @@ def lookup_join(
     return salted_join(rows, table, on, how, spread_by)
 
 
+def _heavy_keys(rows: DataFrame, key: Column, rows_per_task: int) -> DataFrame | None:
+    """``(_key, _shares)`` for the keys that are too heavy for one task; None if there is none.
+
+    The weights are estimates, which can only affect the balance of a join. They are stored so that both of its
+    sides, and every task that is run again, see the same ones.
+    """
+    rate = min(1.0, _HITS_PER_SHARE / rows_per_task)
+    estimates = rows.select(key.alias("_key")).sample(rate, seed=0).groupBy("_key").count()
+    shares = estimates.selectExpr("_key", f"ceil(count / {rate * rows_per_task}D) AS _shares").where("_shares > 1")
+    heavy, measured = materialize_measuring(shares.orderBy(F.desc("_shares")).limit(_MAX_SPLIT_KEYS), keys=F.count("*"))
+    return heavy if measured["keys"] else None
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -46,33 +62,26 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which each heavy key of `rows` is split over several tasks.
 
-    A first pass counts the keys of `rows`, and only the partners of the heavy ones are copied. A row's share is
-    chosen by the hash `spread_by`, by default that of the whole row, and never at random, so a task that is run
-    again sends every row to the same place.
+    A first pass over `rows` finds the heavy keys, and only their partners are copied. A row's share is chosen by
+    the hash `spread_by`, by default that of the whole row, and never at random, so a task that is run again sends
+    every row to the same place.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    rows_per_task = rows_per_task or ROWS_PER_TASK
     key = F.xxhash64(*on)
-    heavy = (
-        rows.groupBy(key.alias("_key"))
-        .count()
-        .where(f"count > {rows_per_task}")
-        .orderBy(F.desc("count"), "_key")
-        .limit(_MAX_SPLIT_KEYS)
-        .selectExpr("_key", f"ceil(count / {rows_per_task}) AS _shares")
-    )
+    heavy = _heavy_keys(rows, key, rows_per_task or ROWS_PER_TASK)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         with_shares = side.withColumn("_key", key).join(F.broadcast(heavy), "_key", "left")
         return with_shares.select(*side.columns, salt.alias("_salt"))
 
-    shares = F.expr("coalesce(_shares, 1)")
-    own_share = F.pmod(F.xxhash64(*rows.columns) if spread_by is None else spread_by, shares)
-    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+    if heavy is not None:
+        shares = F.expr("coalesce(_shares, 1)")
+        own_share = F.pmod(F.xxhash64(*rows.columns) if spread_by is None else spread_by, shares)
+        every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+        rows, other, on = salted(rows, own_share), salted(other, every_share), [*on, "_salt"]
     # The hint keeps Spark from broadcasting a side on an estimate, which is far too low after an explode.
-    partners = salted(other, every_share).hint("merge")
-    return salted(rows, own_share).join(partners, [*on, "_salt"], how).drop("_salt")
+    return rows.join(other.hint("merge"), list(on), how).drop("_salt")
 
 
 def drop_repeats(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:

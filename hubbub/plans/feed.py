@@ -21,7 +21,7 @@ def flatten_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's kind and, if it is unusable, the reason. The unusable ones are also written to a quarantine."""
-    classified = materialize(messages.verdicts(messages.classify(read_feed(spark, data_dir)), "kind"))
+    classified = materialize(messages.outcomes(messages.classify(read_feed(spark, data_dir)), "kind"))
     quarantine_table(spark, new_folder(spark, "quarantine")).append(messages.rejected(classified), "feed")
     return classified.select("message_id", "kind", "reject_reason")
 

@@ -196,7 +196,7 @@ WITH accepted AS MATERIALIZED ({ACCEPTED}), hits AS (
     SELECT message_id, count(*) FILTER (polarity = 1)::INTEGER AS positive_hits,
            count(*) FILTER (polarity = -1)::INTEGER AS negative_hits
     FROM (SELECT message_id, unnest({words_of("text")} || [NULL]) AS word FROM accepted WHERE kind <> 'retweet')
-    LEFT JOIN sentiment_words USING (word)
+    LEFT JOIN (SELECT DISTINCT * FROM sentiment_words) USING (word)
     GROUP BY message_id
 )
 SELECT *, (positive_hits + 1) / (positive_hits + negative_hits + 2) AS positive_score

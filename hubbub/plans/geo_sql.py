@@ -90,5 +90,5 @@ WITH {_MATCHING}, sightings AS (
 )
 SELECT token, tier, code, coalesce(seen, 0)::BIGINT AS seen, coalesce(decided, 0)::BIGINT AS decided,
        coalesce(contested, 0)::BIGINT AS contested
-FROM gazetteer LEFT JOIN sightings USING (token) LEFT JOIN decisions USING (token, tier)
+FROM (SELECT DISTINCT * FROM gazetteer) LEFT JOIN sightings USING (token) LEFT JOIN decisions USING (token, tier)
 """

@@ -14,8 +14,8 @@ WITH tokens AS (
 )
 SELECT message_id, token_no, word AS token, lang, coalesce(pos, 'NOUN') AS pos, listed IS TRUE AS is_stop
 FROM tokens
-LEFT JOIN word_tags USING (lang, word)
-LEFT JOIN (SELECT *, true AS listed FROM stop_words) USING (lang, word)
+LEFT JOIN (SELECT DISTINCT * FROM word_tags) USING (lang, word)
+LEFT JOIN (SELECT DISTINCT *, true AS listed FROM stop_words) USING (lang, word)
 """
 
 KEYWORD_LISTS = f"""

@@ -34,7 +34,7 @@ WITH marked AS (
 ), scores AS (
     SELECT text, (count(*) FILTER (polarity = 1) + 1) / (count(*) + 2) AS new_score
     FROM (SELECT text, unnest({words_of("text")}) AS word FROM (SELECT DISTINCT text FROM marked WHERE rescored))
-    JOIN sentiment_words USING (word)
+    JOIN (SELECT DISTINCT * FROM sentiment_words) USING (word)
     GROUP BY text
 )
 SELECT id, created_at, reply_to, retweet_of, score AS positive_score, 1 - score AS negative_score, rescored

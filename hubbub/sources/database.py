@@ -75,12 +75,12 @@ class PostsDatabase:
     def read(self) -> DataFrame:
         """The table in the posts schema, fetched over several connections by ranges of ``id``."""
         with self._transaction() as statement:
-            bounds = [_number(statement, f"SELECT {end}(id) FROM {self._target}") for end in ("min", "max")]
+            bounds = [_number(statement, f'SELECT {end}("id") FROM {self._target}') for end in ("min", "max")]
         options = {**self.options, "fetchsize": str(self.batch_size)}
         rows = self.spark.read.jdbc(self.url, self._target, "id", *bounds, self.connections, properties=options)
         if not self._dialect.has_arrays:
             rows = rows.withColumn("keywords", F.from_json("keywords", "ARRAY<STRING>"))
-        return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in POSTS_SCHEMA))
+        return rows.select(*(F.col(column.name).cast(column.dataType) for column in POSTS_SCHEMA))
 
     @property
     def _dialect(self) -> _Dialect:
@@ -101,7 +101,7 @@ class PostsDatabase:
         return types | {name: f"VARCHAR({n * dialect.units_per_code_point})" for name, n in COLUMN_WIDTHS.items()}
 
     def _create_missing_tables(self, statement) -> None:
-        columns = ", ".join(f"{name} {sql_type}" for name, sql_type in self._column_types().items())
+        columns = ", ".join(f'"{name}" {sql_type}' for name, sql_type in self._column_types().items())
         for table, definition in ((self._target, columns), (self._ledger, "name VARCHAR(128) PRIMARY KEY")):
             if not _has_table(statement, table):
                 statement.executeUpdate(f"CREATE TABLE {table} ({definition})")
@@ -124,7 +124,7 @@ class PostsDatabase:
                 if _number(statement, f"SELECT count(*) FROM {staging}") != expected:
                     return False
                 statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{load}')")
-                columns = ", ".join(POST_COLUMNS)
+                columns = ", ".join(f'"{name}"' for name in POST_COLUMNS)
                 statement.executeUpdate(f"INSERT INTO {self._target} ({columns}) SELECT {values} FROM {staging}")
             return True
         finally:

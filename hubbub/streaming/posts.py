@@ -117,4 +117,4 @@ def keep_alerts(
         alerts.upsert(first_alerts(history, min_reactions, min_controversiality), load, withdrawn)
 
     distinct = reactions(timed(posts)).select("original", "created_at", "positive_score")
-    return RunningJob(start_stateful(distinct, store, moments.has, folder, interval, "append"), alerts.read)
+    return RunningJob(start_stateful(distinct, store, moments.has, folder, interval, mode="append"), alerts.read)

@@ -69,5 +69,5 @@ def match_replies(feed: DataFrame, folder: str, interval: str | None = None, wit
         ends.append(new_ends, load)
         matches.append(_new_matches(ends, load, within_seconds), load)
 
-    query = start_stateful(drop_repeats(_ends(feed)), store, ends.has, folder, interval, "append")
+    query = start_stateful(drop_repeats(_ends(feed)), store, ends.has, folder, interval, mode="append")
     return RunningJob(query, matches.read)

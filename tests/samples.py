@@ -168,6 +168,7 @@ AWKWARD_PAYLOADS = [
 
 AWKWARD_ROWS = {
     **LOOKUPS,
+    **{name: 2 * rows for name, rows in LOOKUPS.items() if name != "address_points"},
     "stored_posts": AWKWARD_POSTS,
     "feed_messages": [(-1 - number, at(11, number // 3), text) for number, text in enumerate(AWKWARD_PAYLOADS)],
     "sentiment_labels": [

@@ -7,6 +7,7 @@ from hubbub.functions.times import day_label
 from hubbub.operators.metrics import METRICS_SCHEMA, TALLIES_SCHEMA, merge_tallies, metrics_from_tallies, tallies
 from hubbub.operators.reactions import credited
 from hubbub.operators.skew import lookup_join
+from hubbub.schemas import BARE_RETWEET_TEXT
 from hubbub.sources.folders import materialize
 from hubbub.sources.loads import UpsertTable, posts_table
 
@@ -35,7 +36,9 @@ class MetricsStore:
         def affected(rows: DataFrame) -> DataFrame:
             return rows if touched is None else lookup_join(rows, touched, ["original"], "left_semi")
 
-        same_days = stored.where(F.col("day").isin(self.posts.days_of(load)))
+        # The tallies only ask whether a text is missing or the retweet marker, so the words need not be shuffled.
+        wordless = F.expr(f"if(text <> '{BARE_RETWEET_TEXT}', '', text)")
+        same_days = stored.where(F.col("day").isin(self.posts.days_of(load))).withColumn("text", wordless)
         self._daily.upsert(tallies(affected(same_days), [day_label("created_at").alias("day")]), load)
         self.metrics.upsert(metrics_from_tallies(merge_tallies(affected(self._daily.read()))), load)
 

@@ -4,7 +4,7 @@ import json
 import sys
 from collections import namedtuple
 from collections.abc import Iterable, Iterator
-from itertools import product
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
@@ -66,8 +66,9 @@ def onnx_classifier(folder: str) -> Loader:
         import tokenizers
 
         tokenizer = tokenizers.Tokenizer.from_file(f"{folder}/tokenizer.json")
-        tokenizer.no_truncation()
         config = json.loads(Path(folder, "config.json").read_text(encoding="utf-8"))
+        # Some models reserve two positions. What does not fit overflows into further windows, which all count.
+        tokenizer.enable_truncation(config.get("max_position_embeddings", 512) - 2, strategy="only_first")
         tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
         entailment = {label.lower(): column for label, column in config["label2id"].items()}["entailment"]
 
@@ -78,12 +79,14 @@ def onnx_classifier(folder: str) -> Loader:
         fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
         def entails(pairs: list[tuple[str, str]]) -> np.ndarray:
-            encoded = tokenizer.encode_batch(pairs)
+            encoded = [[first, *first.overflowing] for first in tokenizer.encode_batch(pairs)]
+            windows, counts = list(chain(*encoded)), list(map(len, encoded))
             tensors = {
-                wanted.name: np.array([getattr(pair, fields[wanted.name]) for pair in encoded], dtype="int64")
+                wanted.name: np.array([getattr(window, fields[wanted.name]) for window in windows], dtype="int64")
                 for wanted in session.get_inputs()
             }
-            return session.run(None, tensors)[0][:, entailment]
+            logits = session.run(None, tensors)[0][:, entailment]
+            return np.bincount(np.arange(len(pairs)).repeat(counts), logits) / counts
 
         return entails
 

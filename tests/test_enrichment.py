@@ -109,6 +109,7 @@ def test_each_language_goes_to_its_own_model_and_the_rest_to_the_fallback(spark,
     rows = frame(spark, texts, KEYWORD_TEXTS)
     expected = [(0, ["die", "e-mail", "🔥🔥"]), (1, []), (2, ["mail", "stop"]), (3, [])]
     assert_rows(tagger.with_keywords(rows.coalesce(1)).select("id", "keywords"), expected)
+    assert "Union" not in plan_of(tagger.with_keywords(rows))
     first_tokens = tagger.tokens(rows).where("token_no = 1").select("id", "token", "pos", "is_stop")
     assert_rows(first_tokens, [(0, "die", "NOUN", False), (1, "die", "DET", False), (2, "die", "NOUN", True)])
 

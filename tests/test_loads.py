@@ -1,4 +1,5 @@
 import os
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -69,6 +70,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_scope_removes_only_its_own_passing_scratch_folders(spark):
     before = scratch_folder(spark)
     with scratch_scope():

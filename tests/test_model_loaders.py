@@ -53,9 +53,11 @@ def test_an_onnx_model_weighs_the_two_hypotheses_against_each_other(spark, tmp_p
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(product_model(np.array([[0, f] for f in factors.values()], dtype="float32")))
-    (tmp_path / "config.json").write_text(json.dumps({"pad_token_id": 1, "label2id": {"OTHER": 0, "ENTAILMENT": 1}}))
+    config = {"pad_token_id": 1, "max_position_embeddings": 15, "label2id": {"OTHER": 0, "ENTAILMENT": 1}}
+    (tmp_path / "config.json").write_text(json.dumps(config))
 
-    logits = {"good": 2.0, "all in all rather bad": -0.5}
+    # Beside the hypothesis there is room for five words, so the last text takes two windows.
+    logits = {"good": 2.0, "all in all rather bad": -0.5, "one two three four five good": (1.0 + 2.0) / 2}
     cases = [("reply", text, 1 / (1 + np.exp(-2 * logit))) for text, logit in logits.items()]
     rows = frame(spark, cases, "kind STRING, text STRING").coalesce(1)
     assert_rows(score_interactions(rows, ZeroShotScorer(onnx_classifier(str(tmp_path)))).drop("negative_score"), cases)

@@ -13,7 +13,7 @@ from hubbub.sources.loads import AppendTable
 _REPEATED = "repeated_row"
 
 
-def _checks() -> dict[str, Column]:
+def _fault_tests() -> dict[str, Column]:
     return {
         "null_id": F.expr("id IS NULL"),
         "null_time": F.expr("created_at IS NULL"),
@@ -34,7 +34,7 @@ def validate(posts: DataFrame, findings_path: str) -> DataFrame:
     Each distinct failing row is written to `findings_path` with its ``copies`` and its ``failed_checks``.
     """
     check_posts_schema(posts.schema)
-    checks = _checks()
+    checks = _fault_tests()
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
     distinct = posts.groupBy(*POST_COLUMNS).agg(F.count("*").alias("copies"))
     faulty = distinct.withColumn("failed_checks", failed).where("size(failed_checks) > 0")

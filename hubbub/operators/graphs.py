@@ -4,12 +4,14 @@ Every step is written to the shared folder, which keeps plans short and lets a l
 Most posts are leaves that nothing reacts to, so each algorithm sets these aside first and iterates on the rest.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubbub.functions.posts import sums
 from hubbub.operators.skew import fits_broadcast, lookup_join
 from hubbub.sources.folders import materialize, materialize_measuring
 
@@ -105,6 +107,31 @@ def label_groups(nodes: DataFrame, edges: DataFrame, node: str, weight: str) ->
     return lookup_join(members, materialize(groups), ["component"]).drop("component")
 
 
+def _waves(weighted: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Stored tables ``(source, amount, number)`` of what arrives at each node in the waves 1 to `count`."""
+    # Joins add their own null filters. With this one stated, a wave has one plan wherever it is used, and runs once.
+    has_target = "target IS NOT NULL"
+    relaying = materialize(weighted.where("relays").drop("relays")).where(has_target)
+    small = fits_broadcast(relaying)
+
+    def carriers(wave: DataFrame | None) -> DataFrame:
+        if wave is None:
+            return weighted.where(has_target).withColumn("amount", F.lit(1.0))
+        return wave.join(F.broadcast(relaying), "source") if small else lookup_join(relaying, wave, ["source"])
+
+    wave = None
+    for numbers in batched(range(1, count + 1), _BROADCAST_STEPS if small else 1):
+        waves = []
+        for number in numbers:
+            wave = carriers(wave).groupBy(F.col("target").alias("source")).agg(F.expr("sum(amount * share) AS amount"))
+            waves.append(wave.withColumn("number", F.lit(number)))
+        stored, measured = materialize_measuring(reduce(DataFrame.union, waves), last=F.max("number"))
+        yield stored
+        if measured["last"] != numbers[-1]:
+            return
+        wave = stored.where(f"number = {numbers[-1]}")
+
+
 def influence(edges: DataFrame, iterations: int = INFLUENCE_ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """``(node, in_links, influence)``: unnormalised PageRank from a start of 1, over distinct ``(source, target)``.
 
@@ -115,39 +142,14 @@ def influence(edges: DataFrame, iterations: int = INFLUENCE_ITERATIONS, damping:
     if iterations < 1:
         raise ValueError("influence takes at least one iteration")
     edges = materialize(edges)
-    ends = edges.selectExpr("inline(array(struct(source AS node, 1 AS out), struct(target AS node, 0 AS out)))")
-    nodes = materialize(ends.groupBy("node").agg(F.expr("sum(out) AS out_links"), F.expr("sum(1 - out) AS in_links")))
+    ends = edges.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, out_links, in_links)")
+    nodes = materialize(ends.groupBy("node").agg(*sums("out_links", "in_links")))
     senders = nodes.where("out_links > 0").selectExpr(
         "node AS source", f"{damping}D / out_links AS share", "in_links > 0 AS relays"
     )
-    # Joins add their own null filters. With these stated, a wave has one plan wherever it is used, and runs once.
-    weighted = lookup_join(edges.where("target IS NOT NULL"), senders, ["source"])
-    relaying = materialize(weighted.where("relays").select("source", "target", "share")).where("target IS NOT NULL")
 
     base = f"double(1 - {damping})"
-    credits, wave = [nodes.selectExpr("node", "in_links", f"{base} AS credit")], None
-    small = fits_broadcast(relaying)
-
-    def next_wave(previous: DataFrame | None) -> DataFrame:
-        if previous is None:
-            carrying = weighted.withColumn("amount", F.lit(1.0))
-        elif small:
-            carrying = previous.join(F.broadcast(relaying), "source")
-        else:
-            carrying = lookup_join(relaying, previous, ["source"])
-        return carrying.groupBy(F.col("target").alias("source")).agg(F.expr("sum(amount * share) AS amount"))
-
-    for numbers in batched(range(1, iterations + 1), _BROADCAST_STEPS if small else 1):
-        waves = []
-        for number in numbers:
-            wave = next_wave(wave)
-            waves.append(wave.withColumn("number", F.lit(number)))
-        stored, measured = materialize_measuring(reduce(DataFrame.union, waves), last=F.max("number"))
-        credit = f"amount * if(number = {iterations}, 1, {base}) AS credit"
-        credits.append(stored.selectExpr("source AS node", "0L AS in_links", credit))
-        if measured["last"] != numbers[-1]:
-            break
-        wave = stored.where(f"number = {numbers[-1]}")
-
-    totals = reduce(DataFrame.union, credits).groupBy("node")
-    return totals.agg(F.sum("in_links").alias("in_links"), F.sum("credit").alias("influence"))
+    credits = nodes.selectExpr("node", "in_links", f"{base} AS influence")
+    for waves in _waves(lookup_join(edges, senders, ["source"]), iterations):
+        credits = credits.union(waves.selectExpr("source", "0L", f"amount * if(number = {iterations}, 1, {base})"))
+    return credits.groupBy("node").agg(*sums("in_links", "influence"))

@@ -8,7 +8,7 @@ from hubbub.functions.times import utc_day
 from hubbub.operators.graphs import label_groups
 from hubbub.operators.overlap import PAIRED_ROWS_PER_TASK, OverlapRule, candidates_within
 from hubbub.operators.reactions import by_keyword, credited, interactions, reactions, timed
-from hubbub.operators.skew import lookup_join, salted_join, spread, top_per_group
+from hubbub.operators.skew import fits_broadcast, lookup_join, salted_join, spread, top_per_group
 from hubbub.sources.folders import materialize, materialize_measuring
 
 MIN_USES = 5
@@ -40,8 +40,7 @@ def keyword_controversy(posts: DataFrame, min_reactions: int = MIN_USES) -> Data
         .agg(
             F.count("*").alias("reactions"),
             F.count_distinct("original").alias("discussions"),
-            # There are few countries, and a second distinct count would triple the rows.
-            F.size(F.collect_set("country")).cast("bigint").alias("countries"),
+            F.count_distinct("country").alias("countries"),
             *side_counts(),
             F.count_if("factchecked").alias("factchecked"),
         )
@@ -61,21 +60,25 @@ def keyword_pairs(posts: DataFrame, min_together: int = MIN_USES) -> DataFrame:
     lists, measured = materialize_measuring(weighted.withColumn("list_id", keywords_digest()), reactions=F.sum("count"))
     uses = by_keyword(spread(lists, "list_id"))
     held_by = uses.groupBy("keyword").agg(F.sum("count").alias("reactions"))
-    frequent = materialize(held_by.where(F.col("reactions") >= min_together))
+    # Pairs far outnumber everything else, so they are counted on numbers that sort as their keywords do.
+    common = held_by.where(F.col("reactions") >= min_together).orderBy("keyword")
+    frequent = materialize(common.withColumn("number", F.monotonically_increasing_id()))
     pruned = (
-        lookup_join(uses, frequent, ["keyword"], "left_semi")
+        lookup_join(uses, frequent.drop("reactions"), ["keyword"])
         .groupBy("list_id", "count")
-        .agg(F.sort_array(F.collect_list("keyword")).alias("keywords"))
+        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
     )
     pairs = (
-        pruned.selectExpr("count", "keywords", "posexplode(keywords) AS (place, keyword_b)")
-        .selectExpr("count", "explode(slice(keywords, 1, place)) AS keyword_a", "keyword_b")
-        .groupBy("keyword_a", "keyword_b")
+        pruned.selectExpr("count", "numbers", "posexplode(numbers) AS (place, number_b)")
+        .selectExpr("count", "explode(slice(numbers, 1, place)) AS number_a", "number_b")
+        .groupBy("number_a", "number_b")
         .agg(F.sum("count").alias("together"))
         .where(F.col("together") >= min_together)
     )
+    if not fits_broadcast(frequent):
+        pairs = materialize(pairs)
     for end in ("a", "b"):
-        pairs = lookup_join(pairs, frequent.toDF(f"keyword_{end}", f"reactions_{end}"), [f"keyword_{end}"])
+        pairs = lookup_join(pairs, frequent.toDF(*(f"{name}_{end}" for name in frequent.columns)), [f"number_{end}"])
     lift = f"together * {measured['reactions'] or 0}D / (double(reactions_a) * reactions_b) AS lift"
     return pairs.selectExpr("keyword_a", "keyword_b", "together", "reactions_a", "reactions_b", lift)
 

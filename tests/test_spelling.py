@@ -7,10 +7,10 @@ import pytest
 from hubbub.functions.jaro import jaro_similarity
 from hubbub.operators import overlap, spelling
 from hubbub.plans import geo
-from hubbub.plans.geo_sql import LOCATE_BY_GAZETTEER, tokens_of
+from hubbub.plans.geo_sql import LOCATE_BY_GAZETTEER, UNRESOLVED_LOCATIONS, tokens_of
 from hubbub.schemas import TABLE_SCHEMAS
 from tests import brute_force
-from tests.support import assert_rows, frame, sql_over
+from tests.support import assert_rows, data_folder, frame, sql_over
 
 
 def misspellings(count: int, seed: int) -> list[str]:
@@ -70,19 +70,29 @@ def test_matches_in_the_feed_equal_a_search_of_the_whole_gazetteer(spark, tables
     assert_rows(geo.fuzzy_place_match(spark, tables), expected)
 
 
-def test_clusters_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(overlap, "PAIRED_ROWS_PER_TASK", 3)
-    messages = {address: 1 + len(address) % 3 for address in misspellings(150, seed=3)}
-    alike_at_first = [(a, b) for a, b in combinations(messages, 2) if a[:2] == b[:2]]
+def clusters_of(messages: dict[str, int]) -> list[tuple]:
+    alike_at_first = [(a, b) for a, b in combinations(sorted(messages), 2) if a[:2] == b[:2]]
     variants = [pair for pair in alike_at_first if brute_force.jaro(*pair) >= Fraction(9, 10)]
-    assert len(variants) > 30
-    expected = [
+    return [
         (name, messages[name], max(sorted(group), key=messages.get), len(group), sum(map(messages.get, group)))
         for name, group in brute_force.components(messages, variants).items()
     ]
+
+
+def test_clusters_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "PAIRED_ROWS_PER_TASK", 3)
+    messages = {address: 1 + len(address) % 3 for address in misspellings(150, seed=3)}
+    expected = clusters_of(messages)
+    assert sum(members > 1 for *_, members, _ in expected) > 30
     assert_rows(spelling.spelling_clusters(frame(spark, messages.items(), "address STRING, messages BIGINT")), expected)
 
 
+def test_clusters_of_the_feeds_unresolved_locations(spark):
+    folder = data_folder("sf0.01")
+    messages = dict(sql_over(folder).sql(f"SELECT address, messages FROM ({UNRESOLVED_LOCATIONS})").fetchall())
+    assert_rows(geo.location_spelling_clusters(spark, folder), clusters_of(messages))
+
+
 def test_corrections_apply_only_where_the_cascade_fails(spark, enrich):
     cases = [
         ("Lyon Germnay", "fr", "city", None),

@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 
 from hubbub.operators.geolocation import Atlas
 from hubbub.operators.metrics import discussion_metrics
+from hubbub.plans import streams
+from hubbub.plans.feed_sql import DECODED
 from hubbub.schemas import FEED_SCHEMA, POSTS_DDL
 from hubbub.sources.streams import folder_feed, posts_stream
 from hubbub.streaming import feed as feed_jobs
 from hubbub.streaming import posts as post_jobs
 from hubbub.streaming.replies import match_replies
 from tests.samples import GOLDEN_POSTS, reply
-from tests.support import arrow_table, assert_rows, at, payload, post, posts_frame
+from tests.support import arrow_table, assert_rows, at, payload, post, posts_frame, rows_of, sql_over
 
 # The date of every file but the first, as if it had been restored from a backup.
 LONG_AGO = at(0).timestamp()
@@ -69,6 +71,14 @@ def test_redeliveries_are_dropped_across_restarts(spark, tmp_path):
     assert kept.where("id = 1").first().payload == payload(id=1)
 
 
+def test_each_post_of_the_feed_survives_as_one_of_its_deliveries(spark, tables):
+    listed = f"SELECT post.id, message_id, received_at, post.user.followers_count FROM ({DECODED})"
+    deliveries = {row for row in sql_over(tables).sql(listed).fetchall() if row[0] is not None}
+    kept = rows_of(streams.stream_drop_redeliveries(spark, tables))
+    assert set(kept) < deliveries
+    assert sorted(id for id, *_ in kept) == sorted({id for id, *_ in deliveries})
+
+
 def test_a_late_message_corrects_its_hour_of_feed_health(spark, tmp_path):
     drill = Drill(spark, tmp_path, feed_jobs.watch_health)
     drill.messages([reply(created_at=written_at(10)), "{oops"], at(11, seconds=0.9))

@@ -1,12 +1,14 @@
 import json
+import shutil
 import uuid
 
 import pytest
 
 from hubbub.cli import build_parser
 from hubbub.sources.database import PostsDatabase
-from tests.samples import reply
-from tests.support import feed_frame
+from hubbub.sources.loads import UpsertTable
+from tests.samples import QUOTING, reply
+from tests.support import assert_rows, feed_frame, post, posts_frame
 
 
 @pytest.fixture
@@ -39,6 +41,32 @@ def test_from_landing_folder_to_page_and_database(spark, run, lookups, tmp_path,
     assert PostsDatabase(spark, url).read().count() == 3
 
 
+def test_the_upkeep_commands_read_one_anothers_tables(spark, run, lookups, tmp_path):
+    feed_frame(spark, [reply(id=1, **QUOTING)]).write.parquet(f"{tmp_path}/feed")
+    posts_frame(spark, 2 * [post(2, text="bad", retweet_of=200)]).write.parquet(f"{tmp_path}/history")
+    run(f"rank --feed {tmp_path}/feed --history {tmp_path}/history --lookups {lookups} --out {tmp_path} --load a")
+    run(f"compact --posts {tmp_path}/posts --out {tmp_path}/compacted")
+    run(f"rescore --posts {tmp_path}/compacted --lookups {lookups} --out {tmp_path}/rescored")
+    run(f"refresh --posts {tmp_path}/rescored --out {tmp_path}/stored --load a")
+    run(f"publish --posts {tmp_path}/rescored --table upkept_posts --view upkept_metrics")
+    run(f"originals --feed {tmp_path}/feed --out {tmp_path}/originals --load a")
+
+    for metrics in (UpsertTable.open(spark, f"{tmp_path}/stored/metrics").read(), spark.table("upkept_metrics")):
+        assert_rows(metrics.select("tweet_id", "all_re", "neg_re"), [(200, 2.0, 1.0)])
+    assert_rows(UpsertTable.open(spark, f"{tmp_path}/originals").read().select("post_id", "text"), [(200, "quoted")])
+
+
+def test_the_feed_can_be_watched_and_located_with_a_loaded_gazetteer(run, lookups, tmp_path, spark, capsys):
+    shutil.copytree(lookups, tmp_path / "lookups", ignore=shutil.ignore_patterns("gazetteer.*"))
+    (tmp_path / "countries.json").write_text('{"berlin": "zz"}')
+    feed_frame(spark, [reply()]).write.parquet(f"{tmp_path}/inbox")
+    run(f"gazetteer --countries {tmp_path}/countries.json --lookups {tmp_path}/lookups")
+    run(f"locations --folder {tmp_path}/inbox --lookups {tmp_path}/lookups --out {tmp_path}/located")
+    assert "zz|country" in capsys.readouterr().out
+    run(f"watch health --folder {tmp_path}/inbox --out {tmp_path}/health")
+    assert "reply|" in capsys.readouterr().out
+
+
 def test_a_named_query_can_be_saved(spark, run, tables, tmp_path):
     run(f"query sentiment_threshold_sweep --data {tables} --save {tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 5

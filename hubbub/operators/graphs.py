@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.functions.posts import sums
-from hubbub.operators.skew import fits_broadcast, lookup_join
+from hubbub.operators.skew import fits_broadcast, lookup_join, salted_join
 from hubbub.sources.folders import materialize, materialize_measuring
 
 # Steps through a broadcast table are cheap, so several are made before the result is written.
@@ -25,8 +25,11 @@ INFLUENCE_ITERATIONS = 20
 def _jump(walks: DataFrame, shortcuts: DataFrame) -> DataFrame:
     """Extend each open walk by the shortcut that starts where it stands. Where none does, it has found its root."""
     onward = shortcuts.selectExpr("node AS at", "root AS next_root", "depth AS next_depth", "open AS next_open")
-    for _ in range(_BROADCAST_STEPS if fits_broadcast(onward) else 1):
-        walks = lookup_join(walks.withColumn("at", F.col("root")), onward, ["at"], "left").selectExpr(
+    small = fits_broadcast(onward)
+    for _ in range(_BROADCAST_STEPS if small else 1):
+        walks = walks.withColumn("at", F.col("root"))
+        joined = walks.join(F.broadcast(onward), "at", "left") if small else salted_join(walks, onward, ["at"], "left")
+        walks = joined.selectExpr(
             "node",
             "coalesce(next_root, root) AS root",
             "depth + coalesce(next_depth, 0) AS depth",
@@ -56,7 +59,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
         shortcuts = reduce(DataFrame.union, finished[:-1], step)
 
     ends = reduce(DataFrame.union, finished).selectExpr("node AS parent", "root", "depth + 1 AS depth")
-    return lookup_join(parents, ends, ["parent"], "left").select("node", "parent", "root", "depth")
+    return lookup_join(parents, ends, ["parent"], "left", rereadable=True).select(*parents.columns, "root", "depth")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -80,10 +83,20 @@ def find_components(edges: DataFrame) -> DataFrame:
     edges, remaining = downward(edges)
     contractions = []
     while remaining:
-        hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-        roots = materialize(find_roots(hooks).selectExpr("node", "root AS component"))
-        contractions.append(roots)
-        edges, remaining = downward(_relabel(_relabel(edges, "high", roots), "low", roots))
+        hooks = edges.groupBy(F.col("high").alias("node")).agg(
+            F.min("low").alias("parent"), F.expr("count(*) > 1 AS forks")
+        )
+        roots, counts = materialize_measuring(
+            find_roots(hooks).selectExpr("node", "root AS component", "forks"), forks=F.count_if("forks")
+        )
+        contractions.append(roots.drop("forks"))
+        if not counts["forks"]:
+            break
+        # A leaf's only edge was its hook, and is gone. Those that are left are made distinct before their other end
+        # is relabelled, because equal rows could not be spread over tasks.
+        forking = roots.where("forks").selectExpr("node AS high", "component")
+        half_done = lookup_join(edges, forking, ["high"], rereadable=True).select("component", "low").distinct()
+        edges, remaining = downward(_relabel(half_done, "low", contractions[-1]))
 
     components = contractions.pop() if contractions else edges.toDF("node", "component")
     while contractions:

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubbub.sources.folders import materialize, materialize_measuring
-from hubbub.sources.tables import MIB, file_count, stored_within
+from hubbub.sources.tables import MIB, decoded_bytes, file_count, stored_within
 
 BROADCAST_BYTES = 10 * MIB
+BROADCAST_DECODED_BYTES = 32 * MIB
 ROWS_PER_TASK = 100_000
 
 # Bounds the broadcast list of keys to split. Lighter keys are joined just the same, only unsplit.
@@ -21,8 +22,8 @@ _HITS_PER_SHARE = 100
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table`, which must hold no more than the files it is read from, is measured to be small."""
-    return stored_within(table, BROADCAST_BYTES)
+    """Whether the stored `table` is measured to be small: first its files, then its rows, which may compress well."""
+    return stored_within(table, BROADCAST_BYTES) and decoded_bytes(table) <= BROADCAST_DECODED_BYTES
 
 
 def spread(table: DataFrame, by: str) -> DataFrame:
@@ -31,12 +32,17 @@ def spread(table: DataFrame, by: str) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Column | None = None,
+    rereadable: bool = False,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a stored `table`: by broadcast if it is small, else salted."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how, spread_by)
+    return salted_join(rows, table, on, how, spread_by, rereadable=rereadable)
 
 
 def _heavy_keys(rows: DataFrame, key: Column, rows_per_task: int) -> DataFrame | None:
@@ -59,16 +65,18 @@ def salted_join(
     how: str = "inner",
     spread_by: Column | None = None,
     rows_per_task: int | None = None,
+    rereadable: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which each heavy key of `rows` is split over several tasks.
 
-    A first pass over `rows` finds the heavy keys, and only their partners are copied. A row's share is chosen by
-    the hash `spread_by`, by default that of the whole row, and never at random, so a task that is run again sends
-    every row to the same place.
+    A first pass over `rows` finds the heavy keys, and only their partners are copied. So that they are not computed
+    twice, the rows are stored first, unless they are `rereadable`: a cheap step away from files. A row's share is
+    chosen by the hash `spread_by`, by default that of the whole row, and never at random, so a task that is run again
+    sends every row to the same place.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    key = F.xxhash64(*on)
+    rows, key = rows if rereadable else materialize(rows), F.xxhash64(*on)
     heavy = _heavy_keys(rows, key, rows_per_task or ROWS_PER_TASK)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from hubbub.functions.times import utc_day
 from hubbub.schemas import TABLE_SCHEMAS
@@ -17,6 +18,9 @@ _ROW_GROUP_BYTES = 128 * MIB
 # Beyond this number of files a table counts as large without asking for their sizes.
 _MAX_FILES_MEASURED = 256
 
+# What any field of a row takes in Spark's memory, beside the content of a string or a list.
+_FIELD_BYTES = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -70,5 +74,26 @@ def stored_within(table: DataFrame, limit_bytes: int) -> bool:
     return True
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, MapType):
+        return _value_bytes(F.map_keys(value), ArrayType(kind.keyType)) + _value_bytes(
+            F.map_values(value), ArrayType(kind.valueType)
+        )
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(2 * _FIELD_BYTES))
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.expr("0L"), lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    else:
+        return F.lit(_FIELD_BYTES)
+    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
+
+
+def decoded_bytes(table: DataFrame) -> int:
+    """About how much memory the rows of `table` take. Reads the table in one task, so its files should be small."""
+    return table.coalesce(1).agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)

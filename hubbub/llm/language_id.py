@@ -85,7 +85,7 @@ def _sample(examples: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
         for lang, count, size, first_draw in languages
     ]
     by_language = F.broadcast(examples.sparkSession.createDataFrame(rates, "lang string, rate double"))
-    drawn = usable.join(by_language, "lang").where("draw <= rate")
+    drawn = usable.join(by_language, "lang").where("draw <= rate").distinct()
     return drawn.orderBy(F.try_divide("draw", "rate"), "lang").limit(max_examples).select("lang", "text").toArrow()
 
 
@@ -102,9 +102,8 @@ def train_language_model(
     Every fifth text of a language is set aside to calibrate the probabilities, and to find the threshold above which
     predictions for short passages are right with this `precision`.
 
-    Rows with a null language, without a letter or longer than `max_bytes` teach nothing; repeated rows count as
-    often as they occur. ``doc_id`` may be null and only serves the draw. A model without any example calls every
-    text undetermined.
+    Rows with a null language, without a letter or longer than `max_bytes` teach nothing; repeated rows count once.
+    ``doc_id`` may be null and only serves the draw. A model without any example calls every text undetermined.
     """
     sample = _sample(examples.select("doc_id", "lang", "text"), max_examples, max_bytes)
     # Embeddings start at zero, so that subwords that were never seen lower the confidence and favour no language.

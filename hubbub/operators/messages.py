@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hubbub.functions.payloads import entity_links, first_link, full_text, top_level_links
 from hubbub.functions.posts import is_supported
+from hubbub.functions.strict_json import parse_post
 from hubbub.functions.times import parse_post_time
-from hubbub.schemas import ANY_POST_FIELDS, BARE_RETWEET_TEXT, LANGUAGES, PAYLOAD_SCHEMA
+from hubbub.schemas import ANY_POST_FIELDS, BARE_RETWEET_TEXT, LANGUAGES
 
 INTERACTION_COLUMNS = (
     "kind",
@@ -25,8 +26,6 @@ INTERACTION_COLUMNS = (
 # Under the legacy rules a reaction is lost if its author's location has at most this many characters.
 LEGACY_SHORT_LOCATION = 4
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-
 _AUTHOR = {
     "user_verified": "post.user.verified",
     "user_followers": "post.user.followers_count",
@@ -69,19 +68,8 @@ END"""
 
 def decode(feed: DataFrame) -> DataFrame:
     """Add ``post``: the typed ``payload``, or null unless that is one JSON object with rightly typed fields."""
-    # Spark stops reading after the first JSON value. Inside an envelope, whatever trails it shows up as a fault.
-    envelope = F.from_json(
-        F.concat(F.lit('{"posts":['), "payload", F.lit('],"complete":true}')),
-        f"posts ARRAY<{PAYLOAD_SCHEMA}>, complete BOOLEAN, corrupt STRING",
-        _STRICT_JSON,
-    )
-
-    def sole_post(parsed: Column) -> Column:
-        sound = parsed["complete"] & parsed["corrupt"].isNull() & (F.size(parsed["posts"]) == 1)
-        return F.when(sound, F.get(parsed["posts"], 0))
-
     # Filters are not pushed through a generator. Pushed down, each of their terms would parse the payload anew.
-    return feed.withColumn("post", F.explode(F.transform(F.array(envelope), sole_post)))
+    return feed.withColumn("post", F.explode(F.array(parse_post("payload"))))
 
 
 def outer_fields(feed: DataFrame) -> DataFrame:

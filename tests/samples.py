@@ -107,6 +107,10 @@ BROKEN_PAYLOADS = [
     payload() + "," + payload(),
     payload() + "]}",
     "{'id': 1}",
+    '{"id":1}],"x":[1',
+    '{"id":1}],"complete":true} junk',
+    '],"posts":[{"id":9}',
+    '{"id":1},{"id":2}]} junk',
     payload(id="1"),
     payload(id=1.5),
     payload(id=2**63),

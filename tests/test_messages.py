@@ -1,7 +1,12 @@
 import json
+import random
+from unittest.mock import MagicMock
+
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from hubbub.operators import messages
-from hubbub.sources.streams import feed_from_records
+from hubbub.schemas import PAYLOAD_SCHEMA
+from hubbub.sources.streams import feed_from_records, kafka_feed
 from tests.samples import BROKEN_PAYLOADS, INNER_QUOTE, QUOTING, TRUNCATED, links, reply
 from tests.support import assert_rows, at, feed_frame, frame, payload, plan_of, rows_of
 
@@ -20,12 +25,53 @@ def test_layout_unknown_fields_and_repeated_keys_are_tolerated(spark):
         "{}": (None, None),
         ' \n{"other": [1, {"id": "x"}],\n "id": 9007199254740993}\r\n': (9007199254740993, None),
         '{"id": 1, "id": 2, "t\\u0065xt": "\\ud83d\\udd25"}': (2, "🔥"),
+        '{"id": "x", "id": 2}': (2, None),
         '{"text": {"a": [1, true]}}': (None, '{"a":[1,true]}'),
     }
     decoded = messages.outer_fields(feed_frame(spark, cases))
     assert in_order(decoded, "valid", "id", "text") == [(True, *fields) for fields in cases.values()]
 
 
+def has_type(value, kind: DataType) -> bool:
+    if value is None or kind.typeName() == "string":
+        return True
+    if isinstance(kind, StructType):
+        return isinstance(value, dict) and all(has_type(value.get(field.name), field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return isinstance(value, list) and all(has_type(element, kind.elementType) for element in value)
+    limit = {"long": 2**63, "integer": 2**31}.get(kind.typeName())
+    return type(value) is int and -limit <= value < limit if limit else isinstance(value, bool)
+
+
+def random_object(chance: random.Random, depth: int = 2) -> str:
+    """JSON with few distinct keys, so that they repeat, and with values of any type."""
+    keys = ["id", "id", "i\\u0064", "user", "verified", "followers_count", "urls", "quoted_status", "lang", "other"]
+    values = ["1", "2", "null", "null", "true", "1.0", "3000000000", '"3"', '"],\\"id\\":{"', "[]"]
+    if depth:
+        values += [random_object(chance, depth - 1), f"[{random_object(chance, depth - 1)}]"]
+    return "{" + " ,".join(f' "{key}" : {chance.choice(values)}' for key in chance.choices(keys, k=3)) + "}"
+
+
+def test_validity_agrees_with_a_strict_parser(spark):
+    chance, schema = random.Random(0), DataType.fromDDL(PAYLOAD_SCHEMA)
+    payloads = [random_object(chance) for _ in range(4000)]
+    # These are corrupted on purpose.
+    for text in payloads[:2000]:
+        place = chance.choice([0, len(text), chance.randrange(len(text))])
+        payloads.append(text[:place] + chance.choice([*',]}{"0', "]}", '],"x":[1', ",{}"]) + text[place:])
+
+    def verdict(text: str) -> tuple:
+        try:
+            post = json.loads(text)
+        except ValueError:
+            return False, None
+        return (True, post.get("id")) if has_type(post, schema) else (False, None)
+
+    expected = list(map(verdict, payloads))
+    assert sum(valid for valid, _ in expected) > 400
+    assert in_order(messages.outer_fields(feed_frame(spark, payloads)), "valid", "id") == expected
+
+
 def test_times_are_parsed_strictly(spark):
     cases = {
         "Wed Mar 10 12:00:00 +0100 2021": at(11),
@@ -100,6 +146,20 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, tables):
     assert "Exchange" not in plan
 
 
+def test_the_broker_source_passes_on_its_options():
+    session = MagicMock(**{"sparkContext.defaultParallelism": 40})
+    kafka_feed(session, "broker:9092", "posts", "earliest", 1000, {"security.protocol": "SSL"})
+    session.readStream.format.assert_called_once_with("kafka")
+    assert session.readStream.format().options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.security.protocol": "SSL",
+        "subscribe": "posts",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": 1000,
+        "minPartitions": 40,
+    }
+
+
 def test_broker_records_become_messages_with_unique_ids(spark):
     records = [(0, 7, at(1), "é".encode()), (1, 7, at(2), None)]
     feed = feed_from_records(frame(spark, records, "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"))

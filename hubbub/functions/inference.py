@@ -5,7 +5,6 @@ most once and keeps the model for its later tasks, so weights never travel with
 """
 
 import sys
-import textwrap
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from itertools import batched
@@ -35,30 +34,23 @@ def _once_per_worker(load: Loader) -> Loader:
 
 
 def zero_shot_function(
-    load_model: Loader, labels: tuple[str, str], template: str, batch_size: int, passage_chars: int
+    load_model: Loader, labels: tuple[str, str], template: str, batch_size: int
 ) -> Callable[[Column | str], Column]:
     """A column function for the probability that a text has the first of two labels; null for a null text.
 
     The model is called as ``model(texts, labels, hypothesis_template=...)`` and answers each text with
-    ``{"labels": [...], "scores": [...]}`` in any label order. Models cut long inputs short, so a long text is
-    scored in passages, whose scores are averaged by length. Equal passages in a batch are scored once.
+    ``{"labels": [...], "scores": [...]}`` in any label order. It gets whole texts, however long, and makes windows
+    itself if it has a limit. Equal texts in a batch are scored once.
     """
     model = _once_per_worker(load_model)
 
-    def passages(text: str) -> list[str]:
-        return [text] if len(text) <= passage_chars else textwrap.wrap(text, passage_chars) or [""]
-
     def score(texts: pd.Series) -> pd.Series:
-        parts = texts.dropna().map(passages).explode()
         scores = {}
-        for batch in batched(parts.unique(), batch_size):
+        for batch in batched(texts.dropna().unique(), batch_size):
             answers = model()(list(batch), list(labels), hypothesis_template=template)
-            for passage, answer in zip(batch, [answers] if isinstance(answers, dict) else answers, strict=True):
-                scores[passage] = dict(zip(answer["labels"], answer["scores"]))[labels[0]]
-        weights = parts.map(len).astype("float64").clip(lower=1)
-        weighted = parts.map(scores).astype("float64") * weights
-        means = weighted.groupby(level=0).sum() / weights.where(weighted.notna()).groupby(level=0).sum()
-        return means.reindex(texts.index)
+            for text, answer in zip(batch, [answers] if isinstance(answers, dict) else answers, strict=True):
+                scores[text] = dict(zip(answer["labels"], answer["scores"]))[labels[0]]
+        return texts.map(scores).astype("float64")
 
     @F.pandas_udf("double")
     def zero_shot(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from hubbub.learning.examples import worded_posts
 from hubbub.operators.evaluation import verdicts
 from hubbub.sources.folders import materialize, materialize_measuring
 
-# The model has a weight for each of this many commonest words, so its size is bounded whatever it learns from.
-VOCABULARY_SIZE = 1 << 18
+# Words are hashed to this many weights, so the model's size is bounded and no word is left out.
+FEATURES = 1 << 18
 
 # How firmly a word's weight is held at zero. Single ratings are noisy, a model's scores much less so.
 _PRIOR_FOR_RATINGS = 4.0
@@ -41,7 +41,7 @@ def fit_scorer(examples: DataFrame, model_path: str, prior: float) -> LearnedSco
     worded = examples.select(words("text").alias("_words"), "target").union(undecided)
     stored, measured = materialize_measuring(worded, examples=F.count("*"))
 
-    counter = CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=VOCABULARY_SIZE, minDF=2).fit(stored)
+    counter = HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES)
     regression = LogisticRegression(
         featuresCol="_features",
         weightCol="weight",

@@ -4,32 +4,56 @@ import json
 import sys
 from collections import namedtuple
 from collections.abc import Iterable, Iterator
-from itertools import chain, product
+from itertools import chain, pairwise, product
 from pathlib import Path
 
 import numpy as np
-from pyspark import Broadcast, cloudpickle
+import pyarrow.parquet as pq
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame
 
 from hubbub.functions.inference import Loader
 from hubbub.functions.text import WORD_PATTERN
 from hubbub.schemas import LANGUAGES
+from hubbub.sources.folders import materialize
 
 # Tasks get this module's code with the job, so the executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_MODEL_ENTRIES = 1_000_000
-
 Token = namedtuple("Token", "text pos_ is_stop")
 
 
 def transformers_classifier(name: str | None = None, **options) -> Loader:
-    """Load a zero-shot classifier of the ``transformers`` package; without `name`, the package's default."""
+    """Load a zero-shot classifier of the ``transformers`` package; without `name`, the package's default.
+
+    The package would cut a text short at the model's limit. Here it is scored in windows, which all count.
+    """
 
     def load():
         import transformers
 
-        return transformers.pipeline("zero-shot-classification", model=name, **options)
+        pipeline = transformers.pipeline("zero-shot-classification", model=name, **options)
+        tokenizer = pipeline.tokenizer
+        limit = min(tokenizer.model_max_length, getattr(pipeline.model.config, "max_position_embeddings", 512))
+
+        def windows(text: str, room: int) -> list[str]:
+            offsets = tokenizer(text, add_special_tokens=False, return_offsets_mapping=True)["offset_mapping"]
+            cuts = sorted({0, len(text), *(start for start, _ in offsets[room::room])})
+            # A word that is cut in two may take more tokens than before, so each window is measured again.
+            return [text] if len(cuts) <= 2 else [*chain(*(windows(text[a:b], room) for a, b in pairwise(cuts)))]
+
+        def classify(texts: list[str], labels: list[str], hypothesis_template: str) -> list[dict]:
+            taken = max(len(tokenizer("", hypothesis_template.format(label))["input_ids"]) for label in labels)
+            parts = [windows(text, limit - taken) for text in texts]
+            answers = pipeline(list(chain(*parts)), labels, hypothesis_template=hypothesis_template)
+            scores = [
+                [answer["scores"][answer["labels"].index(label)] for label in labels]
+                for answer in ([answers] if isinstance(answers, dict) else answers)
+            ]
+            by_text = np.split(np.array(scores), np.cumsum(list(map(len, parts)))[:-1])
+            return [{"labels": labels, "scores": own.mean(axis=0)} for own in by_text]
+
+        return classify
 
     return load
 
@@ -106,10 +130,10 @@ def spacy_tagger(name: str) -> Loader:
 
 def word_list_classifier(sentiment_words: DataFrame) -> Loader:
     """Load a stand-in for an entailment model: a lexicon word supports the hypotheses that name its polarity."""
-    entries = _broadcast_rows(sentiment_words.selectExpr("word", "if(polarity > 0, 'positive', 'negative')"))
+    entries = _as_model_files(sentiment_words.selectExpr("word", "if(polarity > 0, 'positive', 'negative') AS label"))
 
     def load():
-        polarity_of, split = dict(entries.value), _word_splitter()
+        polarity_of, split = dict(_rows_in(entries)), _word_splitter()
 
         def support(text: str, hypothesis: str) -> float:
             votes = [polarity_of[word] in hypothesis for word in split(text.lower()) if word in polarity_of]
@@ -122,13 +146,13 @@ def word_list_classifier(sentiment_words: DataFrame) -> Loader:
 
 def word_list_taggers(word_tags: DataFrame, stop_words: DataFrame) -> dict[str, Loader]:
     """Loaders of stand-ins for the tagging model of each language, which take an unknown word for a noun."""
-    tags = _broadcast_rows(word_tags.select("lang", "word", "pos"))
-    stops = _broadcast_rows(stop_words.select("lang", "word"))
+    tags = _as_model_files(word_tags.select("lang", "word", "pos"))
+    stops = _as_model_files(stop_words.select("lang", "word"))
 
     def loader(language: str) -> Loader:
         return lambda: _WordListTagger(
-            {word: pos for lang, word, pos in tags.value if lang == language},
-            {word for lang, word in stops.value if lang == language},
+            {word: pos for lang, word, pos in _rows_in(tags) if lang == language},
+            {word for lang, word in _rows_in(stops) if lang == language},
         )
 
     return {language: loader(language) for language in LANGUAGES}
@@ -149,8 +173,15 @@ def _word_splitter():
     return regex.compile(WORD_PATTERN).findall
 
 
-def _broadcast_rows(table: DataFrame) -> Broadcast:
-    rows = table.limit(MAX_MODEL_ENTRIES + 1).collect()
-    if len(rows) > MAX_MODEL_ENTRIES:
-        raise ValueError("this word list is too long to serve as a model; use LexiconScorer or DictionaryTagger")
-    return table.sparkSession.sparkContext.broadcast([tuple(row) for row in rows])
+def _as_model_files(table: DataFrame) -> list[str]:
+    """Write `table` to the shared folder and have Spark bring its files to the executors, like a real model's."""
+    files = materialize(table, lasting=True).inputFiles()
+    for file in files:
+        table.sparkSession.sparkContext.addFile(file)
+    return [Path(file).name for file in files]
+
+
+def _rows_in(files: list[str]) -> Iterator[tuple]:
+    for file in files:
+        for batch in pq.ParquetFile(SparkFiles.get(file)).iter_batches():
+            yield from zip(*batch.to_pydict().values())

@@ -67,19 +67,21 @@ def test_keywords_follow_the_rows_own_language(spark, lookups, inline_limit):
 
 
 def test_a_zero_shot_model_gets_whole_texts_in_batches_and_no_retweets(spark):
+    long_text = 1_000 * "okay " + "good"
+
     def load():
         def model(texts, labels, hypothesis_template):
-            assert len(texts) <= 2 and "RT" not in texts and all(len(text) <= 4 for text in texts)
+            assert len(texts) <= 2 and "RT" not in texts
             assert hypothesis_template.format(labels[0]) == "The sentiment of this tweet is positive."
-            scores = [{"good": 1.0, "fail": float("nan")}.get(text, 0.2) for text in texts]
+            scores = [{long_text: 1.0, "fail": float("nan")}.get(text, 0.2) for text in texts]
             answers = [{"labels": ["negative", "positive"], "scores": [1 - score, score]} for score in scores]
             return answers[0] if len(answers) == 1 else answers
 
         return model
 
-    texts = {"okay": 0.2, "": 0.2, "      ": 0.2, "okay okay okay good": 0.4, "fail": None, "more": 0.2}
+    texts = {"okay": 0.2, "": 0.2, "      ": 0.2, long_text: 1.0, "fail": None, "more": 0.2}
     rows = frame(spark, [*((1, "reply", text) for text in texts), (2, "retweet", "RT")], TEXTS)
-    scorer = ZeroShotScorer(load, batch_size=2, passage_chars=4)
+    scorer = ZeroShotScorer(load, batch_size=2)
     for partitioned in (rows, rows.coalesce(1)):
         scored = score_interactions(partitioned, scorer).select("text", "positive_score")
         assert_rows(scored, [*texts.items(), ("RT", None)])

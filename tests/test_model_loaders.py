@@ -1,6 +1,8 @@
 import json
+import re
 import sys
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
@@ -63,9 +65,33 @@ def test_an_onnx_model_weighs_the_two_hypotheses_against_each_other(spark, tmp_p
     assert_rows(score_interactions(rows, ZeroShotScorer(onnx_classifier(str(tmp_path)))).drop("negative_score"), cases)
 
 
-def test_model_packages_are_needed_only_when_a_model_is_loaded(monkeypatch):
-    load_classifier, load_tagger = transformers_classifier("some-model"), spacy_tagger("some-tagger")
-    monkeypatch.setitem(sys.modules, "transformers", SimpleNamespace(pipeline=lambda task, model: (task, model)))
+class WordCountingPipeline:
+    """A made-up stand-in for a pipeline of ``transformers`` whose tokens are words, and which takes ten of them."""
+
+    model_max_length = 10
+    model = SimpleNamespace(config=None)
+
+    def __init__(self, task, model):
+        assert (task, model) == ("zero-shot-classification", "some-model")
+        self.tokenizer = MagicMock(side_effect=self._tokenize, model_max_length=self.model_max_length)
+
+    def _tokenize(self, *texts, **_):
+        offsets = [match.span() for text in texts for match in re.finditer(r"\S+", text)]
+        return {"input_ids": offsets, "offset_mapping": offsets}
+
+    def __call__(self, texts, labels, hypothesis_template):
+        assert all(len(f"{text} {hypothesis_template}".split()) <= self.model_max_length for text in texts)
+        return [{"labels": labels[::-1], "scores": [float("good" not in text), float("good" in text)]} for text in texts]
+
+
+def test_a_transformers_model_reads_a_long_text_to_its_end(monkeypatch):
+    load = transformers_classifier("some-model")
+    monkeypatch.setitem(sys.modules, "transformers", SimpleNamespace(pipeline=WordCountingPipeline))
+    answers = load()(["", 6 * "so " + "good", 27 * "so " + "good"], ["positive", "negative"], "It is {}.")
+    assert [answer["scores"][0] for answer in answers] == [0.0, 1.0, 0.25]
+
+
+def test_a_tagging_package_is_needed_only_when_a_model_is_loaded(monkeypatch):
+    load = spacy_tagger("some-tagger")
     monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load=lambda name, exclude: name))
-    assert load_classifier() == ("zero-shot-classification", "some-model")
-    assert load_tagger() == "some-tagger"
+    assert load() == "some-tagger"

@@ -1,15 +1,15 @@
 """Topics of discussions, learnt by spherical k-means over their keywords, with rare keywords weighing more."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubbub.functions.posts import controversiality
+from hubbub.functions.posts import controversiality, is_interaction
 from hubbub.operators.metrics import tallies
-from hubbub.operators.reactions import by_keyword
+from hubbub.operators.reactions import by_keyword, credited
 from hubbub.operators.skew import lookup_join, spread, top_per_group
-from hubbub.operators.subjects import keyword_profiles
+from hubbub.operators.subjects import keyword_uses
 from hubbub.sources.folders import materialize
 
 TOPICS = 20
@@ -17,23 +17,26 @@ TOPICS = 20
 # The topic of the discussions that have no telling keyword in common with any other.
 NO_TOPIC = -1
 
-# Bounds the model, which holds one weight per topic and keyword.
-_VOCABULARY_SIZE = 1 << 16
+# Keywords are hashed, which bounds the model and a viral discussion's list without leaving any keyword out.
+_FEATURES = 1 << 15
+_TERMS = 1 << 20
 
 
 def assign_topics(posts: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """``(original, keywords, topic)``: each discussion's leading keywords, and the topic that they are closest to."""
-    profiles = materialize(keyword_profiles(posts))
-    unassigned = profiles.withColumn("topic", F.lit(NO_TOPIC))
-    vectorizer = CountVectorizer(inputCol="keywords", outputCol="counts", minDF=2, vocabSize=_VOCABULARY_SIZE)
-    counter = vectorizer.fit(profiles)
-    if not counter.vocabulary:
+    """``(original, topic)`` by all keywords of a discussion, each weighted by the logarithm of its number of uses."""
+    terms = keyword_uses(posts).groupBy("original", F.pmod(F.hash("keyword"), _TERMS).alias("term"))
+    repeated = terms.agg(F.expr("array_repeat(term, 1 + int(log2(sum(count)))) AS terms"))
+    bags = materialize(repeated.groupBy("original").agg(F.flatten(F.collect_list("terms")).alias("terms")))
+    unassigned = bags.select("original", F.lit(NO_TOPIC).alias("topic"))
+    if bags.isEmpty():
         return unassigned
 
-    counted = counter.transform(spread(profiles, "original").sortWithinPartitions("original"))
-    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted).drop("counts")
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_FEATURES)
+    counted = hashing.transform(spread(bags, "original").sortWithinPartitions("original"))
+    weighted = IDF(inputCol="counts", outputCol="features", minDocFreq=2).fit(counted).transform(counted)
     # The angle to an all-zero vector is undefined.
-    telling = materialize(weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0))
+    telling = weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+    telling = materialize(telling.select("original", "features"))
     if telling.isEmpty():
         return unassigned
     model = KMeans(k=topics, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="topic").fit(telling)
@@ -45,8 +48,9 @@ def compare_topics(posts: DataFrame, assigned: DataFrame, label_words: int = 8)
     measures = tallies(posts).select(
         "original", "resonance", F.when(F.col("reactions") > 0, controversiality()).alias("controversiality")
     )
-    discussions = materialize(measures.join(assigned.drop("keywords"), "original", "left").fillna({"topic": NO_TOPIC}))
-    uses = by_keyword(assigned.where(f"topic <> {NO_TOPIC}")).groupBy("topic", "keyword").count()
+    discussions = materialize(measures.join(assigned, "original", "left").fillna({"topic": NO_TOPIC}))
+    held = by_keyword(credited(posts.where(is_interaction()))).select("original", "keyword").distinct()
+    uses = lookup_join(held, assigned.where(f"topic <> {NO_TOPIC}"), ["original"]).groupBy("topic", "keyword").count()
     labels = (
         top_per_group(uses, ["topic"], [F.desc("count"), "keyword"], label_words)
         .groupBy("topic")

@@ -66,14 +66,17 @@ def _whole(count: Column) -> Column:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """The sets with their ``size``, their hashed ``elements`` in the common order, and a 64-bit ``mask`` of these."""
+    """The sets with their ``size``, their hashed ``elements`` in the common order, and a 64-bit ``mask`` of these.
+
+    An element of one set alone cannot be shared, so it counts for the size and the mask but is not listed.
+    """
     labels = [name for name in sets.columns if name != "elements"]
     members = sets.selectExpr(*labels, "explode(transform(elements, element -> xxhash64(element))) AS element")
     frequencies = materialize(members.groupBy("element").count())
     ordered = lookup_join(members, frequencies, ["element"]).groupBy(*labels)
     return materialize(
         ordered.agg(
-            F.expr("sort_array(collect_list(struct(count, element))).element AS elements"),
+            F.expr("sort_array(collect_list(if(count > 1, struct(count, element), NULL))).element AS elements"),
             F.expr("CAST(count(*) AS INT) AS size"),
             F.expr("bit_or(shiftleft(1L, CAST(element & 63 AS INT))) AS mask"),
         )
@@ -82,19 +85,20 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 def _signatures(ordered: DataFrame, least: Column) -> DataFrame:
     """Each set's signatures, with ``room``: the most that it can share if nothing earlier is shared."""
-    sets = spread(ordered, "item").withColumn("least", _whole(least))
+    sets = spread(ordered, "item").withColumns({"least": _whole(least), "listed": F.size("elements")})
+    sets = sets.where("listed >= least")
     kept = ("item", "size", "mask")
     triples = (
         sets.where(f"least <= {_MAX_SHARED_BY_TRIPLES}")
-        .selectExpr("*", f"posexplode(slice(elements, 1, size - least + {_TRIPLE})) AS (at_third, third)")
+        .selectExpr("*", f"posexplode(slice(elements, 1, listed - least + {_TRIPLE})) AS (at_third, third)")
         .selectExpr("*", "posexplode(slice(elements, 1, at_third)) AS (at_second, second)")
         .selectExpr("*", "explode(slice(elements, 1, at_second)) AS first")
-        .selectExpr(*kept, "xxhash64(block, first, second, third) AS signature", "size - at_third + 2 AS room")
+        .selectExpr(*kept, "xxhash64(block, first, second, third) AS signature", "listed - at_third + 2 AS room")
     )
     singles = (
         sets.where(f"least < {_TRIPLE} OR size > {_MAX_SHARED_BY_TRIPLES}")
-        .selectExpr("*", "posexplode(slice(elements, 1, size - least + 1)) AS (at_first, first)")
-        .selectExpr(*kept, "xxhash64(block, first) AS signature", "size - at_first AS room")
+        .selectExpr("*", "posexplode(slice(elements, 1, listed - least + 1)) AS (at_first, first)")
+        .selectExpr(*kept, "xxhash64(block, first) AS signature", "listed - at_first AS room")
     )
     return triples.union(singles)
 

@@ -26,9 +26,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_within(table, BROADCAST_BYTES) and decoded_bytes(table) <= BROADCAST_DECODED_BYTES
 
 
+def tasks_for(table: DataFrame) -> int:
+    """One task per file of a stored table, and at least one per core."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, file_count(table))
+
+
 def spread(table: DataFrame, by: str) -> DataFrame:
     """Deal a stored table out to all cores, ahead of a step that turns each of its rows into many."""
-    return table.repartition(max(table.sparkSession.sparkContext.defaultParallelism, file_count(table)), by)
+    return table.repartition(tasks_for(table), by)
 
 
 def lookup_join(
@@ -96,17 +101,25 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFram
     """Keep one row per value of `keys`, by default of all columns, in a table or a stream.
 
     Spark thins out a table's copies before it shuffles them, but sends all copies in a stream to one task. So on a
-    stream each task first drops the repeats within its own Arrow batches.
+    stream each task first drops the repeats within its own Arrow batches. The state holds 128 bits of hash per
+    value, however many columns the keys have; these must be of atomic types.
     """
     keys = list(keys or rows.columns)
+    if not rows.isStreaming:
+        return rows.dropDuplicates(keys)
+    # The hash passes over nulls, so it is told where they are.
+    nulls = " + ".join(f"if(`{name}` IS NULL, {1 << place}L, 0)" for place, name in enumerate(keys))
+    digest = {f"_digest{half}": F.xxhash64(F.lit(half), F.expr(nulls), *keys) for half in (0, 1)}
+    halves = list(digest)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys).append_column("_row", pa.array(np.arange(len(batch)))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            numbered = pa.table(batch.select(halves).append_column("_row", pa.array(np.arange(len(batch)))))
+            firsts = numbered.group_by(halves, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].to_numpy())
 
-    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(keys)
+    digested = rows.withColumns(digest)
+    return digested.mapInArrow(thin_out, digested.schema).dropDuplicates(halves).drop(*halves)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

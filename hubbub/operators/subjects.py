@@ -8,12 +8,15 @@ from hubbub.functions.times import utc_day
 from hubbub.operators.graphs import label_groups
 from hubbub.operators.overlap import PAIRED_ROWS_PER_TASK, OverlapRule, candidates_within
 from hubbub.operators.reactions import by_keyword, credited, interactions, reactions, timed
-from hubbub.operators.skew import fits_broadcast, lookup_join, salted_join, spread, top_per_group
+from hubbub.operators.skew import lookup_join, salted_join, spread, tasks_for, top_per_group
 from hubbub.sources.folders import materialize, materialize_measuring
 
 MIN_USES = 5
 PROFILE_SIZE = 10
 
+# A task pairs so many keywords of a list with those before them, so the pairs of a long list are made by many tasks.
+KEYWORDS_PER_TASK = 32
+
 
 def side_keywords(posts: DataFrame, count: int = 5) -> DataFrame:
     """For each discussion with two sides: each side's `count` commonest keywords, and the other side's use of them."""
@@ -50,6 +53,17 @@ def keyword_controversy(posts: DataFrame, min_reactions: int = MIN_USES) -> Data
     )
 
 
+def pairs_within(lists: DataFrame, tasks: int) -> DataFrame:
+    """``(count, number_a, number_b)`` for all pairs within each row's sorted ``numbers``, made by `tasks` tasks."""
+    stretches = lists.withColumn("first", F.expr(f"explode(sequence(0, size(numbers) - 1, {KEYWORDS_PER_TASK}))"))
+    later = f"posexplode(slice(numbers, first + 1, {KEYWORDS_PER_TASK})) AS (place, number_b)"
+    return (
+        stretches.repartition(tasks, "list_id", "first")
+        .selectExpr("count", "numbers", "first", later)
+        .selectExpr("count", "explode(slice(numbers, 1, first + place)) AS number_a", "number_b")
+    )
+
+
 def keyword_pairs(posts: DataFrame, min_together: int = MIN_USES) -> DataFrame:
     """The pairs of keywords that at least `min_together` reactions hold together, with their lift over chance.
 
@@ -69,14 +83,11 @@ def keyword_pairs(posts: DataFrame, min_together: int = MIN_USES) -> DataFrame:
         .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
     )
     pairs = (
-        pruned.selectExpr("count", "numbers", "posexplode(numbers) AS (place, number_b)")
-        .selectExpr("count", "explode(slice(numbers, 1, place)) AS number_a", "number_b")
+        pairs_within(pruned, tasks_for(lists))
         .groupBy("number_a", "number_b")
         .agg(F.sum("count").alias("together"))
         .where(F.col("together") >= min_together)
     )
-    if not fits_broadcast(frequent):
-        pairs = materialize(pairs)
     for end in ("a", "b"):
         pairs = lookup_join(pairs, frequent.toDF(*(f"{name}_{end}" for name in frequent.columns)), [f"number_{end}"])
     lift = f"together * {measured['reactions'] or 0}D / (double(reactions_a) * reactions_b) AS lift"
@@ -112,10 +123,14 @@ def trending_keywords(posts: DataFrame, count: int = 10, min_uses: int = MIN_USE
     return top.select("day", "ranking", "keyword", "uses", "prior_uses", "growth")
 
 
+def keyword_uses(posts: DataFrame) -> DataFrame:
+    """``(original, keyword, count)``: how many of a discussion's interactions hold each keyword."""
+    return by_keyword(interactions(posts, keep_keywords=True)).groupBy("original", "keyword").count()
+
+
 def keyword_profiles(posts: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     """``(original, keywords)``: the `size` keywords that most of a discussion's interactions hold, sorted."""
-    uses = by_keyword(interactions(posts, keep_keywords=True)).groupBy("original", "keyword").count()
-    leading = top_per_group(uses, ["original"], [F.desc("count"), "keyword"], size)
+    leading = top_per_group(keyword_uses(posts), ["original"], [F.desc("count"), "keyword"], size)
     return leading.groupBy("original").agg(F.sort_array(F.collect_list("keyword")).alias("keywords"))
 
 
@@ -127,12 +142,15 @@ def similar_discussions(
     Discussions with equal profiles are searched as one, and spelt out only in the result.
     """
     described = keyword_profiles(posts, profile_size).where(F.size("keywords") >= min_profile_size)
-    members = materialize(described.withColumn("item", keywords_digest()).withColumnRenamed("keywords", "elements"))
-    profiles = members.select("item", "elements").distinct()
+    described = materialize(described.withColumn("digest", keywords_digest()))
+    named = materialize(described.groupBy("digest", "keywords").agg(F.min("original").alias("item")))
+    profiles = named.selectExpr("item", "keywords AS elements")
+    members = lookup_join(described.drop("keywords"), named.drop("keywords"), ["digest"], rereadable=True)
+    members = materialize(members.drop("digest"))
     rule = OverlapRule(needed=lambda a, b: (a + b) * min_overlap / (1 + min_overlap), least=lambda a: a * min_overlap)
     candidates = materialize(candidates_within(profiles.withColumn("block", F.lit(0)), rule))
 
-    compared = lookup_join(candidates, profiles, ["item"])
+    compared = lookup_join(candidates, profiles, ["item"], rereadable=True)
     compared = lookup_join(compared, profiles.toDF("other_item", "other_elements"), ["other_item"])
     with_itself = profiles.selectExpr("*", "item AS other_item", "elements AS other_elements")
     similar = materialize(
@@ -143,7 +161,7 @@ def similar_discussions(
         .drop("elements", "other_elements")
     )
 
-    one_end = lookup_join(members.select("original", "item"), similar, ["item"])
+    one_end = lookup_join(members, similar, ["item"], rereadable=True)
     other_ends = members.selectExpr("original AS other", "item AS other_item")
     return (
         salted_join(one_end, other_ends, ["other_item"], rows_per_task=PAIRED_ROWS_PER_TASK)

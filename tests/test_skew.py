@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hubbub.operators import skew
+from hubbub.operators import graphs, skew
+from hubbub.operators.subjects import pairs_within
 from hubbub.sources.folders import materialize
+from hubbub.sources.tables import stored_within
 from hubbub.streaming.runner import start_loading
 from tests.support import assert_rows, plan_of, rows_of, session_settings
 
@@ -36,6 +38,38 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark, skewed, monkeypat
     assert "SortMergeJoin" in plan_of(skew.lookup_join(skewed, stored, ["key"]))
 
 
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
+    many_rows = spark.range(5_000_000).selectExpr("1L AS key")
+    long_rows = spark.range(2_000).selectExpr("id AS key", "array(struct(repeat('x', 50000))) AS value")
+    for table in map(materialize, (many_rows, long_rows)):
+        assert stored_within(table, skew.BROADCAST_BYTES) and not skew.fits_broadcast(table)
+
+
+def test_a_salted_join_computes_its_rows_once(spark, skewed):
+    joined = skew.salted_join(skewed.distinct(), spark.range(50).toDF("key"), ["key"], rows_per_task=20)
+    assert "Aggregate" not in plan_of(joined)
+
+
+def test_the_edges_of_a_star_never_reach_a_join_as_equal_rows(spark, monkeypatch):
+    most_copies = []
+
+    def spy(rows, *arguments, **options):
+        most_copies.append(rows.groupBy(rows.columns).count().agg(F.max("count")).first()[0])
+        return skew.lookup_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(graphs, "lookup_join", spy)
+    two_stars = spark.range(2, 500).selectExpr("id", "explode(array(0L, 1L)) AS hub")
+    assert_rows(graphs.find_components(two_stars), [(node, 0) for node in range(1, 500)])
+    assert max(most_copies) == 1
+
+
+def test_the_pairs_of_one_long_list_are_made_by_many_tasks(spark):
+    lists = spark.range(1).selectExpr("id AS list_id", "1L AS count", "sequence(1L, 2000L) AS numbers")
+    pairs = pairs_within(lists, 8).withColumn("task", F.spark_partition_id()).where("number_a < number_b")
+    per_task = [count for _, count in pairs.groupBy("task").count().collect()]
+    assert sum(per_task) == 2000 * 1999 // 2 > 3 * max(per_task)
+
+
 def test_running_totals_equal_a_window_over_the_whole_key(skewed):
     rows = skewed.dropna().selectExpr("key", "id DIV 7 AS time", "id % 5 - 2 AS amount")
     key = Window.partitionBy("key")

@@ -4,7 +4,6 @@ All functions take a table with one row per distinct ``location`` and pass its o
 grows with the number of spellings and not with the number of messages.
 """
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,13 +12,16 @@ from pyspark.sql import functions as F
 from hubbub.functions.sphere import on_globe
 from hubbub.functions.text import address_key, location_tokens
 from hubbub.operators.nearest import RADIUS_KM, nearest_places
-from hubbub.operators.skew import fits_broadcast, lookup_join
+from hubbub.operators.skew import lookup_join
 from hubbub.sources.folders import materialize
-from hubbub.sources.tables import read_table
+from hubbub.sources.tables import optional_table, read_table
 
 # A location with fewer characters is not looked up in the address directory.
 MIN_ADDRESS_LENGTH = 4
 
+# An atlas that is asked more often than this serves a long job, for which it pays to place the whole directory once.
+LOOKUPS_WITHOUT_INDEX = 3
+
 
 def _token_entries(locations: DataFrame, gazetteer: DataFrame, how: str) -> DataFrame:
     tokens = locations.select("*", F.posexplode_outer(location_tokens("location")).alias("position", "token"))
@@ -81,25 +83,44 @@ def geocode(locations: DataFrame, gazetteer: DataFrame, address_points: DataFram
     )
 
 
-@dataclass(frozen=True)
 class Atlas:
-    """The tables behind the whole cascade. Keep one for the life of a job: it indexes the directory once."""
-
-    gazetteer: DataFrame
-    address_points: DataFrame
-    places: DataFrame
-    radius_km: float = RADIUS_KM
+    """The tables behind the whole cascade. Without an address directory and places, the gazetteer alone decides.
+
+    At first only the addresses that are asked for are placed. Keep one atlas for the life of a job.
+    """
+
+    def __init__(
+        self,
+        gazetteer: DataFrame,
+        address_points: DataFrame | None = None,
+        places: DataFrame | None = None,
+        radius_km: float = RADIUS_KM,
+    ):
+        if (address_points is None) != (places is None):
+            raise ValueError("the tables address_points and places are of use only together")
+        self.gazetteer, self.address_points, self.places, self.radius_km = gazetteer, address_points, places, radius_km
+        self._lookups = 0
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Atlas":
-        return cls(*(read_table(spark, data_dir, name) for name in ("gazetteer", "address_points", "places")))
+        directory = (optional_table(spark, data_dir, name) for name in ("address_points", "places"))
+        return cls(read_table(spark, data_dir, "gazetteer"), *directory)
 
-    @cached_property
-    def _directory(self) -> DataFrame:
-        points = materialize(best_points(self.address_points).select("address", "lat", "lon"))
+    def _placed(self, address_points: DataFrame) -> DataFrame:
+        points = materialize(best_points(address_points).select("address", "lat", "lon"))
         nearest = nearest_places(points, self.places, "address", self.radius_km)
-        directory = nearest.selectExpr("address", "country AS address_country", "true AS in_directory")
-        return materialize(directory, lasting=True)
+        return nearest.selectExpr("address", "country AS address_country", "true AS in_directory")
+
+    @cached_property
+    def _index(self) -> DataFrame:
+        return materialize(self._placed(self.address_points), lasting=True)
+
+    def _directory_entries(self, addresses: DataFrame) -> DataFrame:
+        self._lookups += 1
+        if self._lookups > LOOKUPS_WITHOUT_INDEX:
+            return lookup_join(self._index, addresses, ["address"], "left_semi", rereadable=True)
+        keyed = self.address_points.withColumn("key", address_key("address"))
+        return self._placed(lookup_join(keyed, addresses.toDF("key"), ["key"], "left_semi", rereadable=True))
 
     def resolve(self, locations: DataFrame) -> DataFrame:
         """Add ``country``, and the ``method`` that found it: country, city, geocoded or none."""
@@ -109,7 +130,8 @@ class Atlas:
         """Add ``country`` to rows with an ``id`` and a ``location``. Reads `rows` twice, so best persist them."""
         locations = rows.select("location").where("location IS NOT NULL").distinct()
         known = materialize(self.resolve(locations).where("country IS NOT NULL").select("location", "country"))
-        return lookup_join(rows, known, ["location"], "left", spread_by=F.xxhash64("id", F.spark_partition_id()))
+        spread_by = F.xxhash64("id", F.spark_partition_id())
+        return lookup_join(rows, known, ["location"], "left", spread_by, rereadable=True)
 
     def unresolved(self, locations: DataFrame) -> DataFrame:
         """The addresses still without a country, with their ``messages``, commonest spelling and the reason."""
@@ -127,17 +149,16 @@ class Atlas:
 
     def _trace(self, locations: DataFrame) -> DataFrame:
         matched = match_gazetteer(locations, self.gazetteer).withColumn("address", _address_to_look_up())
-        directory = self._directory
-        if not fits_broadcast(directory):
-            # Few addresses are asked for at a time, so a large directory is filtered where it lies.
+        if self.address_points is None:
+            traced = matched.selectExpr("*", "string(NULL) AS address_country", "false AS in_directory")
+        else:
             matched = materialize(matched)
-            directory = materialize(lookup_join(directory, matched.select("address"), ["address"], "left_semi"))
+            entries = self._directory_entries(matched.select("address").dropna().distinct())
+            traced = lookup_join(matched, materialize(entries), ["address"], "left", rereadable=True)
         method = """CASE
             WHEN tier = 0 THEN 'country'
             WHEN tier IS NOT NULL THEN 'city'
             WHEN address_country IS NOT NULL THEN 'geocoded'
             ELSE 'none'
         END"""
-        return lookup_join(matched, directory, ["address"], "left").withColumns(
-            {"method": F.expr(method), "country": F.coalesce("country", "address_country")}
-        )
+        return traced.withColumns({"method": F.expr(method), "country": F.coalesce("country", "address_country")})

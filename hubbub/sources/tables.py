@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from hubbub.functions.times import utc_day
+from hubbub.functions.times import DAY, time_slot
 from hubbub.schemas import TABLE_SCHEMAS
-from hubbub.sources.folders import file_bytes
+from hubbub.sources.folders import exists, file_bytes
 
 MIB = 1 << 20
 
@@ -35,6 +35,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
+def optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    return read_table(spark, data_dir, name) if exists(spark, table_path(data_dir, name)) else None
+
+
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_posts")
 
@@ -53,9 +57,9 @@ def idles_cores(table: DataFrame) -> bool:
 
 def split_off_last_day(table: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
     """The rows before the last UTC day of the column `time`, and all others, those without a time included."""
-    last_day = table.agg(utc_day(F.max(time))).first()[0]
-    earlier = F.coalesce(utc_day(time) < F.lit(last_day), F.lit(False))
-    return table.where(earlier), table.where(~earlier)
+    last_day = table.agg(time_slot(F.max(time), DAY)).first()[0] or 0
+    earlier = F.col(time) < F.timestamp_seconds(F.lit(last_day * DAY))
+    return table.where(earlier), table.where(~earlier | F.isnull(time))
 
 
 def file_count(table: DataFrame) -> int:
@@ -76,9 +80,8 @@ def stored_within(table: DataFrame, limit_bytes: int) -> bool:
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, MapType):
-        return _value_bytes(F.map_keys(value), ArrayType(kind.keyType)) + _value_bytes(
-            F.map_values(value), ArrayType(kind.valueType)
-        )
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        value, kind = F.map_entries(value), ArrayType(entry)
     if isinstance(kind, StructType):
         return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(2 * _FIELD_BYTES))
     if isinstance(kind, ArrayType):

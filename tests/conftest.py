@@ -10,7 +10,7 @@ from hubbub.operators.enrichment import Enricher
 from hubbub.schemas import TABLE_SCHEMAS
 from hubbub.session import build_session
 from tests import samples
-from tests.support import arrow_table, data_folder
+from tests.support import arrow_table, data_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,10 +35,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def lookups(spark, tmp_path_factory) -> str:
     """A folder with nothing but the small hand-made lookup tables."""
-    folder = tmp_path_factory.mktemp("lookups")
-    for name, rows in samples.LOOKUPS.items():
-        pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), folder / f"{name}.parquet")
-    return str(folder)
+    return write_tables(tmp_path_factory.mktemp("lookups"), **samples.LOOKUPS)
 
 
 @pytest.fixture(scope="session")

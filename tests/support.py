@@ -7,9 +7,11 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,6 +71,13 @@ def feed_frame(spark: SparkSession, payloads: Iterable[str | None], first_id: in
     return frame(spark, rows, FEED_SCHEMA)
 
 
+def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
+    """Write input tables, given by name, into `folder`."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """The rows as plain tuples, with times in UTC."""
     return [tuple(v.astimezone(UTC) if isinstance(v, datetime) else v for v in row) for row in table.collect()]
@@ -107,11 +116,13 @@ def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows as `sql` gives over the tables in `data_dir`."""
+    """The same column names, types and rows as `sql` gives over the tables in `data_dir`, and at least one row."""
     connection = sql_over(data_dir)
     columns = connection.sql(f"DESCRIBE {sql}").fetchall()
     assert table.dtypes == [(name, _SQL_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns]
-    assert_rows(table, connection.sql(sql).fetchall())
+    expected = connection.sql(sql).fetchall()
+    assert expected, "two empty results prove nothing"
+    assert_rows(table, expected)
 
 
 def plan_of(table: DataFrame) -> str:

@@ -2,12 +2,14 @@
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
+import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from hubbub.cli import named_queries
-from tests.support import assert_matches_sql
+from hubbub.operators import skew
+from tests.support import assert_matches_sql, data_folder
 
 QUERIES = named_queries()
 
@@ -17,26 +19,49 @@ def _sql(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, tables):
+WITH_SQL = [name for name in QUERIES if _sql(name)]
+
+
+def _compare_selected(request, spark, folder: str) -> dict[str, Future]:
     """The outcome of each selected comparison. Small queries mostly wait for planning, so several run at once."""
 
     def compare(name):
-        assert_matches_sql(QUERIES[name](spark, tables), _sql(name), tables)
+        assert_matches_sql(QUERIES[name](spark, folder), _sql(name), folder)
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    selected = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=5) as pool:
         return {name: pool.submit(compare, name) for name in selected}
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if _sql(name)])
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, tables):
+    return _compare_selected(request, spark, tables)
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark):
+    if not os.path.isdir(data_folder("odd")):
+        pytest.skip("the test data has no odd tables")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "BROADCAST_BYTES", 0)
+        patch.setattr(skew, "ROWS_PER_TASK", 50)
+        return _compare_selected(request, spark, data_folder("odd"))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(on_awkward_rows, name):
+    on_awkward_rows[name].result()
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql_on_nulls_and_repeats_without_broadcasts(on_odd_tables, name):
+    on_odd_tables[name].result()
 
 
 @pytest.mark.parametrize(
     "name",
     ["ingest_posts_as_written", "factcheck_effect", "keyword_pairs", "similar_discussions", "stream_reply_delays"],
 )
-def test_query_matches_its_sql_without_broadcasts(spark, tables, as_if_large, name):
+def test_query_matches_its_sql_on_awkward_rows_without_broadcasts(spark, tables, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, tables), _sql(name), tables)

@@ -10,7 +10,8 @@ from hubbub.plans import geo
 from hubbub.plans.geo_sql import LOCATE_BY_GAZETTEER, UNRESOLVED_LOCATIONS, tokens_of
 from hubbub.schemas import TABLE_SCHEMAS
 from tests import brute_force
-from tests.support import assert_rows, data_folder, frame, sql_over
+from tests.samples import LOOKUPS
+from tests.support import assert_rows, at, data_folder, frame, payload, sql_over, write_tables
 
 
 def misspellings(count: int, seed: int) -> list[str]:
@@ -62,12 +63,14 @@ def test_no_close_entry_is_missed(spark, threshold, halve):
     assert_rows(found, best_entries(words, entries, threshold, halve))
 
 
-def test_matches_in_the_feed_equal_a_search_of_the_whole_gazetteer(spark, tables):
+@pytest.mark.parametrize(("query", "halve"), [(geo.fuzzy_place_match, False), (geo.fuzzy_lookup, True)])
+def test_matches_in_the_feed_equal_a_search_of_the_whole_gazetteer(spark, tables, query, halve):
     sql = sql_over(tables)
     words = sql.sql(f"SELECT DISTINCT unnest({tokens_of('location')}) FROM ({LOCATE_BY_GAZETTEER}) WHERE tier IS NULL")
-    expected = list(best_entries([word for word, in words.fetchall()], sql.sql("FROM gazetteer").fetchall(), 0.85))
-    assert expected
-    assert_rows(geo.fuzzy_place_match(spark, tables), expected)
+    words, entries = [word for (word,) in words.fetchall()], sql.sql("FROM gazetteer").fetchall()
+    expected = list(best_entries(words, entries, 0.85, halve))
+    assert ("germnay", "germany", 0, "de", 20 / 21 if halve else 19 / 21) in expected
+    assert_rows(query(spark, tables), expected)
 
 
 def clusters_of(messages: dict[str, int]) -> list[tuple]:
@@ -79,7 +82,7 @@ def clusters_of(messages: dict[str, int]) -> list[tuple]:
     ]
 
 
-def test_clusters_equal_those_of_all_pairs(spark, monkeypatch):
+def test_clusters_equal_those_of_all_pairs(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(overlap, "PAIRED_ROWS_PER_TASK", 3)
     messages = {address: 1 + len(address) % 3 for address in misspellings(150, seed=3)}
     expected = clusters_of(messages)
@@ -93,11 +96,13 @@ def test_clusters_of_the_feeds_unresolved_locations(spark):
     assert_rows(geo.location_spelling_clusters(spark, folder), clusters_of(messages))
 
 
-def test_corrections_apply_only_where_the_cascade_fails(spark, enrich):
+def test_corrections_apply_only_where_the_cascade_fails(spark, tmp_path, either_size):
     cases = [
         ("Lyon Germnay", "fr", "city", None),
         ("sunny Germnay", "de", "corrected", "germany"),
         ("Farnce Mexicoo", "mx", "corrected", "mexico"),
         ("Atlantis", None, "none", None),
     ]
-    assert_rows(spelling.resolve_with_corrections(frame(spark, cases, "location STRING"), enrich.atlas), cases)
+    feed = [(number, at(0), payload(location)) for number, (location, *_) in enumerate(cases)]
+    resolved = geo.resolve_misspelt_countries(spark, write_tables(tmp_path, feed_messages=feed, **LOOKUPS))
+    assert_rows(resolved, [(location, 1, *answer) for location, *answer in cases])

@@ -33,17 +33,17 @@ from hubbub.plans import (
     subjects,
     threads,
 )
-from hubbub.schemas import FEED_SCHEMA, POSTS_DDL, TABLE_SCHEMAS
+from hubbub.schemas import FEED_SCHEMA, POST_COLUMNS, POSTS_DDL, TABLE_SCHEMAS
 from hubbub.session import build_session
 from hubbub.sources import catalog
 from hubbub.sources.archive import Archive
-from hubbub.sources.database import PostsDatabase
+from hubbub.sources.database import CONNECTIONS, DatabaseTable, MetricsDatabase, PostsDatabase
 from hubbub.sources.folders import materialize
 from hubbub.sources.gazetteer import load_gazetteer
-from hubbub.sources.loads import UpsertTable, posts_table
+from hubbub.sources.loads import UpsertTable, has_day_folders, posts_table, read_posts_at
 from hubbub.sources.models import onnx_classifier, spacy_tagger, transformers_classifier
 from hubbub.sources.streams import folder_feed, kafka_feed, posts_stream
-from hubbub.sources.tables import read_parquet
+from hubbub.sources.tables import optional_table, read_parquet
 from hubbub.streaming import feed as feed_jobs
 from hubbub.streaming import posts as post_jobs
 from hubbub.streaming.replies import match_replies
@@ -86,7 +86,14 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _live_feed(spark: SparkSession, args: Arguments) -> DataFrame:
-    return folder_feed(spark, args.folder) if args.folder else kafka_feed(spark, args.servers, args.topic, args.start)
+    if args.folder:
+        return folder_feed(spark, args.folder)
+    return kafka_feed(spark, args.servers, args.topic, args.start, consumer_options=dict(args.consumer))
+
+
+def _database[Table: DatabaseTable](spark: SparkSession, args: Arguments, kind: type[Table]) -> Table:
+    options = {name: os.environ[variable] for name, variable in _DATABASE_VARIABLES.items() if variable in os.environ}
+    return kind(spark, args.url, args.table or kind.table, options, args.connections)
 
 
 def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
@@ -100,9 +107,11 @@ def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
 
 
 def _enricher(spark: SparkSession, args: Arguments) -> Enricher:
-    tagger = dictionary_tagger(spark, args.lookups)
+    tagger = None
     if args.spacy:
-        tagger = ModelTagger({lang: spacy_tagger(name) for lang, name in args.spacy}, otherwise=tagger)
+        has_dictionary = optional_table(spark, args.lookups, "word_tags") is not None
+        otherwise = dictionary_tagger(spark, args.lookups) if has_dictionary else None
+        tagger = ModelTagger({lang: spacy_tagger(name) for lang, name in args.spacy}, otherwise)
     return Enricher.from_folder(spark, args.lookups, _scorer(spark, args), tagger)
 
 
@@ -112,6 +121,12 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     job.query.awaitTermination()
 
 
+def _ingest_database(spark: SparkSession, args: Arguments) -> None:
+    """Stream the feed into the posts table of a relational database."""
+    messages, enrich, database = _live_feed(spark, args), _enricher(spark, args), _database(spark, args, PostsDatabase)
+    feed_jobs.ingest_into_database(messages, enrich, database, args.out, args.interval).query.awaitTermination()
+
+
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Write whole days of the feed to the JSON-lines archive."""
     Archive(spark, args.archive).add(read_parquet(spark, args.feed, FEED_SCHEMA))
@@ -181,15 +196,21 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Copy the posts that a relational database does not have yet into it."""
-    options = {name: os.environ[variable] for name, variable in _DATABASE_VARIABLES.items() if variable in os.environ}
-    database = PostsDatabase(spark, args.url, args.table, options)
+    database = _database(spark, args, PostsDatabase)
     post_jobs.export_posts(posts_stream(spark, args.posts), database, args.out, args.interval).query.awaitTermination()
 
 
+def _export_metrics(spark: SparkSession, args: Arguments) -> None:
+    """Publish or renew the metrics in a relational database, whose readers see the old or the new ones in full."""
+    _database(spark, args, MetricsDatabase).publish(discussion_metrics(read_parquet(spark, args.posts, POSTS_DDL)))
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Register the posts table and the metrics view in Spark's catalog."""
     catalog.create_posts_table(spark, args.table, args.posts)
     catalog.create_metrics_view(spark, args.view, args.table)
+    if has_day_folders(spark, args.posts):
+        catalog.register_day_folders(spark, f"{args.table}_by_day", args.posts)
 
 
 def _gazetteer(spark: SparkSession, args: Arguments) -> None:
@@ -199,16 +220,18 @@ def _gazetteer(spark: SparkSession, args: Arguments) -> None:
 
 def _browse(spark: SparkSession, args: Arguments) -> None:
     """Print one page as JSON lines: of a posts table, of the metrics over it, or of a table that a job keeps."""
+    columns = args.columns
     if args.relation == "table":
         rows = UpsertTable.open(spark, args.path).read()
+    elif args.relation == "metrics":
+        rows = materialize(discussion_metrics(read_parquet(spark, args.path, POSTS_DDL)))
     else:
-        posts = read_parquet(spark, args.path, POSTS_DDL)
-        rows = materialize(discussion_metrics(posts)) if args.relation == "metrics" else posts
+        rows, columns = read_posts_at(spark, args.path), columns or POST_COLUMNS
     order = [
         F.desc_nulls_last(key.removesuffix(":desc")) if key.endswith(":desc") else F.asc_nulls_last(key)
         for key in args.order
     ]
-    page = browse(rows, order, args.where, args.columns, args.offset, args.page_size).orderBy("row_no")
+    page = browse(rows, order, args.where, columns, args.offset, args.page_size).orderBy("row_no")
     for (line,) in page.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
         print(line)
 
@@ -228,6 +251,14 @@ def _source_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--servers", help="Kafka bootstrap servers")
     command.add_argument("--topic", default="tweets")
     command.add_argument("--start", default="latest", help="Kafka offsets to begin at on the first start")
+    command.add_argument(
+        "--consumer", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Kafka consumer option"
+    )
+
+
+def _database_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--table", help="name in the database, if not posts or metrics")
+    command.add_argument("--connections", type=int, default=CONNECTIONS, help="how many tasks may write at a time")
 
 
 def _interval_option(command: argparse.ArgumentParser) -> None:
@@ -256,7 +287,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, required: Sequence[str], *options: Callable) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for name in required:
             added.add_argument(f"--{name}", required=True, help=_REQUIRED[name])
@@ -265,6 +296,8 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(_ingest, ["lookups", "out"], _source_options, _interval_option, _model_options, _legacy_option)
+    into_database = (_source_options, _interval_option, _model_options, _database_options)
+    command(_ingest_database, ["lookups", "url", "out"], *into_database)
     command(_archive, ["feed", "archive"])
     command(_backfill, ["archive", "lookups", "out"], _model_options, _legacy_option).add_argument("--days", nargs="+")
     command(_rank, ["feed", "lookups", "out", "load"], _model_options).add_argument("--history", help="earlier posts")
@@ -277,7 +310,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_watch, ["out"], _source_options, _interval_option).add_argument("job", choices=FEED_JOBS)
     command(_locations, ["lookups", "out"], _source_options, _interval_option)
     command(_follow, ["posts", "out"], _interval_option).add_argument("job", choices=POST_JOBS)
-    command(_export, ["posts", "url", "out"], _interval_option).add_argument("--table", default="posts")
+    command(_export, ["posts", "url", "out"], _interval_option, _database_options)
+    command(_export_metrics, ["posts", "url"], _database_options)
     command(_gazetteer, ["countries", "lookups"]).add_argument("--cities", help="JSON file from city word to code")
 
     publish = command(_publish, ["posts"])

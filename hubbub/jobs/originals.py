@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubbub.operators.messages import nested_posts
-from hubbub.operators.skew import lookup_join
 from hubbub.sources.folders import materialize
-from hubbub.sources.loads import UpsertTable
+from hubbub.sources.loads import UpsertTable, id_range
 
 # The last three columns tell which sighting the content came from, so that loads may come in any order.
 _SCHEMA = """
@@ -28,7 +27,7 @@ class Originals:
     """One row per quoted or retweeted post, with the content of its newest sighting."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, _SCHEMA, key=["post_id"])
+        self._table = UpsertTable(spark, path, _SCHEMA, key=["post_id"], part=id_range("post_id"))
 
     def merge(self, feed: DataFrame, load: str) -> None:
         """Merge the sightings in `feed` into the table. A known load is skipped."""
@@ -38,8 +37,7 @@ class Originals:
         merged = _combine(sightings.withColumns({"first_seen": F.col("last_seen"), "sightings": F.lit(1)}))
         if not self._table.is_new():
             new = materialize(merged)
-            known = lookup_join(self._table.read(), new.select("post_id"), ["post_id"], "left_semi")
-            merged = _combine(new.unionByName(known))
+            merged = _combine(new.unionByName(self._table.rows_of(new.select("post_id"))))
         self._table.upsert(merged, load)
 
     def read(self) -> DataFrame:

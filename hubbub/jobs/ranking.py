@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from hubbub.jobs.ingest import Ingest
 from hubbub.operators.enrichment import Enricher
-from hubbub.operators.metrics import METRICS_SCHEMA, discussion_metrics
+from hubbub.operators.metrics import discussion_metrics
 from hubbub.operators.rankings import rank_discussions
+from hubbub.schemas import METRICS_SCHEMA
 from hubbub.sources.loads import AppendTable
 
 HISTORY_LOAD = "history"

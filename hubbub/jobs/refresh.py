@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubbub.functions.times import day_label
-from hubbub.operators.metrics import METRICS_SCHEMA, TALLIES_SCHEMA, merge_tallies, metrics_from_tallies, tallies
+from hubbub.operators.metrics import TALLIES_SCHEMA, merge_tallies, metrics_from_tallies, tallies
 from hubbub.operators.reactions import credited
 from hubbub.operators.skew import lookup_join
-from hubbub.schemas import BARE_RETWEET_TEXT
+from hubbub.schemas import BARE_RETWEET_TEXT, METRICS_SCHEMA
 from hubbub.sources.folders import materialize
-from hubbub.sources.loads import UpsertTable, posts_table
+from hubbub.sources.loads import UpsertTable, id_range, posts_table
 
 
 class MetricsStore:
@@ -22,8 +22,8 @@ class MetricsStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.posts = posts_table(spark, f"{folder}/posts")
         self.metrics = UpsertTable(spark, f"{folder}/metrics", METRICS_SCHEMA, key=["tweet_id"])
-        daily_schema = f"day STRING, {TALLIES_SCHEMA}"
-        self._daily = UpsertTable(spark, f"{folder}/daily_tallies", daily_schema, key=["original", "day"])
+        schema, key = f"day STRING, {TALLIES_SCHEMA}", ["original", "day"]
+        self._daily = UpsertTable(spark, f"{folder}/daily_tallies", schema, key, part=id_range("original"))
 
     def merge(self, new_posts: DataFrame, load: str) -> None:
         """Append `new_posts` and replace the metrics of the discussions that they touch. A known load is skipped."""
@@ -31,19 +31,16 @@ class MetricsStore:
             return
         self.posts.append(new_posts, load)
         stored = credited(self.posts.read(with_folders=True))
-        touched = None if self.metrics.is_new() else self._originals_of(load)
-
-        def affected(rows: DataFrame) -> DataFrame:
-            return rows if touched is None else lookup_join(rows, touched, ["original"], "left_semi")
-
         # The tallies only ask whether a text is missing or the retweet marker, so the words need not be shuffled.
         wordless = F.expr(f"if(text <> '{BARE_RETWEET_TEXT}', '', text)")
-        same_days = stored.where(F.col("day").isin(self.posts.days_of(load))).withColumn("text", wordless)
-        self._daily.upsert(tallies(affected(same_days), [day_label("created_at").alias("day")]), load)
-        self.metrics.upsert(metrics_from_tallies(merge_tallies(affected(self._daily.read()))), load)
-
-    def _originals_of(self, load: str) -> DataFrame:
-        return materialize(credited(self.posts.read_load(load)).select("original").distinct())
+        affected = stored.where(F.col("day").isin(self.posts.days_of(load))).withColumn("text", wordless)
+        touched = None
+        if not self.metrics.is_new():
+            touched = materialize(credited(self.posts.read_load(load)).select("original").distinct())
+            affected = lookup_join(affected, touched, ["original"], "left_semi", rereadable=True)
+        self._daily.upsert(tallies(affected, [day_label("created_at").alias("day")]), load)
+        days = self._daily.read() if touched is None else self._daily.rows_of(touched)
+        self.metrics.upsert(metrics_from_tallies(merge_tallies(days)), load)
 
 
 def with_outcome(after: DataFrame, before: DataFrame, new_posts: DataFrame) -> DataFrame:

@@ -11,16 +11,17 @@ from hubbub.plans.feed_sql import (
     text_of,
     time_of,
 )
-from hubbub.plans.geo_sql import RESOLVE_COUNTRIES
+from hubbub.plans.geo_sql import LOCATE_BY_GAZETTEER, RESOLVE_COUNTRIES
 from hubbub.plans.language_sql import KEYWORD_LISTS
+from hubbub.plans.storage_sql import EXPORT_STATUS
 
 
-def _new_posts(urls: str, negative_score: str, kept: str) -> str:
+def _new_posts(urls: str, negative_score: str, kept: str, countries: str = RESOLVE_COUNTRIES) -> str:
     return f"""
     SELECT id, text, lang, created_at, user_verified, user_followers, reply_to, retweet_of,
            {factchecked_by(urls)} AS factchecked, positive_score, {negative_score} AS negative_score, country,
            coalesce(keywords, []) AS keywords
-    FROM ({SCORED}) LEFT JOIN ({RESOLVE_COUNTRIES}) USING (location) LEFT JOIN ({KEYWORD_LISTS}) USING (message_id)
+    FROM ({SCORED}) LEFT JOIN ({countries}) USING (location) LEFT JOIN ({KEYWORD_LISTS}) USING (message_id)
     WHERE {kept}"""
 
 
@@ -28,6 +29,11 @@ _NEW_POSTS = _new_posts("urls", "1 - positive_score", "true")
 
 STREAM_INGEST_POSTS = f"SELECT * REPLACE ({KEYWORDS_TEXT} AS keywords) FROM ({_NEW_POSTS})"
 
+STREAM_FEED_TO_DATABASE = f"""
+SELECT * REPLACE ({KEYWORDS_TEXT} AS keywords), {EXPORT_STATUS} AS status
+FROM ({_new_posts("urls", "1 - positive_score", "true", LOCATE_BY_GAZETTEER)})
+"""
+
 INGEST_POSTS_AS_WRITTEN = f"""
 SELECT * REPLACE ({KEYWORDS_TEXT} AS keywords) FROM ({_new_posts("top_urls", "NULL::DOUBLE", KEPT_BY_LEGACY_RULES)})
 """

@@ -61,9 +61,12 @@ FROM ({metrics_of("stored_posts")})
 GROUP BY 1
 """
 
+EXPORT_STATUS = """
+CASE WHEN length(text) > 500 THEN 'text_too_long' WHEN length(lang) > 10 THEN 'lang_too_long'
+     WHEN length(country) > 10 THEN 'country_too_long' ELSE 'exported' END"""
+
 EXPORT_POSTS_TO_DATABASE = f"""
-SELECT * REPLACE ({KEYWORDS_TEXT} AS keywords),
-       CASE WHEN length(text) > 500 THEN 'text_too_long' WHEN length(lang) > 10 THEN 'lang_too_long'
-            WHEN length(country) > 10 THEN 'country_too_long' ELSE 'exported' END AS status
-FROM stored_posts
+SELECT * REPLACE ({KEYWORDS_TEXT} AS keywords), {EXPORT_STATUS} AS status FROM stored_posts
 """
+
+EXPORT_METRICS_TO_DATABASE = metrics_of("stored_posts")

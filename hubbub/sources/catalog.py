@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hubbub.functions.posts import NEUTRAL_HIGH, NEUTRAL_LOW
-from hubbub.schemas import BARE_RETWEET_TEXT, POST_COLUMNS, POSTS_SCHEMA
+from hubbub.schemas import BARE_RETWEET_TEXT, POST_COLUMNS, POSTS_DDL, POSTS_SCHEMA
 
 # A view that outlives the session has to be SQL text. This is the plan of `operators.metrics` in that form.
 _METRICS_VIEW = f"""
@@ -55,6 +55,14 @@ def create_posts_table(spark: SparkSession, table: str, location: str) -> None:
         spark.catalog.createTable(_quoted(table), location, "parquet", POSTS_SCHEMA, recursiveFileLookup="true")
 
 
+def register_day_folders(spark: SparkSession, table: str, location: str) -> None:
+    """Make `table` show the ingest job's folders so far, with ``load`` and ``day``, on which a filter skips them."""
+    definition = f"({POSTS_DDL}, load STRING, day STRING) USING parquet PARTITIONED BY (load, day)"
+    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quoted(table)} {definition} LOCATION '{escaped}'")
+    spark.catalog.recoverPartitions(_quoted(table))
+
+
 def create_metrics_view(spark: SparkSession, view: str, table: str) -> None:
     """Create or replace the 17-column view, which is computed from `table` whenever it is read."""
     spark.sql(f"CREATE OR REPLACE VIEW {_quoted(view)} AS {_METRICS_VIEW.format(posts=_quoted(table))}")

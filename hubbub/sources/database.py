@@ -1,18 +1,31 @@
-"""The posts table in a relational database, reached through JDBC."""
+"""The posts and their metrics in a relational database, reached through JDBC.
 
+A task that is run again after its commit would insert its rows twice. So tasks only ever fill a new table of the
+job's own, and readers get its rows once their number has been checked.
+"""
+
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hubbub.schemas import POST_COLUMNS, POSTS_SCHEMA
+from hubbub.schemas import METRICS_SCHEMA, POST_COLUMNS, POSTS_SCHEMA
+from hubbub.session import is_local
+from hubbub.sources.folders import scratch_folder, scratch_scope
 from hubbub.sources.loads import checked_load_name
 
-# The most code points that the database takes in each text column.
+URL_SETTING = "spark.hubbub.database.url"
+CONNECTIONS_SETTING = "spark.hubbub.database.connections"
+CONNECTIONS = 8
+
+# The most code points that the database takes in each text column of a post.
 COLUMN_WIDTHS = {"text": 500, "lang": 10, "country": 10}
 
 _STAGING_ATTEMPTS = 3
@@ -23,34 +36,34 @@ class _Dialect:
     instant: str
     word_list: str
     has_arrays: bool
+    stores_nul: bool
+    replaces_views: bool
     # Derby measures strings in UTF-16 units, of which a code point takes up to two.
     units_per_code_point: int
 
 
 _DIALECTS = {
-    "postgresql": _Dialect("TIMESTAMP WITH TIME ZONE", "VARCHAR[]", has_arrays=True, units_per_code_point=1),
-    "derby": _Dialect("TIMESTAMP", "CLOB", has_arrays=False, units_per_code_point=2),
+    "postgresql": _Dialect(
+        "TIMESTAMPTZ", "VARCHAR[]", has_arrays=True, stores_nul=False, replaces_views=True, units_per_code_point=1
+    ),
+    "derby": _Dialect(
+        "TIMESTAMP", "CLOB", has_arrays=False, stores_nul=True, replaces_views=False, units_per_code_point=2
+    ),
 }
 
 
-def oversize_reason() -> Column:
-    """``<column>_too_long`` for the first column that the database would refuse; null if the row fits."""
-    cases = " ".join(f"WHEN length({name}) > {width} THEN '{name}_too_long'" for name, width in COLUMN_WIDTHS.items())
-    return F.expr(f"CASE {cases} END")
-
-
 @dataclass(frozen=True)
-class PostsDatabase:
-    """A 13-column table in PostgreSQL or Derby. Where there are no arrays, ``keywords`` is kept as JSON text.
+class DatabaseTable:
+    """A name in PostgreSQL or Derby, which at most `connections` tasks read or write at a time.
 
     `options` go to the JDBC connection, for instance ``user`` and ``password``.
     """
 
     spark: SparkSession
     url: str
-    table: str = "posts"
+    table: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 4
+    connections: int = CONNECTIONS
     batch_size: int = 5_000
 
     def __post_init__(self):
@@ -59,28 +72,14 @@ class PostsDatabase:
         if not self.url.startswith(tuple(f"jdbc:{name}:" for name in _DIALECTS)):
             raise ValueError(f"the JDBC address must be one of {', '.join(_DIALECTS)}")
 
-    def append(self, posts: DataFrame, load: str) -> None:
-        """Insert rows that fit the `COLUMN_WIDTHS`, creating the table if it is missing. A known load is skipped.
-
-        A task that is run again after its commit would insert its rows twice. So the tasks fill a staging table,
-        and only one with the right number of rows is moved over, in the transaction that also records the load.
-        """
-        with self._transaction() as statement:
-            self._create_missing_tables(statement)
-            if _number(statement, f"SELECT count(*) FROM {self._ledger} WHERE name = '{checked_load_name(load)}'"):
-                return
-        if not any(self._append_through_staging(posts, load) for _ in range(_STAGING_ATTEMPTS)):
-            raise RuntimeError(f"repeated tasks spoilt all {_STAGING_ATTEMPTS} attempts to stage the load {load}")
-
-    def read(self) -> DataFrame:
-        """The table in the posts schema, fetched over several connections by ranges of ``id``."""
-        with self._transaction() as statement:
-            bounds = [_number(statement, f'SELECT {end}("id") FROM {self._target}') for end in ("min", "max")]
-        options = {**self.options, "fetchsize": str(self.batch_size)}
-        rows = self.spark.read.jdbc(self.url, self._target, "id", *bounds, self.connections, properties=options)
-        if not self._dialect.has_arrays:
-            rows = rows.withColumn("keywords", F.from_json("keywords", "ARRAY<STRING>"))
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in POSTS_SCHEMA))
+    @classmethod
+    def of_session(cls, spark: SparkSession, table: str) -> Self:
+        """In the database of the session's settings; in local mode by default one that lives in this process."""
+        url = spark.conf.get(URL_SETTING, None)
+        if not url and not is_local(spark):
+            raise RuntimeError(f"set {URL_SETTING} to the JDBC address of a database that all executors reach")
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS)))
+        return cls(spark, url or "jdbc:derby:memory:hubbub;create=true", table, connections=connections)
 
     @property
     def _dialect(self) -> _Dialect:
@@ -94,51 +93,54 @@ class PostsDatabase:
     def _ledger(self) -> str:
         return f'"{self.table}_loads"'
 
-    def _column_types(self) -> dict[str, str]:
-        dialect = self._dialect
-        by_type = {"timestamp": dialect.instant, "double": "DOUBLE PRECISION", "array": dialect.word_list}
-        types = {c.name: by_type.get(c.dataType.typeName(), c.dataType.simpleString().upper()) for c in POSTS_SCHEMA}
-        return types | {name: f"VARCHAR({n * dialect.units_per_code_point})" for name, n in COLUMN_WIDTHS.items()}
+    def _create_ledger(self, statement) -> None:
+        if not _has_table(statement, self._ledger):
+            statement.executeUpdate(f"CREATE TABLE {self._ledger} (name VARCHAR(160) PRIMARY KEY)")
 
-    def _create_missing_tables(self, statement) -> None:
-        columns = ", ".join(f'"{name}" {sql_type}' for name, sql_type in self._column_types().items())
-        for table, definition in ((self._target, columns), (self._ledger, "name VARCHAR(128) PRIMARY KEY")):
-            if not _has_table(statement, table):
-                statement.executeUpdate(f"CREATE TABLE {table} ({definition})")
+    def _fetch(self, by: str) -> DataFrame:
+        """The rows, fetched over several connections by ranges of the column `by`."""
+        with self._transaction() as statement:
+            bounds = [_number(statement, f'SELECT {end}("{by}") FROM {self._target}') for end in ("min", "max")]
+        options = {**self.options, "fetchsize": str(self.batch_size)}
+        return self.spark.read.jdbc(self.url, self._target, by, *bounds, self.connections, properties=options)
 
-    def _stage(self, posts: DataFrame, staging: str) -> int:
-        """Bulk-insert `posts` into the new table `staging`, and return the number of rows that it should hold."""
-        rows, sent = posts.select(*POST_COLUMNS), Observation()
-        if not self._dialect.has_arrays:
-            rows = rows.withColumn("keywords", F.to_json("keywords"))
+    def _stage(self, rows: DataFrame, staging: str) -> int:
+        """Bulk-insert `rows` into the new table `staging`, and return the number of rows that it should hold."""
+        sent = Observation()
         writer = rows.repartition(self.connections).observe(sent, F.count("*").alias("rows")).write
         writer.option("batchsize", self.batch_size).jdbc(self.url, staging, "append", dict(self.options))
         return sent.get["rows"]
 
-    def _append_through_staging(self, posts: DataFrame, load: str) -> bool:
-        staging = f'"staging_{uuid.uuid4().hex}"'
-        values = ", ".join(f'CAST("{name}" AS {sql_type})' for name, sql_type in self._column_types().items())
-        try:
-            expected = self._stage(posts, staging)
-            with self._transaction() as statement:
-                if _number(statement, f"SELECT count(*) FROM {staging}") != expected:
-                    return False
-                statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{load}')")
-                columns = ", ".join(f'"{name}"' for name in POST_COLUMNS)
-                statement.executeUpdate(f"INSERT INTO {self._target} ({columns}) SELECT {values} FROM {staging}")
-            return True
-        finally:
-            with self._transaction() as statement:
-                if _has_table(statement, staging):
-                    statement.executeUpdate(f"DROP TABLE {staging}")
+    @contextmanager
+    def _staged(self, rows: DataFrame, keep: bool = False) -> Iterator[str]:
+        """A new table with exactly `rows`. It is dropped on exit; with `keep`, only after an error."""
+        for _ in range(_STAGING_ATTEMPTS):
+            staging, kept = f'"staging_{uuid.uuid4().hex}"', False
+            try:
+                expected = self._stage(rows, staging)
+                with self._transaction() as statement:
+                    complete = _number(statement, f"SELECT count(*) FROM {staging}") == expected
+                if complete:
+                    yield staging
+                    kept = keep
+                    return
+            finally:
+                with self._transaction() as statement:
+                    if not kept and _has_table(statement, staging):
+                        statement.executeUpdate(f"DROP TABLE {staging}")
+        raise RuntimeError(f"repeated tasks spoilt all {_STAGING_ATTEMPTS} attempts to stage rows for {self.table}")
 
     @contextmanager
     def _transaction(self) -> Iterator:
-        """A JDBC statement whose work is committed at the end, or rolled back after an error."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(dict(self.options))
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        """A JDBC statement whose work is committed at the end, or rolled back after an error.
+
+        Spark opens the connection, because only its class loader sees a JDBC jar that was given with ``--jars``.
+        """
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": self._target})
+        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(settings)
+        dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        connection = dialect.createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement()
@@ -148,6 +150,117 @@ class PostsDatabase:
             connection.close()
 
 
+@dataclass(frozen=True)
+class PostsDatabase(DatabaseTable):
+    """The 13-column posts table. Where there are no arrays, ``keywords`` is kept as JSON text."""
+
+    table: str = "posts"
+    rows_per_part: int = 2_000_000
+
+    def refusal(self) -> Column:
+        """Why the database would refuse a post, such as ``text_too_long``; null if the row fits."""
+        cases = [f"WHEN length({name}) > {width} THEN '{name}_too_long'" for name, width in COLUMN_WIDTHS.items()]
+        if not self._dialect.stores_nul:
+            cases.append("WHEN contains(concat_ws('', text, lang, country, keywords), chr(0)) THEN 'nul_character'")
+        return F.expr(f"CASE {' '.join(cases)} END")
+
+    def create(self) -> None:
+        """Create the table, and the one that records its loads, where they are missing."""
+        columns = ", ".join(f'"{name}" {sql_type}' for name, sql_type in self._column_types().items())
+        with self._transaction() as statement:
+            self._create_ledger(statement)
+            if not _has_table(statement, self._target):
+                statement.executeUpdate(f"CREATE TABLE {self._target} ({columns})")
+
+    def has(self, load: str) -> bool:
+        return self._is_recorded(checked_load_name(load))
+
+    def append(self, posts: DataFrame, load: str) -> None:
+        """Insert rows without a `refusal`, creating the table if it is missing. A known load is skipped.
+
+        A large load moves in parts of about `rows_per_part`, each in a transaction of its own that also records it.
+        The parts depend on the rows alone, so after a failure the same load goes on where it stopped.
+        """
+        self.create()
+        if self.has(load):
+            return
+        rows = posts.select(*POST_COLUMNS)
+        if not self._dialect.has_arrays:
+            rows = rows.withColumn("keywords", F.to_json("keywords"))
+        with scratch_scope():
+            parts = self._parts(rows)
+            names = [f"{load} {number}/{len(parts)}" for number in range(1, len(parts))] + [load]
+            for part, name in zip(parts, names):
+                if not self._is_recorded(name):
+                    self._move(part, name)
+
+    def read(self) -> DataFrame:
+        rows = self._fetch("id")
+        if not self._dialect.has_arrays:
+            rows = rows.withColumn("keywords", F.from_json("keywords", "ARRAY<STRING>"))
+        return _typed(rows, POSTS_SCHEMA)
+
+    def _column_types(self) -> dict[str, str]:
+        dialect = self._dialect
+        by_type = {"timestamp": dialect.instant, "double": "DOUBLE PRECISION", "array": dialect.word_list}
+        types = {c.name: by_type.get(c.dataType.typeName(), c.dataType.simpleString().upper()) for c in POSTS_SCHEMA}
+        return types | {name: f"VARCHAR({n * dialect.units_per_code_point})" for name, n in COLUMN_WIDTHS.items()}
+
+    def _is_recorded(self, name: str) -> bool:
+        with self._transaction() as statement:
+            query = f"SELECT count(*) FROM {self._ledger} WHERE name = '{name}'"
+            return _has_table(statement, self._ledger) and _number(statement, query) > 0
+
+    def _parts(self, rows: DataFrame) -> list[DataFrame]:
+        count = math.ceil(rows.count() / self.rows_per_part)
+        if count <= 1:
+            return [rows]
+        path, parted = scratch_folder(self.spark), rows.withColumn("part", F.pmod(F.xxhash64(*rows.columns), count))
+        parted.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(path)
+        stored = self.spark.read.schema(parted.schema).parquet(path)
+        return [stored.where(f"part = {number}").drop("part") for number in range(count)]
+
+    def _move(self, rows: DataFrame, name: str) -> None:
+        columns = ", ".join(f'"{column}"' for column in POST_COLUMNS)
+        values = ", ".join(f'CAST("{column}" AS {sql_type})' for column, sql_type in self._column_types().items())
+        with self._staged(rows) as staging, self._transaction() as statement:
+            statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{name}')")
+            statement.executeUpdate(f"INSERT INTO {self._target} ({columns}) SELECT {values} FROM {staging}")
+
+
+@dataclass(frozen=True)
+class MetricsDatabase(DatabaseTable):
+    """The 17 columns of the metrics under one name, which is a view of the table that was published last."""
+
+    table: str = "metrics"
+
+    def publish(self, metrics: DataFrame) -> None:
+        """Create or renew the metrics. One short transaction turns the view to the new table, and copies nothing.
+
+        So readers get the old or the new metrics in full, also if this fails at any point.
+        """
+        rows = metrics.select(StructType.fromDDL(METRICS_SCHEMA).names)
+        with self._staged(rows, keep=True) as current, self._transaction() as statement:
+            self._create_ledger(statement)
+            recorded = statement.executeQuery(f"SELECT name FROM {self._ledger}")
+            previous = recorded.getString(1) if recorded.next() else None
+            if previous and not self._dialect.replaces_views:
+                statement.executeUpdate(f"DROP VIEW {self._target}")
+            create = "CREATE OR REPLACE" if self._dialect.replaces_views else "CREATE"
+            statement.executeUpdate(f"{create} VIEW {self._target} AS SELECT * FROM {current}")
+            if previous:
+                statement.executeUpdate(f"DROP TABLE {previous}")
+                statement.executeUpdate(f"DELETE FROM {self._ledger}")
+            statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{current}')")
+
+    def read(self) -> DataFrame:
+        return _typed(self._fetch("tweet_id"), StructType.fromDDL(METRICS_SCHEMA))
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+
+
 def _number(statement, query: str) -> int:
     result = statement.executeQuery(query)
     result.next()

@@ -37,8 +37,9 @@ def file_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(located).getLen()
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    return sum(file_bytes(spark, f"{path}/{name}") for name in names_in(spark, path))
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
 
 
 class Draft:
@@ -82,6 +83,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def new_name(purpose: str) -> str:
+    """A name for a table or view that nothing has used yet."""
+    return f"{purpose}_{uuid.uuid4().hex[:12]}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/hubbub/{purpose}-{uuid.uuid4().hex}"

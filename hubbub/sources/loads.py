@@ -6,17 +6,18 @@ Nothing that was published is ever changed or removed. Each table takes one writ
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hubbub.functions.times import day_label
+from hubbub.operators.skew import lookup_join
 from hubbub.schemas import FEED_SCHEMA, POSTS_DDL, as_ddl
-from hubbub.sources.folders import Draft, exists, names_in
+from hubbub.sources.folders import Draft, exists, make_folder, names_in
 from hubbub.sources.tables import empty_table, read_parquet
 
 
@@ -96,100 +97,151 @@ def posts_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, POSTS_DDL, dated_by="created_at")
 
 
-def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
-    """The messages that were not stored, each with its untouched payload and the reason."""
-    return AppendTable(spark, path, f"{FEED_SCHEMA}, kind STRING, reject_reason STRING")
+def has_day_folders(spark: SparkSession, path: str) -> bool:
+    """Whether the table at `path` is laid out as a `posts_table`."""
+    loads = (name for name in names_in(spark, path) if name.startswith("load="))
+    return any(name.startswith("day=") for load in loads for name in names_in(spark, f"{path}/{load}"))
 
 
-class _Version(NamedTuple):
-    number: str
-    kind: str
-    load: str
-
-    @property
-    def folder(self) -> str:
-        return "-".join(self)
+def read_posts_at(spark: SparkSession, path: str) -> DataFrame:
+    """Any posts table, with the UTC ``day`` as text. Where it is in folders by day, a filter on this skips them."""
+    if has_day_folders(spark, path):
+        return posts_table(spark, path).read(with_folders=True).drop("load")
+    return read_parquet(spark, path, POSTS_DDL).withColumn("day", day_label("created_at"))
 
 
-def _versions(spark: SparkSession, path: str) -> list[_Version]:
-    return [_Version(*name.split("-", 2)) for name in names_in(spark, path)]
+def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
+    """The messages that were not stored, each with its untouched payload and the reason."""
+    return AppendTable(spark, path, f"{FEED_SCHEMA}, kind STRING, reject_reason STRING")
 
 
-def _live(versions: list[_Version]) -> list[_Version]:
-    """The newest snapshot and the changes after it."""
-    snapshots = [index for index, version in enumerate(versions) if version.kind == "snapshot"]
-    return versions[snapshots[-1] :] if snapshots else []
+def id_range(column: str) -> str:
+    """A `UpsertTable.part` for post ids. They begin with their time, so a range holds the posts of about three days."""
+    return f"shiftright({column}, 50)"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table in which each load replaces all rows of the keys that it holds. Keys must not be null.
+    """A table in which each load replaces all rows of the keys that it holds; without a `key`, it only adds rows.
+
+    The `n`-th load is the folder `n`, and writes only its own rows. Every `merge_every` folders are merged with the
+    load that completes them, as the digits of a counter carry. So a reader overlays a few folders whose names follow
+    from `n` alone, and a row is rewritten a logarithmic number of times. Keys must not be null.
 
-    A load writes only its own rows, so it costs what it changes. Reading overlays the last snapshot with the
-    changes since, and after `snapshot_every` loads a new snapshot keeps that overlay short.
+    `part` is a SQL expression for an integer that depends on the key alone. It splits each folder, so that a job
+    can read the rows that it touches whatever else the table holds.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    snapshot_every: int = 64
+    merge_every: int = 8
+    part: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "UpsertTable":
-        """The table that some job keeps at `path`. Its snapshots record its schema and its key."""
-        live = _live(_versions(spark, path))
-        if not live:
+        """The table that some job keeps at `path`, whose layout is recorded beside its schema."""
+        if not exists(spark, f"{path}/schema"):
             raise FileNotFoundError(f"no table has been written to {path}")
-        fields = spark.read.parquet(f"{path}/{live[0].folder}").schema
-        return cls(spark, path, as_ddl(fields), key=[field.name for field in fields if field.metadata.get("key")])
+        fields = spark.read.parquet(f"{path}/schema").schema
+        layout = fields[0].metadata
+        return cls(spark, path, as_ddl(fields), layout["key"], layout["merge_every"], layout["part"])
 
     def has(self, load: str) -> bool:
-        return any(version.load == load for version in _versions(self.spark, self.path))
+        attempts = names_in(self.spark, f"{self.path}/loads/{checked_load_name(load)}")
+        return any(exists(self.spark, f"{self.path}/{number}/_{load}") for number in attempts)
 
     def is_new(self) -> bool:
-        return not _versions(self.spark, self.path)
+        return not self._is_written(1)
 
     def upsert(self, rows: DataFrame, load: str, withdrawn: DataFrame | None = None) -> None:
         """Apply a load. The keys in `withdrawn` lose their old rows even if `rows` has no new ones."""
-        versions = _versions(self.spark, self.path)
-        if checked_load_name(load) in {version.load for version in versions}:
+        if self.has(load):
             return
-        number = int(versions[-1].number) + 1 if versions else 1
-        live = _live(versions)
-        rows = _in_schema(rows, self.schema)
-
-        changes = rows.withColumn("_withdrawn", F.lit(False))
+        number, changes = self._count() + 1, _in_schema(rows, self.schema).withColumn("_withdrawn", F.lit(False))
         if withdrawn is not None:
             markers = withdrawn.select(*self.key, F.lit(True).alias("_withdrawn"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(number))
+        if merged := [f"{self.path}/{old}" for old in self._live(number - 1) if old not in self._live(number)]:
+            changes = self._newest(changes.unionByName(self._stored(merged)))
 
-        if not live:
-            kind, content = "snapshot", rows
-        elif len(live) >= self.snapshot_every:
-            kind, content = "snapshot", self._overlay(self.read(), changes)
-        else:
-            kind, content = "changes", changes
-        content = content.select(*(F.col(c).alias(c, metadata={"key": c in self.key}) for c in content.columns))
-        folder = _Version(f"{number:09d}", kind, load).folder
+        writer = changes.write
+        if self.part:
+            parted = changes.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
+            writer = parted.sortWithinPartitions("part", *self.key).write.partitionBy("part")
         with Draft(self.spark, self.path) as draft:
-            content.write.parquet(f"{draft.path}/{folder}")
-            draft.publish(folder)
+            writer.parquet(f"{draft.path}/{number}")
+            self._record_schema(draft)
+            # The load notes which folder it is about to become, and that folder bears witness once it is published.
+            make_folder(self.spark, f"{self.path}/loads/{load}/{number}")
+            make_folder(self.spark, f"{draft.path}/{number}/_{load}")
+            draft.publish(str(number))
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame goes on showing this state after later loads."""
-        paths = [f"{self.path}/{version.folder}" for version in _live(_versions(self.spark, self.path))]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(paths[0])
-        if len(paths) == 1:
-            return snapshot
-        changes = self.spark.read.schema(f"{self.schema}, _withdrawn BOOLEAN, _version INT").parquet(*paths[1:])
-        return self._overlay(snapshot, changes)
-
-    def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        newest = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1 AND NOT _withdrawn")
-        unchanged = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
-        return newest.select(snapshot.columns).unionByName(unchanged)
+        folders = [f"{self.path}/{number}" for number in self._live(self._count())]
+        rows, newer = self._stored(folders[:1]), self._stored(folders[1:])
+        if len(folders) > 1:
+            unchanged = rows.join(newer.select(*self.key), list(self.key), "left_anti") if self.key else rows
+            rows = self._newest(newer).unionByName(unchanged)
+        return _present(rows)
+
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """The current rows with these values of `part`. Nothing else is listed or opened."""
+        return _present(self._newest(self._stored_parts(parts)))
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match `keys`, a stored table of some key columns which decide the `part`."""
+        parts = [part for (part,) in keys.selectExpr(self.part).distinct().collect()]
+        matching = lookup_join(self._stored_parts(parts), keys.distinct(), keys.columns, "left_semi", rereadable=True)
+        return _present(self._newest(matching))
+
+    def _is_written(self, number: int) -> bool:
+        return exists(self.spark, f"{self.path}/{number}")
+
+    def _count(self) -> int:
+        """The number of loads so far, found by bisection because a listing would grow with it."""
+        beyond = 1
+        while self._is_written(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._is_written(number))
+
+    def _live(self, count: int) -> list[int]:
+        """The folders that together hold the first `count` loads, oldest first."""
+        folders, span = [], 1
+        while count:
+            if count % (span * self.merge_every):
+                folders.insert(0, count)
+                count -= span
+            else:
+                span *= self.merge_every
+        return folders
+
+    def _stored(self, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, _withdrawn BOOLEAN, _version INT"
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _stored_parts(self, parts: Collection[int]) -> DataFrame:
+        folders = (f"{self.path}/{number}/part={part}" for number in self._live(self._count()) for part in parts)
+        return self._stored([folder for folder in folders if exists(self.spark, folder)])
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        if not self.key:
+            return changes
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _record_schema(self, draft: Draft) -> None:
+        if not exists(self.spark, f"{self.path}/schema"):
+            empty = empty_table(self.spark, self.schema)
+            layout = {"key": list(self.key), "merge_every": self.merge_every, "part": self.part}
+            empty.withMetadata(empty.columns[0], layout).write.parquet(f"{draft.path}/schema")
+            draft.publish("schema")
+
+
+def _present(changes: DataFrame) -> DataFrame:
+    return changes.where("NOT _withdrawn").drop("_withdrawn", "_version")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubbub.functions.posts import mood_counts
+from hubbub.functions.posts import SIDES, mood_counts, sums
 from hubbub.functions.text import or_unknown
 from hubbub.functions.times import utc_hour
 from hubbub.jobs.export import Export
@@ -21,14 +21,14 @@ from hubbub.operators.timelines import (
 )
 from hubbub.sources.database import PostsDatabase
 from hubbub.sources.folders import materialize
-from hubbub.sources.loads import AppendTable, UpsertTable
+from hubbub.sources.loads import UpsertTable, id_range
 from hubbub.streaming.runner import RunningJob, keep_current, start_loading, start_stateful
 
 _BURSTS_SCHEMA = "original BIGINT, burst_start TIMESTAMP, burst_end TIMESTAMP, posts BIGINT, bare_retweets BIGINT"
 _ALERTS_SCHEMA = "original BIGINT, alert_at TIMESTAMP, reactions BIGINT, controversiality DOUBLE"
-_MOMENTS_SCHEMA = (
-    "original BIGINT, created_at TIMESTAMP, reactions BIGINT, positive BIGINT, negative BIGINT, neutral BIGINT"
-)
+_MOOD = ("reactions", *SIDES)
+_TOTALS_SCHEMA = ", ".join(f"{name} BIGINT" for name in ("original", *_MOOD))
+_BY_ORIGINAL = id_range("original")
 
 
 def export_posts(posts: DataFrame, database: PostsDatabase, folder: str, interval: str | None = None) -> RunningJob:
@@ -76,14 +76,13 @@ def keep_bursts(posts: DataFrame, folder: str, interval: str | None = None, gap_
     Spark's session windows need a watermark, which would drop late rows. So the table itself is the state: a batch
     is merged with the stored bursts of its originals, and replaces them.
     """
-    bursts = UpsertTable(posts.sparkSession, f"{folder}/table", _BURSTS_SCHEMA, key=["original"])
+    bursts = UpsertTable(posts.sparkSession, f"{folder}/table", _BURSTS_SCHEMA, ["original"], part=_BY_ORIGINAL)
 
     def store(batch: DataFrame, load: str) -> None:
         pieces = burst_pieces(batch, gap_seconds)
         if not bursts.is_new():
             pieces = materialize(pieces)
-            stored = lookup_join(bursts.read(), pieces.select("original"), ["original"], "left_semi")
-            pieces = pieces.unionByName(stored)
+            pieces = pieces.unionByName(bursts.rows_of(pieces.select("original")))
         bursts.upsert(merge_bursts(pieces, gap_seconds), load)
 
     needed = posts.select("text", "created_at", "reply_to", "retweet_of")
@@ -99,22 +98,41 @@ def keep_alerts(
 ) -> RunningJob:
     """Keep one alert per discussion, at the moment when it first was both large and divided.
 
-    A late reaction can move or withdraw an alert, so the mood per instant is kept in a table. A discussion whose
-    alert lies before all its new reactions cannot change and is not looked at again, which spares the viral ones.
+    A late reaction can move or withdraw an alert, so the mood per instant is kept beside each discussion's totals.
+    A batch goes back only as far as its oldest new reaction, and not at all where the alert lies before that.
     """
-    moments = AppendTable(posts.sparkSession, f"{folder}/moments", _MOMENTS_SCHEMA)
-    alerts = UpsertTable(posts.sparkSession, f"{folder}/table", _ALERTS_SCHEMA, key=["original"])
+    spark = posts.sparkSession
+    moments = UpsertTable(spark, f"{folder}/moments", f"{_TOTALS_SCHEMA}, created_at TIMESTAMP", [], part=_BY_ORIGINAL)
+    totals = UpsertTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, ["original"], part=_BY_ORIGINAL)
+    alerts = UpsertTable(spark, f"{folder}/table", _ALERTS_SCHEMA, ["original"], part=_BY_ORIGINAL)
+
+    def recent_history(unsettled: DataFrame) -> DataFrame:
+        """The moments from each discussion's ``oldest_news`` on, the first of them with all earlier ones added."""
+        oldest = unsettled.groupBy(F.expr(_BY_ORIGINAL)).agg(F.unix_micros(F.min("oldest_news"))).collect()
+        since = F.timestamp_micros(F.lit(min((time for _, time in oldest), default=0)))
+        stored = moments.read_parts([part for part, _ in oldest]).where(F.col("created_at") >= since)
+        recent = lookup_join(stored, unsettled, ["original"], rereadable=True).where("created_at >= oldest_news")
+        recent = materialize(recent.drop("oldest_news"))
+        taken_back = recent.selectExpr("original", *(f"-{name} AS {name}" for name in _MOOD))
+        earlier = totals.rows_of(unsettled.select("original")).unionByName(taken_back).groupBy("original")
+        starts = unsettled.withColumnRenamed("oldest_news", "created_at")
+        return recent.unionByName(materialize(earlier.agg(*sums(*_MOOD)).join(starts, "original")))
 
     def store(new_reactions: DataFrame, load: str) -> None:
-        moments.append(mood_moments(new_reactions), load)
-        history, withdrawn = moments.read(), None
+        if alerts.has(load):
+            return
+        history = new = materialize(mood_moments(new_reactions))
+        moments.upsert(new, load)
+        added = new.drop("created_at").unionByName(totals.rows_of(new.select("original")))
+        totals.upsert(added.groupBy("original").agg(*sums(*_MOOD)), load)
+        withdrawn = None
         if not alerts.is_new():
-            news = moments.read_load(load).groupBy("original").agg(F.min("created_at").alias("oldest_news"))
-            standing = news.join(alerts.read(), "original", "left")
+            news = new.groupBy("original").agg(F.min("created_at").alias("oldest_news"))
+            standing = news.join(alerts.rows_of(new.select("original")), "original", "left")
             unsettled = materialize(standing.where("alert_at IS NULL OR oldest_news <= alert_at"))
-            history = lookup_join(history, unsettled.select("original"), ["original"], "left_semi")
+            history = recent_history(unsettled.select("original", "oldest_news"))
             withdrawn = unsettled.where("alert_at IS NOT NULL")
         alerts.upsert(first_alerts(history, min_reactions, min_controversiality), load, withdrawn)
 
     distinct = reactions(timed(posts)).select("original", "created_at", "positive_score")
-    return RunningJob(start_stateful(distinct, store, moments.has, folder, interval, mode="append"), alerts.read)
+    return RunningJob(start_stateful(distinct, store, alerts.has, folder, interval, mode="append"), alerts.read)

@@ -5,7 +5,6 @@ match are kept in a table by day instead, and each batch is joined to the days w
 """
 
 import math
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +12,13 @@ from pyspark.sql import functions as F
 from hubbub.functions.times import DAY, parse_post_time
 from hubbub.operators.messages import decode
 from hubbub.operators.skew import drop_repeats, fits_broadcast, lookup_join, salted_join
-from hubbub.sources.loads import AppendTable
+from hubbub.sources.folders import materialize
+from hubbub.sources.loads import AppendTable, UpsertTable
 from hubbub.streaming.runner import RunningJob, start_stateful
 
 _ENDS_SCHEMA = "parent_id BIGINT, reply_id BIGINT, at TIMESTAMP"
 _MATCHES_SCHEMA = "reply_id BIGINT, parent_id BIGINT, replied_at TIMESTAMP, parent_at TIMESTAMP, delay_seconds BIGINT"
+_DAY_NUMBER = f"floor(unix_seconds(at) / {DAY})"
 
 
 def _ends(feed: DataFrame) -> DataFrame:
@@ -36,23 +37,18 @@ def _parents(ends: DataFrame) -> DataFrame:
     return ends.where("reply_id IS NULL").selectExpr("parent_id", "at AS parent_at")
 
 
-def _days_near(days: list[str], reach: int) -> list[str]:
-    numbers = {date.fromisoformat(day).toordinal() + offset for day in days for offset in range(-reach, reach + 1)}
-    return [date.fromordinal(number).isoformat() for number in sorted(numbers) if 0 < number <= date.max.toordinal()]
+def _new_matches(new: DataFrame, ends: UpsertTable, within_seconds: int) -> DataFrame:
+    """The matches that have at least one end in `new`, which is not yet among the stored `ends`."""
+    reach = math.ceil(within_seconds / DAY)
+    days = new.selectExpr(_DAY_NUMBER).distinct().collect()
+    old = ends.read_parts({day + offset for (day,) in days for offset in range(-reach, reach + 1)})
+    old_parents = _parents(old)
 
-
-def _new_matches(ends: AppendTable, load: str, within_seconds: int) -> DataFrame:
-    """The matches of which the newest load holds at least one end."""
-    new = ends.read_load(load)
-    days = _days_near(ends.days_of(load), math.ceil(within_seconds / DAY))
-    near = ends.read(with_folders=True).where(F.col("day").isin(days))
-    old_parents = _parents(near.where(F.col("load") != load))
-
-    to_new_parents = lookup_join(_replies(near), _parents(new), ["parent_id"])
+    to_new_parents = lookup_join(_replies(old.union(new)), _parents(new), ["parent_id"], rereadable=True)
     if fits_broadcast(new):
         to_old_parents = old_parents.join(F.broadcast(_replies(new)), "parent_id")
     else:
-        to_old_parents = salted_join(_replies(new), old_parents, ["parent_id"])
+        to_old_parents = salted_join(_replies(new), old_parents, ["parent_id"], rereadable=True)
     return (
         to_new_parents.unionByName(to_old_parents)
         .withColumn("delay_seconds", F.unix_seconds("replied_at") - F.unix_seconds("parent_at"))
@@ -62,12 +58,14 @@ def _new_matches(ends: AppendTable, load: str, within_seconds: int) -> DataFrame
 
 def match_replies(feed: DataFrame, folder: str, interval: str | None = None, within_seconds: int = DAY) -> RunningJob:
     """Append each reply that came within `within_seconds` of its parent, once, as soon as both have arrived."""
-    ends = AppendTable(feed.sparkSession, f"{folder}/ends", _ENDS_SCHEMA, dated_by="at")
+    ends = UpsertTable(feed.sparkSession, f"{folder}/ends", _ENDS_SCHEMA, key=[], part=_DAY_NUMBER)
     matches = AppendTable(feed.sparkSession, f"{folder}/table", _MATCHES_SCHEMA)
 
     def store(new_ends: DataFrame, load: str) -> None:
-        ends.append(new_ends, load)
-        matches.append(_new_matches(ends, load, within_seconds), load)
+        if not ends.has(load):
+            new = materialize(new_ends)
+            matches.append(_new_matches(new, ends, within_seconds), load)
+            ends.upsert(new, load)
 
     query = start_stateful(drop_repeats(_ends(feed)), store, ends.has, folder, interval, mode="append")
     return RunningJob(query, matches.read)

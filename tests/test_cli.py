@@ -5,10 +5,11 @@ import uuid
 import pytest
 
 from hubbub.cli import build_parser
-from hubbub.sources.database import PostsDatabase
+from hubbub.schemas import POST_COLUMNS
+from hubbub.sources.database import MetricsDatabase, PostsDatabase
 from hubbub.sources.loads import UpsertTable
-from tests.samples import QUOTING, reply
-from tests.support import assert_rows, feed_frame, post, posts_frame
+from tests.samples import LOOKUPS, QUOTING, reply
+from tests.support import assert_rows, feed_frame, post, posts_frame, write_tables
 
 
 @pytest.fixture
@@ -38,7 +39,22 @@ def test_from_landing_folder_to_page_and_database(spark, run, lookups, tmp_path,
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     for _ in range(2):
         run(f"export --posts {posts} --url {url} --out {tmp_path}/export")
+        run(f"export-metrics --posts {posts} --url {url} --connections 2")
     assert PostsDatabase(spark, url).read().count() == 3
+    assert_rows(MetricsDatabase(spark, url).read().select("tweet_id", "resonance"), [(100, 2), (200, 1)])
+
+    run(f"browse posts {posts} --where day='2021-03-10' --order id --page-size 1")
+    assert list(json.loads(capsys.readouterr().out)) == ["row_no", *POST_COLUMNS, "total"]
+
+
+def test_the_database_is_fed_without_address_tables_or_the_word_tables_that_models_replace(spark, run, tmp_path):
+    lookups = write_tables(tmp_path, gazetteer=LOOKUPS["gazetteer"], factcheck_sites=LOOKUPS["factcheck_sites"])
+    feed_frame(spark, [reply(id=1), reply(id=2, location="Old Harbour")]).write.parquet(f"{tmp_path}/inbox")
+    posts_frame(spark, []).write.parquet(f"{tmp_path}/history")
+    run(f"learn --posts {tmp_path}/history --out {tmp_path}/scorer")
+    url, models = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", f"--learned-scorer {tmp_path}/scorer --spacy ru m"
+    run(f"ingest-database --folder {tmp_path}/inbox --lookups {lookups} --url {url} --out {tmp_path}/out {models}")
+    assert_rows(PostsDatabase(spark, url).read().select("id", "country", "keywords"), [(1, "de", []), (2, None, [])])
 
 
 def test_the_upkeep_commands_read_one_anothers_tables(spark, run, lookups, tmp_path):

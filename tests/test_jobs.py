@@ -1,4 +1,3 @@
-import uuid
 from dataclasses import replace
 
 import pytest
@@ -6,7 +5,6 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hubbub.jobs import maintenance
-from hubbub.jobs.export import Export
 from hubbub.jobs.ingest import Ingest
 from hubbub.jobs.originals import Originals
 from hubbub.jobs.ranking import ingest_and_rank
@@ -15,17 +13,12 @@ from hubbub.operators.metrics import discussion_metrics
 from hubbub.operators.sentiment import ZeroShotScorer
 from hubbub.sources import catalog
 from hubbub.sources.archive import Archive
-from hubbub.sources.database import PostsDatabase
 from hubbub.sources.loads import posts_table
 from hubbub.sources.tables import read_feed, read_posts
 from tests.samples import AWKWARD_PAYLOADS, AWKWARD_POSTS, GOLDEN_POSTS, reply
 from tests.support import assert_rows, at, feed_frame, posts_frame, rows_of
 
 
-def new_database(spark) -> PostsDatabase:
-    return PostsDatabase(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
-
 def test_after_a_failure_every_message_is_stored_or_quarantined_once(spark, enrich, tmp_path):
     def broken_scorer(rows, text):
         raise OSError("the model cannot be loaded")
@@ -71,8 +64,13 @@ def test_a_day_that_changed_is_refused_rather_than_skipped(spark, enrich, tmp_pa
     archive, ingest = Archive(spark, str(tmp_path / "archive")), Ingest.into(spark, str(tmp_path), enrich)
     archive.add(feed_frame(spark, [reply(id=1)]))
     ingest.backfill(archive)
-    with pytest.raises(ValueError, match="already archived"):
-        archive.add(feed_frame(spark, [reply(id=1), reply(id=2)]))
+    for other in ([reply(id=1), reply(id=2)], [reply(id=2)], 3 * [reply(id=1)]):
+        with pytest.raises(ValueError, match="already archived"):
+            archive.add(feed_frame(spark, other))
+    equally_large = Archive(spark, str(tmp_path / "restored"))
+    equally_large.add(feed_frame(spark, [reply(id=2)]))
+    with pytest.raises(ValueError, match="has changed"):
+        ingest.backfill(equally_large)
     (tmp_path / "archive" / "received=2021-03-10" / "more.txt").write_text(reply(id=2))
     with pytest.raises(ValueError, match="has changed"):
         ingest.backfill(archive)
@@ -140,27 +138,3 @@ def test_the_sql_view_follows_a_table_that_the_ingest_job_writes(spark, tmp_path
         spark.catalog.refreshTable("followed_posts")
         assert_rows(spark.table("followed_metrics"), discussion_metrics(table.read()))
     assert spark.table("followed_metrics").dtypes == discussion_metrics(table.read()).dtypes
-
-
-def test_exported_rows_come_back_exactly_and_only_once(spark, tmp_path):
-    posts, export = posts_frame(spark, AWKWARD_POSTS), Export(new_database(spark), str(tmp_path))
-    export.store(posts, "a")
-    export.store(posts, "a")
-    assert_rows(export.read().drop("status"), posts)
-    assert_rows(export.quarantine.read().select("id", "status"), [(36, "text_too_long"), (37, "country_too_long")])
-
-
-def test_rows_that_a_repeated_task_staged_twice_do_not_reach_the_database(spark, monkeypatch):
-    stage, attempts = PostsDatabase._stage, []
-
-    def stage_with_a_repeat(database, posts, staging):
-        attempts.append(staging)
-        if len(attempts) == 1:
-            stage(database, posts.limit(3), staging)
-        return stage(database, posts, staging)
-
-    monkeypatch.setattr(PostsDatabase, "_stage", stage_with_a_repeat)
-    posts, database = posts_frame(spark, GOLDEN_POSTS), new_database(spark)
-    database.append(posts, "a")
-    assert len(attempts) == 2
-    assert_rows(database.read(), posts)

@@ -5,9 +5,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from hubbub.sources.folders import exists, materialize, scratch_folder, scratch_scope, shared_folder
-from hubbub.sources.loads import AppendTable, UpsertTable, posts_table
-from tests.support import assert_rows, at, frame, post, posts_frame
+from hubbub.sources import catalog, loads
+from hubbub.sources.folders import exists, materialize, names_in, scratch_folder, scratch_scope, shared_folder
+from hubbub.sources.loads import AppendTable, UpsertTable, posts_table, read_posts_at
+from hubbub.sources.tables import read_posts, split_off_last_day
+from tests.support import assert_rows, at, frame, plan_of, post, posts_frame
 
 SCHEMA = "key INT, value STRING"
 
@@ -51,9 +53,9 @@ def test_posts_lie_in_folders_by_utc_day_that_any_reader_can_open(spark, tmp_pat
     assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 100])
-def test_upserts_replace_and_withdraw_whole_keys(spark, tmp_path, snapshot_every):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every)
+@pytest.mark.parametrize("merge_every", [2, 3, 100])
+def test_upserts_replace_and_withdraw_whole_keys(spark, tmp_path, merge_every):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every)
     assert_rows(table.read(), [])
     table.upsert(frame(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e")], SCHEMA), "first-load")
     first_state = table.read()
@@ -66,6 +68,45 @@ def test_upserts_replace_and_withdraw_whole_keys(spark, tmp_path, snapshot_every
     assert first_state.count() == 5
 
 
+def test_a_filter_on_the_day_skips_folders_and_one_on_the_time_reaches_the_files(spark, tables, tmp_path):
+    posts_table(spark, str(tmp_path)).append(posts_frame(spark, [post(1), post(2, created_at=at(24))]), "a")
+    catalog.register_day_folders(spark, "posts_in_days", str(tmp_path))
+    for posts in (read_posts_at(spark, str(tmp_path)), spark.table("posts_in_days")):
+        one_day = posts.where("day = '2021-03-11'").select("id")
+        assert "PartitionFilters: [isnotnull(day" in plan_of(one_day)
+        assert_rows(one_day, [(2,)])
+    _, last_day = split_off_last_day(read_posts(spark, tables), "created_at")
+    assert "PushedFilters: [Or(GreaterThanOrEqual(created_at" in plan_of(last_day)
+
+
+def test_a_small_load_lists_and_opens_no_more_as_unrelated_history_grows(spark, tmp_path, monkeypatch):
+    table, listed = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every=4, part="key DIV 10"), []
+    wanted = materialize(frame(spark, [(1,)], "key INT"))
+
+    def spy(*arguments):
+        listed.extend(names := names_in(*arguments))
+        return names
+
+    monkeypatch.setattr(loads, "names_in", spy)
+    for number in range(10):
+        table.upsert(frame(spark, [(10 * number + 1, "x"), (10 * number + 2, "y")], SCHEMA), f"load{number}")
+        assert len({*table.rows_of(wanted).inputFiles()} - {*wanted.inputFiles()}) == 1
+    assert listed == []
+    assert_rows(table.rows_of(wanted), [(1, "x")])
+    assert {file.split("/")[-3] for file in table.read().inputFiles()} == {"4", "8", "9", "10"}
+
+
+def test_a_load_that_died_just_before_publishing_is_not_taken_for_done(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, key=[])
+    table.upsert(frame(spark, [(1, "a")], SCHEMA), "a")
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(loads.Draft, "publish")
+        table.upsert(frame(spark, [(1, "b")], SCHEMA), "b")
+    for load in ("c", "b", "c"):
+        table.upsert(frame(spark, [(1, load)], SCHEMA), load)
+    assert_rows(table.read(), [(1, "a"), (1, "b"), (1, "c")])
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 

@@ -1,15 +1,21 @@
 """Each delivery is taken in by a new start of the job, after a crash that makes it replay its last batch."""
 
 import os
+import random
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from hubbub.operators.geolocation import Atlas
 from hubbub.operators.metrics import discussion_metrics
+from hubbub.operators.reactions import reactions
+from hubbub.operators.timelines import first_alerts, mood_moments
 from hubbub.plans import streams
 from hubbub.plans.feed_sql import DECODED
 from hubbub.schemas import FEED_SCHEMA, POSTS_DDL
+from hubbub.sources.database import PostsDatabase
 from hubbub.sources.streams import folder_feed, posts_stream
 from hubbub.streaming import feed as feed_jobs
 from hubbub.streaming import posts as post_jobs
@@ -63,6 +69,34 @@ def test_ingest_neither_skips_nor_repeats(spark, enrich, tmp_path):
     assert_rows(quarantine.select("message_id", "reject_reason"), [(2, "bad_json"), (4, "not_interaction")])
 
 
+def test_the_database_gets_each_post_once_and_oversize_ones_are_set_aside(spark, enrich, tmp_path):
+    database = PostsDatabase(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    drill = Drill(spark, tmp_path, feed_jobs.ingest_into_database, enrich, database)
+    drill.messages([reply(id=1), reply(id=1), reply(id=2, text="x" * 501), "{oops"])
+    stored = drill.messages([reply(id=3)]).selectExpr("id", "length(text)", "status")
+    assert_rows(stored, [(1, 5, "exported"), (1, 5, "exported"), (2, 501, "text_too_long"), (3, 5, "exported")])
+    assert spark.read.parquet(str(tmp_path / "output" / "quarantine")).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (feed_jobs.ingest_posts, 2),
+        (feed_jobs.watch_health, 2),
+        (feed_jobs.drop_redeliveries, 4),
+        (feed_jobs.cache_locations, 1),
+        (match_replies, 2),
+    ],
+)
+def test_times_at_both_ends_of_the_calendar_stop_no_feed_stream(spark, enrich, tmp_path, job, rows):
+    times = ["Mon Jan 1 00:00:00 +0100 0001", "Fri Dec 31 23:59:59 -0100 9999"]
+    arguments = {feed_jobs.ingest_posts: [enrich], feed_jobs.cache_locations: [enrich.atlas]}.get(job, [])
+    drill = Drill(spark, tmp_path, job, *arguments)
+    drill.messages([payload(id=n, created_at=time) for n, time in enumerate(times)])
+    replies = [reply(id=10 + n, in_reply_to_status_id=n, created_at=time) for n, time in enumerate(times)]
+    assert drill.messages(replies).count() == rows
+
+
 def test_redeliveries_are_dropped_across_restarts(spark, tmp_path):
     drill = Drill(spark, tmp_path, feed_jobs.drop_redeliveries)
     drill.messages([payload(id=1), payload(id=None), "{oops"])
@@ -161,3 +195,15 @@ def test_late_rows_move_and_withdraw_alerts(spark, tmp_path):
     assert_rows(drill.posts(split), [(original, at(5, 9), 10, 1.0) for original in (1, 2, 3)])
     late = voices(1, 20, [0.9, 0.1], hour=1) + voices(2, 20, 11 * [0.5], hour=1) + voices(3, 20, 30 * [0.5], hour=6)
     assert_rows(drill.posts(late + split[:10]), [(1, at(5, 7), 10, 1.0), (3, at(5, 9), 10, 1.0)])
+
+
+def test_alerts_from_running_totals_equal_those_of_the_whole_history(spark, tmp_path):
+    chance, drill, so_far = random.Random(0), Drill(spark, tmp_path, post_jobs.keep_alerts), []
+    for first_minute in (0, 20, 10):
+        times = (at(0, first_minute + chance.randrange(15)) for _ in range(300))
+        delivery = [
+            post(n, reply_to=n % 50 << 46, created_at=time, positive_score=chance.choice([0.1, 0.5, 0.9]))
+            for n, time in enumerate(times)
+        ]
+        so_far += delivery
+        assert_rows(drill.posts(delivery), first_alerts(mood_moments(reactions(posts_frame(spark, so_far)))))

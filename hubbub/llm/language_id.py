@@ -75,7 +75,7 @@ class LanguageModel:
 def _sample(examples: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
     """Whole texts, drawn by hash at a rate per language that gives each an equal share of both bounds."""
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).selectExpr(
-        "lang", "text", "octet_length(text) AS size", "pmod(xxhash64(doc_id, text), 1e9) / 1e9 AS draw"
+        "lang", "text", "octet_length(text) AS size", "pmod(xxhash64(text), 1e9) / 1e9 AS draw"
     )
     usable = usable.where(F.col("size") <= max_bytes)
     totals = usable.groupBy("lang").agg(F.count("*"), F.sum("size"), F.min("draw"))
@@ -103,9 +103,9 @@ def train_language_model(
     predictions for short passages are right with this `precision`.
 
     Rows with a null language, without a letter or longer than `max_bytes` teach nothing; repeated rows count once.
-    ``doc_id`` may be null and only serves the draw. A model without any example calls every text undetermined.
+    Other columns are ignored. A model without any example calls every text undetermined.
     """
-    sample = _sample(examples.select("doc_id", "lang", "text"), max_examples, max_bytes)
+    sample = _sample(examples.select("lang", "text"), max_examples, max_bytes)
     # Embeddings start at zero, so that subwords that were never seen lower the confidence and favour no language.
     embeddings = np.zeros((DIMENSIONS, BUCKETS), np.float32)
     if not len(sample):

@@ -2,7 +2,7 @@
 
 The two halves of the vectors are quantised separately, and a cell is a pair of centroids. A query visits the cells in
 the order of their summed distance, until it has seen as many entries as its measured recall needs. These entries are
-then ranked by their exact products. The index is stored in shards of bounded size, to which the queries travel.
+then ranked by their exact products. The index is cut into shards of bounded size, to which the queries travel.
 """
 
 import heapq
@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import owners, ranges, starts_of
 from hubbub.operators.skew import lookup_join, top_per_group
-from hubbub.sources.folders import materialize, materialize_measuring
+from hubbub.sources.folders import materialize
 
 ENTRIES_PER_CELL = 32
 MAX_CENTROIDS = 1024
 
+TARGET_RECALL = 0.97
+MIN_RECALL = 0.92
+SAMPLED_QUERIES = 256
+
 # A task ranks about so many entries for about so many queries at a time.
 SHARD_ENTRIES = 16_384
 BLOCK_QUERIES = 1024
@@ -211,24 +215,29 @@ def _usable_queries(index: MultiIndex, queries: DataFrame) -> DataFrame:
     return usable_vectors(queries).where(F.size("vector") == dimension).toDF("query_id", "query")
 
 
-def calibrate(
-    index: MultiIndex, queries: DataFrame, count: int, recall: float = 0.97, sample: int = 256
-) -> tuple[int, float]:
-    """How many entries a query must see for this `recall`, and the recall measured with that many.
+def _brute_force(index: MultiIndex, queries: DataFrame, count: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """`SAMPLED_QUERIES` of the queries, drawn by hash, and their true neighbours from a pass over the whole index."""
+    drawn = _usable_queries(index, queries).orderBy(F.xxhash64("query_id", F.lit(seed))).limit(SAMPLED_QUERIES)
+    chosen, last_shard = materialize(drawn), max(index.cell_sizes.sum() - 1, 0) // index.shard_entries
+    return chosen, _rank(index, chosen.withColumn("shard", F.expr(f"explode(sequence(0L, {last_shard}L))")), count)
 
-    It is measured on `sample` of the queries, against a brute-force pass over the whole index.
-    """
-    chosen = materialize(_usable_queries(index, queries).orderBy(F.xxhash64("query_id")).limit(sample))
-    last_shard = max(index.cell_sizes.sum() - 1, 0) // index.shard_entries
-    truth = _rank(index, chosen.withColumn("shard", F.expr(f"explode(sequence(0L, {last_shard}L))")), count)
-    wanted = truth.groupBy("query_id").agg(F.collect_list("cell").alias("cells")).join(chosen, "query_id")
 
-    needed = []
-    for row in wanted.collect():
+def calibrate(index: MultiIndex, queries: DataFrame, count: int, recall: float = TARGET_RECALL) -> int:
+    """How many entries a query must see so that a sample of `queries` finds this share of its true neighbours."""
+    chosen, truth = _brute_force(index, queries, count, seed=0)
+    needed = [0]
+    for row in truth.groupBy("query_id").agg(F.collect_list("cell").alias("cells")).join(chosen, "query_id").collect():
         nearness = np.add.outer(*(book @ half for book, half in zip(index.codebooks, _halves(np.array(row.query)))))
-        needed += [index.cell_sizes[nearness.ravel() > nearness.flat[cell]].sum() + 1 for cell in row.cells]
-    candidates = max(int(np.quantile(needed or [0], recall, method="higher")), count + 1)
-    return candidates, float(np.mean(np.array(needed or [0]) <= candidates))
+        needed += [index.cell_sizes[nearness.ravel() > nearness.flat[cell]].sum() for cell in row.cells]
+    return int(np.quantile(needed, recall, method="higher")) + 1
+
+
+def measure_recall(index: MultiIndex, queries: DataFrame, found: DataFrame, count: int) -> float:
+    """The share of the true neighbours that are `found`, on a sample that is drawn apart from that of `calibrate`."""
+    _, truth = _brute_force(index, queries, count, seed=1)
+    wanted = materialize(truth.select("query_id", "vec_id"))
+    total = wanted.count()
+    return found.join(F.broadcast(wanted), wanted.columns).count() / total if total else 1.0
 
 
 def search(index: MultiIndex, queries: DataFrame, count: int, candidates: int) -> DataFrame:
@@ -241,8 +250,18 @@ def search(index: MultiIndex, queries: DataFrame, count: int, candidates: int) -
     return _rank(index, probes, count).select("query_id", "rank", "vec_id", "score")
 
 
-def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int, recall: float = 0.97) -> DataFrame:
-    """`build_index`, `calibrate` and `search` in one go, with the recall that was measured as ``sample_recall``."""
+def nearest_neighbours(
+    embeddings: DataFrame, queries: DataFrame, count: int, recall: float = TARGET_RECALL, min_recall: float = MIN_RECALL
+) -> DataFrame:
+    """`build_index`, `calibrate` for `recall`, and `search`, with the result of `measure_recall` as ``sample_recall``.
+
+    As long as that is below `min_recall`, the search is repeated with twice as many candidates.
+    """
     index = build_index(embeddings)
-    candidates, measured = calibrate(index, queries, count, recall)
-    return search(index, queries, count, candidates).withColumn("sample_recall", F.lit(measured))
+    candidates = calibrate(index, queries, count, recall)
+    while True:
+        found = materialize(search(index, queries, count, candidates))
+        measured = measure_recall(index, queries, found, count)
+        if measured >= min_recall or candidates >= index.cell_sizes.sum():
+            return found.withColumn("sample_recall", F.lit(measured))
+        candidates *= 2

@@ -54,9 +54,16 @@ def test_clustered_vectors_need_few_candidates_and_a_crowded_cell_is_split(spark
     table = frame(spark, vectors.items(), EMBEDDINGS)
     index, asked = build_index(table, training_vectors=500), table.where("vec_id % 150 = 1")
     assert max(count for _, count in index.entries.groupBy("shard").count().collect()) < 300
-    candidates, _ = calibrate(index, asked, 5)
+    candidates, expected = calibrate(index, asked, 5), exact_neighbours(vectors, range(1, 3000, 150), 5)
     assert candidates < 600
-    assert recall(search(index, asked, 5, candidates).collect(), exact_neighbours(vectors, range(1, 3000, 150), 5)) >= 0.9
+    assert recall(search(index, asked, 5, candidates).collect(), expected) >= 0.9
+
+
+def test_a_search_that_misses_too_much_is_widened(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(600, 32)).tolist()))
+    table = frame(spark, vectors.items(), EMBEDDINGS)
+    found = nearest_neighbours(table, table.where("vec_id < 20"), 10, recall=0.75, min_recall=0.85).collect()
+    assert recall(found, exact_neighbours(vectors, range(20), 10)) >= 0.85
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):

@@ -30,6 +30,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), row_key())
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """``(key, doc_id, text)`` in the types that Python tasks expect."""
+    return docs.select(row_key(), F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add to `docs` the list column `name` of `findings`, which has at most one row per `row_key`.
 

@@ -26,7 +26,8 @@ OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
 _ISC_GRANT = """
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"""
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted"""
 
 _ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
 
@@ -110,5 +111,5 @@ def known_texts() -> list[tuple[str, str]]:
 
 def notice_parts() -> tuple[list[str], list[tuple[str, str]]]:
     """The openings of notices, and ``(licence, ending)``. Any opening goes with any ending."""
-    openings = [f"{subject} {verb} under {word} " for subject, verb, word in product(_SUBJECTS, _VERBS, ("", "a", "the"))]
+    openings = [" ".join(words) for words in product(_SUBJECTS, _VERBS, ("under ", "under a ", "under the "))]
     return openings, [(licence, name + noun) for licence, name in _names() for noun in ("", " License")]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import ranges, slices, starts_of
-from hubbub.llm.documents import keyed_rows, row_key
+from hubbub.llm.documents import keyed_rows, keyed_texts
 from hubbub.llm.minhash import MinHash, shingle_sets
 from hubbub.llm.words import chunks
 from hubbub.operators.graphs import find_components
@@ -58,7 +58,7 @@ def sketch(docs: DataFrame, shingle_words: int, minhash: MinHash) -> DataFrame:
                 )
 
     schema = "key binary, doc_id bigint, n_shingles bigint, digest binary, signature array<long>, buckets array<long>"
-    return docs.select(row_key(), F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(sketches, schema)
+    return keyed_texts(docs).mapInArrow(sketches, schema)
 
 
 def _lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -88,13 +88,10 @@ def _covering_tiles(members: DataFrame, share: Column) -> DataFrame:
         F.expr("ceil(sum(share) - max(share)) AS height"),
         F.expr("ceil(sum(share)) AS width"),
     )
-    tiles = """
-        array_union(
-            transform(sequence(0, height - 1), y -> y * width + pmod(xxhash64(node), width)),
-            if(component = largest, array(), transform(sequence(0, width - 1), x -> pmod(hash(node), height) * width + x))
-        )
-    """
-    return _lookup(members, materialize(shapes.where("height > 0")), "group").withColumn("tile", F.explode(F.expr(tiles)))
+    down = "transform(sequence(0, height - 1), y -> y * width + pmod(xxhash64(node), width))"
+    across = "transform(sequence(0, width - 1), x -> pmod(hash(node), height) * width + x)"
+    tiles = F.expr(f"array_union({down}, if(component = largest, array(), {across}))")
+    return _lookup(members, materialize(shapes.where("height > 0")), "group").withColumn("tile", F.explode(tiles))
 
 
 def _gather(tiled: DataFrame, *fields: str) -> DataFrame:
@@ -102,7 +99,9 @@ def _gather(tiled: DataFrame, *fields: str) -> DataFrame:
     return tiled.groupBy("group", "tile").agg(members).where("size(members) > 1").select("members")
 
 
-def _candidate_pairs(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[tuple[pa.StructArray, np.ndarray]]:
+def _candidate_pairs(
+    batches: Iterator[pa.RecordBatch], minhash: MinHash
+) -> Iterator[tuple[pa.StructArray, np.ndarray]]:
     """Each tile that has unconnected nodes which may be similar enough, with the matrix that marks these pairs."""
     lowest = minhash.lowest_estimate()
     for batch in batches:
@@ -178,7 +177,7 @@ def _components(nodes: DataFrame, docs: DataFrame, shingle_words: int, minhash:
     anchors = materialize(members.groupBy("node").agg(F.min("anchor").alias("anchor")))
     described = nodes.selectExpr("node", "node AS component", "key", "n_shingles", "signature")
     candidates = materialize(_lookup(described, anchors, "node"))
-    texts = materialize(_lookup(docs.select(row_key(), "text"), candidates, "key").dropDuplicates(["node"]))
+    texts = materialize(_lookup(keyed_texts(docs).drop("doc_id"), candidates, "key").dropDuplicates(["node"]))
 
     by_anchor = _overlapping_tiles(texts.withColumnRenamed("anchor", "group"))
     candidates = _merge(candidates.drop("key"), _confirm(by_anchor, shingle_words, minhash))
@@ -226,7 +225,9 @@ def near_duplicate_groups(
         return materialize(rows.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id"), lasting=True)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, minhash: MinHash = MinHash()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, minhash: MinHash = MinHash()
+) -> DataFrame:
     """One row, with all its columns, of each of the `near_duplicate_groups`: that with the smallest id.
 
     Null ids come last. Of rows that are equal in id and text one stays, also where the text is null or has no words.

@@ -18,7 +18,8 @@ from hubbub.llm.calibration import fit_temperature, fit_threshold, sigmoid
 from hubbub.llm.personal_formats import CUES, GENERATORS, KINDS, OTHER_CUES, UNITS, Generator
 
 # Each feature counts the matches of a pattern: in the span, in the text before it, or in the text after it.
-_FORMAT = (r"(?s).", "[0-9]", "[0-9]+", "[0-9]{4}", "[A-Za-z]", " ", "-", r"\.", "[/:]", r"[(\[]", r"^\+", "^0", "^[3-6]")
+_CONTENT = ("(?s).", "[0-9]", "[0-9]+", "[0-9]{4}", "[A-Za-z]", "^0", "^[3-6]")
+_SEPARATORS = (" ", "-", r"\.", "[/:]", r"[(\[]", r"^\+")
 _TOUCHING_BEFORE = (r"[\p{L}\p{N}]\z", r"\w[.,:/-]\z", r"[0-9)+] ?\z")
 _TOUCHING_AFTER = (r"^[\p{L}\p{N}]", r"^[.,:/-]\w", r"^ [0-9]")
 
@@ -47,7 +48,7 @@ def _proposals(text: Column, generator: Generator) -> Column:
 
 def _features(proposal: Column) -> Column:
     patterns = {
-        "value": _FORMAT,
+        "value": (*_CONTENT, *_SEPARATORS),
         "before": (*_TOUCHING_BEFORE, _announced_by(OTHER_CUES)),
         "after": (*_TOUCHING_AFTER, f"^ ?{_any_of(UNITS)}"),
     }
@@ -64,7 +65,8 @@ def candidates(text: Column) -> Column:
         return F.when(text.rlike(hint), proposals).otherwise(F.array())
 
     def describe(proposal: Column) -> Column:
-        kind, strict = (F.lit([getattr(g, name) for g in GENERATORS])[proposal["generator"]] for name in ("kind", "strict"))
+        kind = F.lit([generator.kind for generator in GENERATORS])[proposal["generator"]]
+        strict = F.lit([generator.strict for generator in GENERATORS])[proposal["generator"]]
         return F.struct(
             kind.alias("kind"),
             proposal["match"]["start"].alias("start"),
@@ -96,8 +98,10 @@ class PersonalDataModel:
             log_odds = self.trees.log_odds_column(candidate["features"]) / self.temperature
             return candidate.withField("probability", 1 / (1 + F.exp(-log_odds))).dropFields("features")
 
-        weighed = F.transform(candidates(text), weigh)
-        return spans.drop_covered(F.filter(weighed, lambda s: s["certain"] | (s["probability"] >= thresholds[s["kind"]])))
+        def is_selected(span: Column) -> Column:
+            return span["certain"] | (span["probability"] >= thresholds[span["kind"]])
+
+        return spans.drop_covered(F.filter(F.transform(candidates(text), weigh), is_selected))
 
 
 def train_personal_data_model(

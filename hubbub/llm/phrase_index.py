@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import distinct_pairs, owners, ranges, slices, starts_of
-from hubbub.llm.documents import row_key
+from hubbub.llm.documents import keyed_texts
 from hubbub.llm.words import NOT_ALPHANUMERIC, Words, chunks, split_words
 from hubbub.operators.skew import running_totals
 from hubbub.sources.folders import materialize
@@ -69,8 +69,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
                     }
                 )
 
-    texts = docs.select(row_key(), F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    texts.mapInArrow(invert, _SEGMENT_SCHEMA).write.options(**_FILE_OPTIONS).parquet(path)
+    keyed_texts(docs).mapInArrow(invert, _SEGMENT_SCHEMA).write.options(**_FILE_OPTIONS).parquet(path)
     return docs.sparkSession.read.schema(_SEGMENT_SCHEMA).parquet(path)
 
 
@@ -92,7 +91,8 @@ def _windows(items: pa.Table, width: int) -> _Windows:
         for offset in range(width)
     ]
     windows = np.unique(np.column_stack([item, *columns]), axis=0)
-    return _Windows(words.vocabulary.cast(pa.binary()), items["item_id"].combine_chunks(), windows[:, 0], windows[:, 1:])
+    item_ids = items["item_id"].combine_chunks()
+    return _Windows(words.vocabulary.cast(pa.binary()), item_ids, windows[:, 0], windows[:, 1:])
 
 
 class _Segment:

@@ -64,10 +64,14 @@ def _fill(cells: list[_Cell], capacity: int, shards: int) -> tuple[list[int], se
 
 def _minimax_cuts(ends: DataFrame, total: int, shards: int) -> list[int]:
     """The ends of the shards. They are exact once neither the capacity nor the one below it rests on a guess."""
+
+    def is_feasible(capacity: int) -> bool:
+        return _fill(cells, capacity, shards)[0][-1] == total
+
     cells, guessed = [], {_Cell(0, total, total.bit_length())}
     while guessed:
         cells = sorted({*cells} - guessed | {*_subdivide(ends, guessed)})
-        capacity = bisect_left(range(total + 1), True, lo=1, key=lambda size: _fill(cells, size, shards)[0][-1] == total)
+        capacity = bisect_left(range(total + 1), True, lo=1, key=is_feasible)
         cuts, guessed = _fill(cells, capacity, shards)
         guessed |= _fill(cells, capacity - 1, shards)[1]
     return cuts

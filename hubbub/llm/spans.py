@@ -69,12 +69,11 @@ def _reach(ordered: Column) -> Column:
 def drop_covered(spans: Column) -> Column:
     """Order the spans by start, and drop those that lie within another unless they are marked ``certain``."""
 
-    def uncovered(ordered: Column) -> Column:
-        return let(
-            _reach(ordered), lambda reach: F.filter(ordered, lambda span, at: span["certain"] | (span["end"] > reach[at]))
-        )
+    def uncovered(ordered: Column, reach: Column) -> Column:
+        return F.filter(ordered, lambda span, at: span["certain"] | (span["end"] > reach[at]))
 
-    return let(sorted_by(spans, lambda span: [span["start"], -span["end"], ~span["certain"]]), uncovered)
+    by_start = sorted_by(spans, lambda span: [span["start"], -span["end"], ~span["certain"]])
+    return let(by_start, lambda ordered: let(_reach(ordered), lambda reach: uncovered(ordered, reach)))
 
 
 def replace(text: Column, spans: Column, marker: Callable[[Column], Column]) -> Column:

@@ -23,7 +23,9 @@ def test_phrases_and_near_phrases_among_few_words_equal_a_plain_scan(spark, tmp_
     index = build_index(documents(spark, texts).coalesce(2), str(tmp_path / "index"), segment_bytes=1000)
     assert index.count() > 5
     windows = windows_by_first_word(items, 4)
-    expected = [(n, len(index_words(text)), *hits(text, windows, 0), *hits(text, windows, 2)) for n, text in enumerate(texts)]
+    expected = [
+        (n, len(index_words(text)), *hits(text, windows, 0), *hits(text, windows, 2)) for n, text in enumerate(texts)
+    ]
     assert_rows(summarize(index, search(index, frame(spark, items, ITEMS), width=4, slop=2)), expected)
 
 
@@ -40,7 +42,7 @@ def test_odd_rows_and_odd_items(spark):
     clean = [(1, None), (2, ""), (None, "fine"), (3, "fine"), (3, "fine")]
     dirty = [(3, "a leak"), (3, "a leak"), (None, f"{prose(400_000, 1)} {question}")]
     docs = with_clashing_columns(frame(spark, clean + dirty, DOCUMENTS))
-    measured = measure_contamination(docs, with_clashing_columns(items)).select("doc_id", "n_words", "n_hit", "item_ids")
+    measured = measure_contamination(docs, with_clashing_columns(items)).drop("n_near", "near_item_ids")
     untouched = [(doc_id, len(index_words(text)), 0, []) for doc_id, text in clean]
     assert_rows(measured, [*untouched, (3, 2, 1, []), (3, 2, 1, []), (None, 400_012, 12, [1])])
     assert_rows(drop_contaminated(docs, items), with_clashing_columns(frame(spark, clean, DOCUMENTS)))

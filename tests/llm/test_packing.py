@@ -41,8 +41,10 @@ def sequence_count(rows, capacity: int) -> int:
 @pytest.mark.parametrize("file", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_exactly_the_ids_of_the_whole_text(spark, file):
     chance = random.Random(0)
-    noise = ["".join(chance.choices("aB's \n\t́  \x1cΣİ1🔥.<|>", k=40)) for _ in range(200)]
-    rows = [*enumerate([*noise, None, "", " ", "a<|endoftext|> b", prose(20_000, 1), "x" * 5000]), (None, "no"), (0, "no")]
+    characters = "aBé's \n\t\u0301\u00a0\u2003\x1cΣİЖ1🔥.<|>"
+    noise = ["".join(chance.choices(characters, k=40)) for _ in range(500)]
+    texts = [*noise, None, "", " ", "a<|endoftext|> b", prose(20_000, 1), "x" * 5000]
+    rows = [*enumerate(texts), (None, "no id"), (0, "the same id")]
     pieces = tokenize(with_clashing_columns(frame(spark, rows, DOCUMENTS)).coalesce(2), tokenizer_file(file), 16)
     assert_rows(pieces, expected_pieces(rows, file, 16))
 

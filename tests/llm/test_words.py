@@ -24,7 +24,8 @@ def test_folded_words_end_at_the_punctuation_of_any_script():
 def test_equal_ngrams_and_no_others_have_equal_hashes():
     vocabulary = ["abé", "bé", "a", "🔥abéab"]
     hashes, counts = character_ngrams(pa.array(vocabulary, pa.large_binary()), range(2, 4))
-    ngrams = {f"<{word}>"[at : at + size] for word in vocabulary for size in (2, 3) for at in range(len(word) + 3 - size)}
+    marked = [f"<{word}>" for word in vocabulary]
+    ngrams = {word[at : at + size] for word in marked for size in (2, 3) for at in range(len(word) + 1 - size)}
     assert counts.tolist() == [8, 6, 4, 14]
     assert len(set(hashes)) == len(ngrams) + len(vocabulary)
 

@@ -30,6 +30,9 @@ COLUMN_WIDTHS = {"text": 500, "lang": 10, "country": 10}
 
 _STAGING_ATTEMPTS = 3
 
+# How the names of the tables begin that the jobs make for themselves. No other table is ever dropped.
+_OWN_PREFIX = "hubbub_rows_"
+
 
 @dataclass(frozen=True)
 class _Dialect:
@@ -115,7 +118,7 @@ class DatabaseTable:
     def _staged(self, rows: DataFrame, keep: bool = False) -> Iterator[str]:
         """A new table with exactly `rows`. It is dropped on exit; with `keep`, only after an error."""
         for _ in range(_STAGING_ATTEMPTS):
-            staging, kept = f'"staging_{uuid.uuid4().hex}"', False
+            staging, kept = f'"{_OWN_PREFIX}{uuid.uuid4().hex}"', False
             try:
                 expected = self._stage(rows, staging)
                 with self._transaction() as statement:
@@ -242,7 +245,7 @@ class MetricsDatabase(DatabaseTable):
         rows = metrics.select(StructType.fromDDL(METRICS_SCHEMA).names)
         with self._staged(rows, keep=True) as current, self._transaction() as statement:
             self._create_ledger(statement)
-            recorded = statement.executeQuery(f"SELECT name FROM {self._ledger}")
+            recorded = statement.executeQuery(f"SELECT name FROM {self._ledger} WHERE name LIKE '\"{_OWN_PREFIX}%'")
             previous = recorded.getString(1) if recorded.next() else None
             if previous and not self._dialect.replaces_views:
                 statement.executeUpdate(f"DROP VIEW {self._target}")

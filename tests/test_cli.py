@@ -52,7 +52,8 @@ def test_the_database_is_fed_without_address_tables_or_the_word_tables_that_mode
     feed_frame(spark, [reply(id=1), reply(id=2, location="Old Harbour")]).write.parquet(f"{tmp_path}/inbox")
     posts_frame(spark, []).write.parquet(f"{tmp_path}/history")
     run(f"learn --posts {tmp_path}/history --out {tmp_path}/scorer")
-    url, models = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", f"--learned-scorer {tmp_path}/scorer --spacy ru m"
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    models = f"--learned-scorer {tmp_path}/scorer --spacy ru m"
     run(f"ingest-database --folder {tmp_path}/inbox --lookups {lookups} --url {url} --out {tmp_path}/out {models}")
     assert_rows(PostsDatabase(spark, url).read().select("id", "country", "keywords"), [(1, "de", []), (2, None, [])])
 

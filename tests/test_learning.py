@@ -130,7 +130,8 @@ def test_an_eleventh_keyword_can_decide_the_topic(spark):
     leading = [post(copy, reply_to=n, keywords=[f"common{k}" for k in range(10)]) for n in range(20) for copy in (1, 2)]
     eleventh = [post(3, reply_to=n, keywords=[("vote", "zoo")[n % 2]]) for n in range(20)]
     assigned = topics.assign_topics(posts_frame(spark, leading + eleventh), topics=2)
-    assert_rows(assigned.groupBy("topic").agg(F.count("*"), F.sum(F.col("original") % 2)).drop("topic"), [(10, 0), (10, 10)])
+    summary = assigned.groupBy("topic").agg(F.count("*"), F.sum(F.col("original") % 2))
+    assert_rows(summary.drop("topic"), [(10, 0), (10, 10)])
 
 
 def test_every_discussion_of_the_posts_gets_a_topic_whose_totals_add_up(spark, tables):
@@ -138,5 +139,6 @@ def test_every_discussion_of_the_posts_gets_a_topic_whose_totals_add_up(spark, t
     sizes = f"SELECT original, count(*) AS resonance FROM ({INTERACTIONS}) GROUP BY original"
     assert_matches_sql(found.select("original", "resonance"), sizes, tables)
     totals = found.groupBy("topic").agg(F.count("*"), F.sum("resonance"), F.avg("controversiality"))
-    assert_rows(found.select("topic", "topic_discussions", "topic_resonance", "topic_controversiality").distinct(), totals)
+    stated = found.select("topic", "topic_discussions", "topic_resonance", "topic_controversiality")
+    assert_rows(stated.distinct(), totals)
     assert found.where("topic_keywords <> ''").select("topic").distinct().count() == topics.TOPICS

@@ -81,7 +81,7 @@ class WordCountingPipeline:
 
     def __call__(self, texts, labels, hypothesis_template):
         assert all(len(f"{text} {hypothesis_template}".split()) <= self.model_max_length for text in texts)
-        return [{"labels": labels[::-1], "scores": [float("good" not in text), float("good" in text)]} for text in texts]
+        return [{"labels": labels[::-1], "scores": ["good" not in text, "good" in text]} for text in texts]
 
 
 def test_a_transformers_model_reads_a_long_text_to_its_end(monkeypatch):

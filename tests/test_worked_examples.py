@@ -116,7 +116,10 @@ EXPECTED = {
         ("lyon", 1, "fr", 1, 1, 0),
         ("rome", 1, "it", 0, 0, 0),
     ],
-    "unresolved_locations": [("far rock", 1, 1, "Far Rock", "no_country"), ("the moon", 2, 3, "the,  moon", "no_address")],
+    "unresolved_locations": [
+        ("far rock", 1, 1, "Far Rock", "no_country"),
+        ("the moon", 2, 3, "the,  moon", "no_address"),
+    ],
 }
 
 

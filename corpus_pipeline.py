@@ -4,6 +4,8 @@ Each stage takes the documents that the one before kept. All but the last return
 Null ids, null texts, repeated rows and empty tables pass through every stage as its docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from hubbub.llm.credentials import redact_secrets
 from hubbub.llm.decontamination import drop_contaminated
 from hubbub.llm.documents import read_corpus_table, read_documents
 from hubbub.llm.near_duplicates import drop_near_duplicates
-from hubbub.llm.packing import pack
+from hubbub.llm.packing import assemble_sequences, pack
 from hubbub.llm.queries import TOKENIZER, toxicity_model
 from hubbub.llm.tokens import tokenize, tokenizer_file
 from hubbub.llm.toxicity import drop_toxic
+from hubbub.session import build_session
 from hubbub.sources.folders import materialize, scratch_scope
 
 
@@ -76,3 +79,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir), lasting=name == STAGES[-1][0])
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder of documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -25,6 +25,14 @@ _CHUNK_BYTES = 1 << 19
 _STEPS = 300
 _LEARNING_RATE = 0.1
 
+# An n-gram deserves a weight if the loss falls faster with it than the penalty rises, by at least this factor.
+_TOLERANCE = 1.25
+
+
+def _places(ngrams: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each n-gram in `known`, or -1."""
+    return pc.index_in(ngrams, pa.array(known)).fill_null(-1).to_numpy()
+
 
 def _present_ngrams(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a text and an n-gram in it, as places in `texts` and in the third result.
@@ -37,7 +45,7 @@ def _present_ngrams(texts: pa.Array, known: np.ndarray | None = None) -> tuple[n
         encoded = pa.array(ngrams).dictionary_encode()
         known, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     else:
-        places = pc.index_in(ngrams, pa.array(known)).fill_null(-1).to_numpy()
+        places = _places(ngrams, known)
         per_word = np.bincount(owners(per_word)[places >= 0], minlength=len(per_word))
         places = places[places >= 0]
     text, word = distinct_pairs(owners(words.counts), words.ids)
@@ -80,27 +88,32 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     return chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id")
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch["text"], _CHUNK_BYTES):
-            row, ngram, ngrams = _present_ngrams(batch["text"][part])
-            counts = np.bincount(2 * ngram + batch["toxic"][part].to_numpy()[row], minlength=2 * len(ngrams))
-            yield pa.record_batch({"ngram": ngrams, "clean": counts[::2], "toxic": counts[1::2]})
-
-
-def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams with the strongest ratios, and these ratios.
+def _weigh_ngrams(examples: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Every ``ngram`` with its log-count ``ratio``, and the ``slope`` of the loss of `model` in its scaled feature.
 
     The clean counts are brought to the scale of the toxic ones before 1 is added to both, so that an n-gram that
     was hardly seen has a ratio near 0 however unequal the classes are.
     """
-    partial = examples.mapInArrow(_count_ngrams, "ngram bigint, clean bigint, toxic bigint")
-    summed = partial.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch["text"], _CHUNK_BYTES):
+                toxic, (row, ngram, ngrams) = batch["toxic"][part].to_numpy(), _present_ngrams(batch["text"][part])
+                weights = np.append(model.weights, 0)[_places(ngrams, model.ngrams)]
+                errors = sigmoid(model.bias + np.bincount(row, weights[ngram], len(toxic))) - toxic
+                counts = np.bincount(2 * ngram + toxic[row], minlength=2 * len(ngrams))
+                error = np.bincount(ngram, errors[row], len(ngrams)).astype(float)
+                yield pa.record_batch({"ngram": ngrams, "clean": counts[::2], "toxic": counts[1::2], "error": error})
+
+    partial = examples.mapInArrow(count, "ngram bigint, clean bigint, toxic bigint, error double")
+    summed = partial.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic", "error")))
     counts, totals = materialize_measuring(summed, clean=F.sum("clean"), toxic=F.sum("toxic"))
-    scale = (totals["toxic"] or 1) / (totals["clean"] or 1)
-    ratios = counts.select("ngram", F.log((F.col("toxic") + 1) / (F.col("clean") * scale + 1)).alias("ratio"))
-    strongest = ratios.orderBy(F.abs("ratio").desc(), "ngram").limit(max_features).toArrow()
-    return strongest["ngram"].to_numpy(), strongest["ratio"].to_numpy()
+    ratio = F.log((F.col("toxic") + 1) / (F.col("clean") * ((totals["toxic"] or 1) / (totals["clean"] or 1)) + 1))
+    return counts.select("ngram", ratio.alias("ratio"), (ratio * F.col("error")).alias("slope"))
+
+
+def _strongest(ngrams: DataFrame, by: str, count: int) -> pa.Table:
+    return ngrams.orderBy(F.round(F.abs(by), 9).desc(), "ngram").limit(count).select("ngram", "ratio").toArrow()
 
 
 def _feature_lists(examples: DataFrame, ngrams: np.ndarray) -> pa.Table:
@@ -141,12 +154,13 @@ def _regress(examples: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_features: int = 4096, penalty: float = 1.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, penalty: float = 1.0, ngrams_per_pass: int = 4096
 ) -> ToxicityModel:
     """Learn from the texts of `docs` that `labels` ``(doc_id, toxic)`` marks with 0 or 1.
 
-    At most `max_examples` whole documents are used, at most half of them of each class. Spark counts their n-grams,
-    and only the occurrences of the `max_features` strongest are gathered for the regression.
+    At most `max_examples` whole documents are used, at most half of them of each class. Every n-gram of theirs can
+    get a weight, but few need one. So the regression starts from those with the strongest ratios. Spark then tests
+    all others against its errors, and brings in up to `ngrams_per_pass` at a time until none would improve it.
 
     Null ids, null labels and labels without a document are ignored, as are all other columns. An id counts once:
     as toxic if any of its labels says so, and with the greatest of its texts. Without toxic examples, as with empty
@@ -154,9 +168,17 @@ def train_toxicity(
     """
     with scratch_scope():
         examples = materialize(_examples(docs, labels, max_examples // 2))
-        ngrams, ratios = _log_count_ratios(examples, max_features)
-        weights, bias = _regress(_feature_lists(examples, ngrams), ratios, penalty)
-    return ToxicityModel(ngrams[weights != 0], (weights * ratios)[weights != 0], bias)
+        untaught = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
+        working = _strongest(_weigh_ngrams(examples, untaught), "ratio", ngrams_per_pass)
+        while True:
+            ngrams, ratios = working["ngram"].to_numpy(), working["ratio"].to_numpy()
+            weights, bias = _regress(_feature_lists(examples, ngrams), ratios, penalty)
+            model = ToxicityModel(ngrams[weights != 0], (weights * ratios)[weights != 0], bias)
+            helpful = _weigh_ngrams(examples, model).where(F.abs("slope") > _TOLERANCE * penalty)
+            outside = helpful.join(docs.sparkSession.createDataFrame(working), "ngram", "anti")
+            if not len(entering := _strongest(outside, "slope", ngrams_per_pass)):
+                return model
+            working = pa.concat_tables([working, entering])
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -41,6 +41,14 @@ def test_odd_rows_are_judged_on_their_text_alone(spark, model):
     assert "Exchange" not in plan_of(drop_toxic(docs, model))
 
 
+def test_ngrams_outside_the_first_working_set_are_brought_in(spark):
+    insults = [INSULT, INSULT, "quuxfeg", "", "", "", "", ""]
+    docs = documents(spark, [f"{prose(30, n)} {insults[n % 8]}" for n in range(200)])
+    labels = frame(spark, [(n, int(n % 8 < 3)) for n in range(200)], LABELS)
+    learnt = train_toxicity(docs, labels, ngrams_per_pass=20)
+    assert_rows(drop_toxic(documents(spark, ["kalo", INSULT, "quuxfeg"]), learnt), [(0, "kalo")])
+
+
 def test_a_model_without_examples_calls_nothing_toxic(spark):
     untaught = train_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert drop_toxic(documents(spark, [INSULT, None]), untaught).count() == 2

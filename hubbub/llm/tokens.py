@@ -1,9 +1,11 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import os
+import re
+import string
+import struct
 import uuid
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +22,11 @@ SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 1000
-_SPACING_PROBE = " It's  two\twords,\n\nnaïve \u0301 ΟΔΟΣ 12 3.\r\n'll\v(x)\f"
+_CHUNK_BYTES = 2 << 20
+_PROBE = " It's  two\twords,\n\nNaïve?! \u0301 ΟΔΟΣ camelCase 12 3.\r\n'll\v(x) dogs' ok\f"
+
+# The Latin, Greek and Cyrillic letters lie below this code point. None of them composes with another letter.
+_ALPHABETS_END = 0x530
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,34 +34,57 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class _Encoder:
-    """A tokenizer that encodes each distinct word only once, provided that it ignores the spacing between words."""
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Encoder(dict):
+    """A tokenizer that remembers the ids of each word, provided that a probe shows it to ignore their spacing.
+
+    Normalising and splitting a word takes three times as long as the subword model. So it is done once per letter,
+    and a word of nothing but letters goes straight to the model.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._by_word = self._whole(_SPACING_PROBE) == self._word_by_word(pa.array([_SPACING_PROBE]))[0]
+        self._subwords = self._tokenizer.model.tokenize
+        alone = {c: "".join(self._pieces(c)) for c in map(chr, range(_ALPHABETS_END)) if c.isalpha()}
+        self._spelling = {ord(c): own for c, own in alone.items() if self._pieces(f"a{c}{c}a") == [f"a{own}{own}a"]}
+        self._plain = re.compile(f"([ {''.join(map(chr, self._spelling))}]+)([{re.escape(string.punctuation)}]*)")
+        probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        self._by_word = self._whole(probe) == self._word_by_word(pa.array([probe]))[0]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         return self._word_by_word(texts) if self._by_word else [self._whole(text or "") for text in texts.to_pylist()]
 
+    def __missing__(self, word: bytes) -> bytes:
+        plain = self._plain.fullmatch(text := word.decode())
+        if not plain:
+            ids = self._whole(text)
+        elif marks := len(plain[2]):
+            ids = self[word[:-marks]] + self[word[-marks:]]
+        else:
+            ids = _packed([token.id for token in self._subwords(text.translate(self._spelling))])
+        self[word] = ids
+        return ids
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts, WHITESPACE)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        for new in batched([word for word in vocabulary if word not in self._known], _WORDS_PER_CALL):
-            found = self._tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, ID_TYPE).tobytes()
-            edges = (np.searchsorted(found.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize).tolist()
-            self._known.update((word, ids[start:end]) for word, start, end in zip(new, edges, edges[1:]))
-        encoded = pa.array([self._known[word] for word in vocabulary], pa.large_binary()).take(words.ids)
+        known = [self[word] for word in words.vocabulary.to_numpy(zero_copy_only=False)]
         # The words met last are the likeliest to be rare.
-        while len(self._known) > _CACHED_WORDS:
-            self._known.popitem()
+        for _ in range(len(self) - _CACHED_WORDS):
+            self.popitem()
+        encoded = pa.array(known, pa.large_binary()).take(words.ids)
         by_text = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(words.counts)), encoded)
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
@@ -79,7 +107,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, piece_tokens: int = SEQUENCE_
         if ModelCache.get(cache_key) is None:
             ModelCache.add(cache_key, _Encoder(definition.value).encode)
         for batch in batches:
-            for part in chunks(batch["text"]):
+            for part in chunks(batch["text"], _CHUNK_BYTES):
                 encoded = [ids + ending for ids in ModelCache.get(cache_key)(batch["text"][part])]
                 pieces = [ids[at : at + piece_bytes] for ids in encoded for at in range(0, len(ids), piece_bytes)]
                 counts = np.array([-(-len(ids) // piece_bytes) for ids in encoded])

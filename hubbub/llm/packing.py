@@ -20,6 +20,7 @@ from hubbub.sources.folders import materialize, materialize_measuring, scratch_s
 
 _MOST_INJECTED_BINS = 24
 _DISSOLVED_BINS = 3
+_ISLANDS_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -119,8 +120,10 @@ def _place(short: DataFrame, pool_count: int, capacity: int, effort: Evolution)
     islanders = pools.selectExpr(
         "pool", f"explode(sequence(0, {effort.islands - 1})) AS island", "members.length AS lengths"
     )
+    # An island is few bytes but much work, so Spark is not left to size the tasks.
+    tasks = max(short.sparkSession.sparkContext.defaultParallelism, pool_count * effort.islands // _ISLANDS_PER_TASK)
     for epoch in range(effort.epochs):
-        islanders = _epoch(islanders, epoch, capacity, effort)
+        islanders = _epoch(islanders.repartition(tasks, "pool", "island"), epoch, capacity, effort)
     best = islanders.groupBy("pool").agg(F.expr("min(struct(bins, evenness, packing)).packing AS bin"))
 
     binned = pools.join(best.hint("merge"), "pool").selectExpr("pool", "inline(arrays_zip(members, bin))")

@@ -52,7 +52,7 @@ def fit_country_model(located: DataFrame) -> DataFrame:
 
 def predict_countries(replies: DataFrame, model: DataFrame) -> DataFrame:
     """``(id, predicted_country)`` for the replies in a language that the model knows."""
-    evidence = lookup_join(_word_uses(replies).drop("country"), model, ["lang", "word"])
+    evidence = lookup_join(_word_uses(replies).drop("country"), model, ["lang", "word"], rereadable=True)
     scores = evidence.groupBy("id", "country").agg(F.expr("round(max(log_prior) + sum(weight), 9) AS score"))
     return scores.groupBy("id").agg(F.expr("min(struct(-score AS doubt, country)).country AS predicted_country"))
 

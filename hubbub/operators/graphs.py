@@ -117,7 +117,7 @@ def label_groups(nodes: DataFrame, edges: DataFrame, node: str, weight: str) ->
         F.expr("count(*) AS members"),
         F.expr(f"sum({weight}) AS group_weight"),
     )
-    return lookup_join(members, materialize(groups), ["component"]).drop("component")
+    return lookup_join(members, materialize(groups), ["component"], rereadable=True).drop("component")
 
 
 def _waves(weighted: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -130,7 +130,9 @@ def _waves(weighted: DataFrame, count: int) -> Iterator[DataFrame]:
     def carriers(wave: DataFrame | None) -> DataFrame:
         if wave is None:
             return weighted.where(has_target).withColumn("amount", F.lit(1.0))
-        return wave.join(F.broadcast(relaying), "source") if small else lookup_join(relaying, wave, ["source"])
+        if small:
+            return wave.join(F.broadcast(relaying), "source")
+        return lookup_join(relaying, wave, ["source"], rereadable=True)
 
     wave = None
     for numbers in batched(range(1, count + 1), _BROADCAST_STEPS if small else 1):
@@ -163,6 +165,6 @@ def influence(edges: DataFrame, iterations: int = INFLUENCE_ITERATIONS, damping:
 
     base = f"double(1 - {damping})"
     credits = nodes.selectExpr("node", "in_links", f"{base} AS influence")
-    for waves in _waves(lookup_join(edges, senders, ["source"]), iterations):
+    for waves in _waves(lookup_join(edges, senders, ["source"], rereadable=True), iterations):
         credits = credits.union(waves.selectExpr("source", "0L", f"amount * if(number = {iterations}, 1, {base})"))
     return credits.groupBy("node").agg(*sums("in_links", "influence"))

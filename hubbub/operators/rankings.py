@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hubbub.functions.posts import is_reaction, side
 from hubbub.operators.metrics import daily_metrics, discussion_metrics, most_controversial_first
 from hubbub.operators.reactions import by_keyword, credited, reactions, timed
-from hubbub.operators.skew import lookup_join, number_rows, top_per_group
+from hubbub.operators.skew import number_rows, top_per_group
 from hubbub.sources.folders import materialize
 
 
@@ -21,7 +21,7 @@ def top_discussions(posts: DataFrame, count: int = 100, keywords: int = 5) -> Da
     ranking = F.row_number().over(Window.orderBy(*most_controversial_first())).alias("ranking")
     top = materialize(leaders.select(ranking, "tweet_id", "resonance", "controversiality", "controversiality_adjusted"))
 
-    their_rows = lookup_join(credited(posts), top.selectExpr("tweet_id AS original"), ["original"], "left_semi")
+    their_rows = credited(posts).join(F.broadcast(top.selectExpr("tweet_id AS original")), "original", "left_semi")
     uses = by_keyword(reactions(their_rows, keep_keywords=True)).groupBy("original", "keyword").count()
     words = (
         top_per_group(uses, ["original"], [F.desc("count"), "keyword"], keywords)

@@ -54,10 +54,8 @@ def closest_entries(
         _shared_characters(threshold),
     ).toDF("word", "token")
     scored = candidates.withColumn("similarity", jaro_similarity("word", "token", halve_transpositions))
-    # Scores are stored so that a salted lookup, which reads its rows twice, does not compute them twice.
-    close = materialize(scored.where(F.col("similarity") >= threshold))
     return (
-        lookup_join(close, gazetteer, ["token"])
+        lookup_join(scored.where(F.col("similarity") >= threshold), gazetteer, ["token"])
         .groupBy("word")
         .agg(F.expr("min(struct(-similarity AS distance, tier, token, code)) AS best"))
         .selectExpr("word", "best.token", "best.tier", "best.code AS country", "-best.distance AS similarity")

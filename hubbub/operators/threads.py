@@ -45,7 +45,8 @@ def conversations(posts: DataFrame) -> DataFrame:
     mentioned = posts.selectExpr("explode(array(id, reply_to, retweet_of)) AS post_id").dropna().distinct()
     members = with_component(mentioned, _links(posts), "post_id")
     sizes = materialize(members.groupBy("component").agg(F.count("*").alias("posts")))
-    return lookup_join(members, sizes, ["component"]).selectExpr("post_id", "component AS conversation_id", "posts")
+    sized = lookup_join(members, sizes, ["component"], rereadable=True)
+    return sized.selectExpr("post_id", "component AS conversation_id", "posts")
 
 
 def influence_ranks(posts: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def test_influence_equals_the_plain_iteration(spark, either_size):
     assert_rows(found, [(node, in_links[node], rank) for node, rank in ranks.items()])
 
 
-def test_conversations_equal_a_flood_fill(spark, tables):
+def test_conversations_equal_a_flood_fill(spark, tables, either_size):
     rows = sql_over(tables).sql("SELECT id, reply_to, retweet_of FROM stored_posts").fetchall()
     links = [(id, target) for id, *targets in rows for target in targets if None not in (id, target)]
     groups = brute_force.components({value for row in rows for value in row} - {None}, links)
@@ -44,7 +44,7 @@ def test_conversations_equal_a_flood_fill(spark, tables):
     assert_rows(threads.conversation_components(spark, tables), expected)
 
 
-def test_keyword_communities_equal_a_flood_fill(spark, tables):
+def test_keyword_communities_equal_a_flood_fill(spark, tables, either_size):
     pairs = sql_over(tables).sql(KEYWORD_PAIRS).fetchall()
     links = [(a, b) for a, b, together, of_a, of_b, _ in pairs if 5 * together >= of_a + of_b - together]
     held = {a: n for a, _, _, n, _, _ in pairs} | {b: n for _, b, _, _, n, _ in pairs}

@@ -1,9 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hubbub.operators import graphs, skew
 from hubbub.operators.subjects import pairs_within
+from hubbub.plans import geo, models
 from hubbub.sources.folders import materialize
 from hubbub.sources.tables import stored_within
 from hubbub.streaming.runner import start_loading
@@ -38,6 +41,16 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark, skewed, monkeypat
     assert "SortMergeJoin" in plan_of(skew.lookup_join(skewed, stored, ["key"]))
 
 
+def test_queries_without_sql_give_the_same_rows_without_broadcasts(spark, tables, request):
+    queries = [geo.fuzzy_lookup, geo.fuzzy_place_match, geo.location_spelling_clusters, models.discussion_topics]
+    queries += [models.forecast_controversy, models.forecast_discussion_size, models.infer_missing_country]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        with_broadcasts = list(pool.map(lambda query: rows_of(query(spark, tables)), queries))
+        request.getfixturevalue("as_if_large")
+        list(pool.map(lambda query, rows: assert_rows(query(spark, tables), rows), queries, with_broadcasts))
+    assert all(with_broadcasts)
+
+
 def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
     many_rows = spark.range(5_000_000).selectExpr("1L AS key")
     long_rows = spark.range(2_000).selectExpr("id AS key", "array(struct(repeat('x', 50000))) AS value")

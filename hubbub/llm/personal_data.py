@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hubbub.llm import spans
 from hubbub.llm.boosting import BoostedTrees, fit_trees
 from hubbub.llm.calibration import fit_temperature, fit_threshold, sigmoid
+from hubbub.llm.personal_examples import invented_examples
 from hubbub.llm.personal_formats import CUES, GENERATORS, KINDS, OTHER_CUES, UNITS, Generator
 
 # Each feature counts the matches of a pattern: in the span, in the text before it, or in the text after it.
@@ -134,13 +135,17 @@ def train_personal_data_model(
     return PersonalDataModel(trees, temperature, thresholds)
 
 
-def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
-    """Add ``personal_data``, the model's spans.
+def _spans(docs: DataFrame, model: PersonalDataModel | None) -> Column:
+    return (model or train_personal_data_model(invented_examples(docs.sparkSession))).spans(F.col("text"))
+
+
+def find_personal_data(docs: DataFrame, model: PersonalDataModel | None = None) -> DataFrame:
+    """Add ``personal_data``, the spans of `model`; by default of the one that `invented_examples` teach.
 
     Each row is judged on its text alone, so null ids and repeats make no difference. A column of the same name is
     replaced, all others stay, and an empty table stays empty.
     """
-    return docs.withColumn("personal_data", model.spans(F.col("text")))
+    return docs.withColumn("personal_data", _spans(docs, model))
 
 
 def _kind_in_brackets(span: Column) -> Column:
@@ -148,7 +153,7 @@ def _kind_in_brackets(span: Column) -> Column:
 
 
 def redact_personal_data(
-    docs: DataFrame, model: PersonalDataModel, marker: Callable[[Column], Column] = _kind_in_brackets
+    docs: DataFrame, model: PersonalDataModel | None = None, marker: Callable[[Column], Column] = _kind_in_brackets
 ) -> DataFrame:
     """`docs` with every span of `find_personal_data` replaced in ``text``, such as by ``[EMAIL]``. Null stays null."""
-    return docs.withColumn("text", spans.replace(F.col("text"), model.spans(F.col("text")), marker))
+    return docs.withColumn("text", spans.replace(F.col("text"), _spans(docs, model), marker))

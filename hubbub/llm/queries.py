@@ -13,8 +13,7 @@ from hubbub.llm.licences import scan_licences
 from hubbub.llm.multi_index import nearest_neighbours
 from hubbub.llm.near_duplicates import near_duplicate_groups
 from hubbub.llm.packing import pack
-from hubbub.llm.personal_data import find_personal_data, train_personal_data_model
-from hubbub.llm.personal_examples import invented_examples
+from hubbub.llm.personal_data import find_personal_data
 from hubbub.llm.sharding import assign_shards
 from hubbub.llm.spans import sorted_by
 from hubbub.llm.tokens import tokenize, tokenizer_file
@@ -119,8 +118,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document, by a model learnt from invented sentences."""
-    found = find_personal_data(read_documents(spark, data_dir), train_personal_data_model(invented_examples(spark)))
+    """The personal data in each document: what is well-formed, and what else the default model selects."""
+    found = find_personal_data(read_documents(spark, data_dir))
     certain = [generator.kind for generator in personal_formats.GENERATORS if generator.strict]
     return _span_report(found, "personal_data", personal_formats.KINDS, certain).drop("personal_data")
 

@@ -139,6 +139,10 @@ class UpsertTable:
     merge_every: int = 8
     part: str | None = None
 
+    def __post_init__(self):
+        if self.merge_every < 2:
+            raise ValueError("it takes at least two folders to merge")
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "UpsertTable":
         """The table that some job keeps at `path`, whose layout is recorded beside its schema."""

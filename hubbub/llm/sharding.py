@@ -2,7 +2,7 @@
 
 The groups are laid end to end on an axis of bytes, and a shard may end wherever a group does. The capacity is found
 by binary search, where a capacity is feasible if filling each shard greedily reaches the end. The search does not see
-all group ends. It sees the axis as a few cells, and has Spark subdivide only those in which a greedy cut falls.
+all group ends. It sees the axis as a few cells, and has Spark subdivide only those in which a cut falls.
 """
 
 from bisect import bisect_left, bisect_right
@@ -17,8 +17,9 @@ from hubbub.sources.folders import materialize, materialize_measuring, scratch_s
 
 ROW_OVERHEAD_BYTES = 8
 
-# A cell is divided into 2 ** CELL_BITS, so one pass gathers at most twice that many cells per shard.
+# A pass divides a few cells per shard, each into 2 ** CELL_BITS; into fewer, down to 8, if there are many of them.
 CELL_BITS = 10
+_CELLS_PER_PASS = 1 << 16
 
 _ROWS_PER_STRETCH = 1 << 16
 
@@ -36,45 +37,76 @@ class _Cell(NamedTuple):
 
 
 def _subdivide(ends: DataFrame, cells: set[_Cell]) -> list[_Cell]:
+    step = min(max((_CELLS_PER_PASS // len(cells)).bit_length() - 1, 3), CELL_BITS)
+
     def finer(bits: int) -> Column:
         numbers = ", ".join(f"{cell.first >> bits}L" for cell in cells if cell.bits == bits)
-        return F.when(F.expr(f"shiftright(end, {bits}) IN ({numbers})"), max(bits - CELL_BITS, 0))
+        return F.when(F.expr(f"shiftright(end, {bits}) IN ({numbers})"), max(bits - step, 0))
 
     inside = ends.select("end", F.coalesce(*map(finer, {cell.bits for cell in cells})).alias("bits")).dropna()
     parts = inside.groupBy("bits", F.expr("shiftright(end, bits)")).agg(F.min("end"), F.max("end"))
     return [_Cell(first, last, bits) for bits, _, first, last in parts.collect()]
 
 
-def _fill(cells: list[_Cell], capacity: int, shards: int) -> tuple[list[int], set[_Cell]]:
-    """Where each greedily filled shard ends, and the cells within which such an end is only a guess."""
-    cuts, guessed, position = [], set(), 0
-    while len(cuts) < shards and position < cells[-1].last:
-        limit = position + capacity
-        reached = bisect_right(cells, limit, key=lambda cell: cell.first)
-        if not reached or cells[reached - 1].last == position:
-            position = cells[reached].first
-        elif limit < cells[reached - 1].last:
-            guessed.add(cells[reached - 1])
-            position = limit
-        else:
-            position = cells[reached - 1].last
-        cuts.append(position)
-    return cuts, guessed
-
-
-def _minimax_cuts(ends: DataFrame, total: int, shards: int) -> list[int]:
-    """The ends of the shards. They are exact once neither the capacity nor the one below it rests on a guess."""
-
-    def is_feasible(capacity: int) -> bool:
-        return _fill(cells, capacity, shards)[0][-1] == total
-
-    cells, guessed = [], {_Cell(0, total, total.bit_length())}
+class _Axis:
+    """What is known of the group ends. Within a cell any place is taken for one, and the cell noted as `guessed`."""
+
+    def __init__(self, cells: set[_Cell]):
+        self._cells = sorted({_Cell(0, 0, 0), *cells})
+        self._total = self._cells[-1].last
+        self.guessed: set[_Cell] = set()
+
+    def _around(self, place: int) -> tuple[int, int]:
+        """The nearest end up to `place`, and the nearest from there on."""
+        place = min(max(place, 0), self._total)
+        number = bisect_right(self._cells, place, key=lambda cell: cell.first) - 1
+        cell = self._cells[number]
+        if place > cell.last:
+            return cell.last, self._cells[number + 1].first
+        if cell.first < place < cell.last:
+            self.guessed.add(cell)
+        return place, place
+
+    def _latest_end(self, start: int, capacity: int) -> int:
+        end, _ = self._around(start + capacity)
+        return end if end > start else self._around(start + 1)[1]
+
+    def _earliest_start(self, end: int, capacity: int) -> int:
+        _, start = self._around(end - capacity)
+        return start if start < end else self._around(end - 1)[0]
+
+    def is_feasible(self, capacity: int, shards: int) -> bool:
+        reached = 0
+        for _ in range(shards):
+            reached = self._latest_end(reached, capacity)
+        return reached == self._total
+
+    def cuts(self, capacity: int, shards: int) -> list[int]:
+        """Where the shards begin. Each takes an even share of the rest, as far as a feasible `capacity` allows."""
+        earliest = [self._total]
+        for _ in range(shards - 1):
+            earliest.append(self._earliest_start(earliest[-1], capacity))
+        cuts = [0]
+        for later in range(shards - 1, 0, -1):
+            ideal = cuts[-1] + (self._total - cuts[-1]) // (later + 1) + 1
+            below, above = self._around(ideal)
+            nearest = below if cuts[-1] < below and ideal - below <= above - ideal else above
+            cuts.append(min(max(nearest, earliest[later]), self._latest_end(cuts[-1], capacity)))
+        return cuts
+
+
+def _minimax_cuts(ends: DataFrame, total: int, shards: int) -> set[int]:
+    """The ends between shards. They are exact once neither they nor the capacity below theirs rest on a guess."""
+    cells, guessed = set(), {_Cell(0, total, total.bit_length())}
     while guessed:
-        cells = sorted({*cells} - guessed | {*_subdivide(ends, guessed)})
-        capacity = bisect_left(range(total + 1), True, lo=1, key=is_feasible)
-        cuts, guessed = _fill(cells, capacity, shards)
-        guessed |= _fill(cells, capacity - 1, shards)[1]
-    return cuts
+        cells = cells - guessed | {*_subdivide(ends, guessed)}
+        axis = _Axis(cells)
+        capacity = bisect_left(range(total + 1), True, lo=1, key=lambda size: axis.is_feasible(size, shards))
+        axis.guessed.clear()
+        for tried in (capacity - 1, capacity):
+            axis.is_feasible(tried, shards)
+        cuts, guessed = axis.cuts(capacity, shards), axis.guessed
+    return {*cuts} - {0, total}
 
 
 def _first_rows(numbered: DataFrame, shards: int) -> list[int]:
@@ -86,7 +118,7 @@ def _first_rows(numbered: DataFrame, shards: int) -> list[int]:
             return [1]
         summed = running_totals(groups, [], "last_row", F.expr(f"last_row DIV {_ROWS_PER_STRETCH}"), ["size"])
         ends = materialize(summed.selectExpr("last_row", "size_so_far AS end"))
-        last_rows = ends.where(F.col("end").isin(_minimax_cuts(ends, measured["total"], shards)[:-1])).collect()
+        last_rows = ends.where(F.col("end").isin(_minimax_cuts(ends, measured["total"], shards))).collect()
     return [1, *sorted(row.last_row + 1 for row in last_rows)]
 
 
@@ -95,8 +127,8 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | None = None, siz
 
     Rows are ordered by `group`, then by id, and each shard takes a run of whole groups. By default the group is a
     digest of the text, which keeps copies together and mixes everything else, and `size` is `document_bytes`.
-    A group above the capacity gets a shard to itself and does not raise the capacity of the others. With few groups
-    the last shards may stay empty. The rows are shuffled once, and a large group or shard spans many tasks.
+    A group above the capacity gets a shard to itself and does not raise the capacity of the others. What room the
+    capacity leaves is spread over all shards. The rows are shuffled once, and a large group spans many tasks.
 
     A null text counts as empty, null groups are one group, null ids come first, and a size that is null or below 1
     counts as 1. Repeated rows get a slot each. Columns of the three names are replaced, all others stay, and an empty

@@ -35,6 +35,11 @@ def test_the_largest_shard_is_as_small_as_any_contiguous_cut_allows(spark, monke
     assert max(shard_sizes(placed).values()) == minimax_capacity(groups, shards)
 
 
+def test_spare_room_is_not_left_to_the_last_shards(spark):
+    sizes = shard_sizes(assign_shards(documents(spark, [f"{n:02d}" for n in range(100)]), 24).collect())
+    assert sorted(sizes.values()) == 20 * [40] + 4 * [50]
+
+
 def test_a_hot_group_spans_tasks_and_leaves_the_other_shards_even(spark):
     texts = [f"{n:04d}" if n % 3 else "copy" for n in range(900)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

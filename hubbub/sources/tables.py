@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder each, named ``NAME.parquet``, side by side in one folder."""
 
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _MAX_FILES_MEASURED = 256
 # What any field of a row takes in Spark's memory, beside the content of a string or a list.
 _FIELD_BYTES = 8
 
+_decoded_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -95,7 +98,10 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 def decoded_bytes(table: DataFrame) -> int:
     """About how much memory the rows of `table` take. Reads the table in one task, so its files should be small."""
-    return table.coalesce(1).agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+    if table not in _decoded_sizes:
+        [(size,)] = table.coalesce(1).agg(F.sum(_value_bytes(F.struct("*"), table.schema))).collect()
+        _decoded_sizes[table] = size or 0
+    return _decoded_sizes[table]
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import owners, ranges, starts_of
-from hubbub.llm.calibration import fit_temperature, fit_threshold, softmax
+from hubbub.llm.calibration import fit_temperature, softmax
 from hubbub.llm.words import character_ngrams, chunks, folded_words
 
 UNDETERMINED = "und"
@@ -27,6 +27,7 @@ _PASSAGES_PER_STEP = 128
 _LONGEST_PASSAGE = 32
 _LEARNING_RATE = 0.5
 _CALIBRATION_PASSAGES = 5000
+_LEAST_THRESHOLD = 0.6
 
 
 class _Subwords:
@@ -94,13 +95,14 @@ def train_language_model(
     max_examples: int = 20_000,
     max_bytes: int = 4 << 20,
     steps: int = 800,
-    precision: float = 0.995,
+    false_rejections: float = 0.02,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text`` by `steps` steps of stochastic gradient descent.
 
     The sample has at most `max_examples` whole texts, about `max_bytes` in all, and at least one of each language.
-    Every fifth text of a language is set aside to calibrate the probabilities, and to find the threshold above which
-    predictions for short passages are right with this `precision`.
+    Every fifth text of a language is set aside to calibrate the probabilities, and the threshold: it rejects the
+    share `false_rejections` of the right predictions for short passages. A target for the precision would be at the
+    mercy of the passages that are not in their document's language.
 
     Rows with a null language, without a letter or longer than `max_bytes` teach nothing; repeated rows count once.
     Other columns are ignored. A model without any example calls every text undetermined.
@@ -132,7 +134,8 @@ def train_language_model(
     hidden = _means(embeddings, *subwords.passages(texts, random))
     output /= fit_temperature(hidden @ output, classes[texts])
     chances = softmax(hidden @ output)
-    threshold = fit_threshold(chances.max(axis=1), chances.argmax(axis=1) == classes[texts], precision, floor=0.6)
+    when_right = np.append(chances.max(axis=1)[chances.argmax(axis=1) == classes[texts]], _LEAST_THRESHOLD)
+    threshold = max(float(np.quantile(when_right, false_rejections)), _LEAST_THRESHOLD)
     return LanguageModel(languages.tolist(), embeddings, output, threshold)
 
 

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -75,11 +76,10 @@ class MinHash:
 
         Two minima agree if none of their kept bits differs. Different minima do so by chance, which is taken out.
         """
-        words = self.permutations // 64
-        differing = np.zeros((len(left), len(right)), np.int32)
-        for word in range(words):
-            planes = zip(left.T[word::words].view(np.uint64), right.T[word::words].view(np.uint64))
-            differing += np.bitwise_count(np.bitwise_or.reduce([ours[:, None] ^ theirs for ours, theirs in planes]))
+        planes = self.bits, self.permutations // 64, -1
+        ours, theirs = (side.view(np.uint64).T.copy().reshape(planes) for side in (left, right))
+        unequal = reduce(np.bitwise_or, (own[:, :, None] ^ other[:, None] for own, other in zip(ours, theirs)))
+        differing = np.bitwise_count(unequal).sum(axis=0, dtype=np.int32)
         return self._corrected(self.permutations - differing)
 
     def lowest_estimate(self) -> float:

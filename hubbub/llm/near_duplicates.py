@@ -109,11 +109,16 @@ def _candidate_pairs(
         signatures = members.field("signature").flatten().to_numpy().reshape(len(members), -1)
         components, sizes = members.field("component").to_numpy(), members.field("n_shingles").to_numpy()
         for tile in map(slice, starts_of(counts), np.cumsum(counts)):
-            pairs = minhash.estimates(signatures[tile], signatures[tile]) >= lowest
-            large_enough = 100 * sizes[tile, None] >= minhash.percent * sizes[tile]
-            pairs &= (components[tile, None] != components[tile]) & large_enough & large_enough.T
-            if pairs.any():
-                yield members[tile], pairs
+            # Any one component can sit out as the first of a pair. If one has the majority, it is the median.
+            own = components[tile]
+            others = np.flatnonzero(own != np.sort(own)[len(own) // 2])
+            smaller, larger = (pick.outer(sizes[tile][others], sizes[tile]) for pick in (np.minimum, np.maximum))
+            likely = minhash.estimates(signatures[tile][others], signatures[tile]) >= lowest
+            likely &= (own[others, None] != own) & (100 * smaller >= minhash.percent * larger)
+            if likely.any():
+                pairs = np.zeros((len(own), len(own)), bool)
+                pairs[others] = likely
+                yield members[tile], pairs | pairs.T
 
 
 def _screen(tiled: DataFrame, minhash: MinHash) -> DataFrame:

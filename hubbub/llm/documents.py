@@ -5,6 +5,18 @@ from pyspark.sql import functions as F
 
 from hubbub.sources.tables import idles_cores, table_path
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches from now on, unless the session has a limit of its own.
+
+    A task holds several copies of its batch outside the heap, which by default comes to hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import owners, ranges, starts_of
 from hubbub.llm.calibration import fit_temperature, softmax
+from hubbub.llm.documents import limit_arrow_batches
 from hubbub.llm.words import character_ngrams, chunks, folded_words
 
 UNDETERMINED = "und"
@@ -146,6 +147,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is null or has no letter is undetermined, with a score of 0. A column of the same name is replaced, all others
     stay, and an empty table stays empty.
     """
+    limit_arrow_batches(docs.sparkSession)
     embeddings = docs.sparkSession.sparkContext.broadcast(model.embeddings)
     codes, output, threshold = [*model.languages, UNDETERMINED], model.output, model.threshold
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import ranges, slices, starts_of
-from hubbub.llm.documents import keyed_rows, keyed_texts
+from hubbub.llm.documents import keyed_rows, keyed_texts, limit_arrow_batches
 from hubbub.llm.minhash import MinHash, shingle_sets
 from hubbub.llm.words import chunks
 from hubbub.operators.graphs import find_components
@@ -57,6 +57,7 @@ def sketch(docs: DataFrame, shingle_words: int, minhash: MinHash) -> DataFrame:
                     }
                 )
 
+    limit_arrow_batches(docs.sparkSession)
     schema = "key binary, doc_id bigint, n_shingles bigint, digest binary, signature array<long>, buckets array<long>"
     return keyed_texts(docs).mapInArrow(sketches, schema)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import distinct_pairs, owners, ranges, slices, starts_of
-from hubbub.llm.documents import keyed_texts
+from hubbub.llm.documents import keyed_texts, limit_arrow_batches
 from hubbub.llm.words import NOT_ALPHANUMERIC, Words, chunks, split_words
 from hubbub.operators.skew import running_totals
 from hubbub.sources.folders import materialize
@@ -69,6 +69,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
                     }
                 )
 
+    limit_arrow_batches(docs.sparkSession)
     keyed_texts(docs).mapInArrow(invert, _SEGMENT_SCHEMA).write.options(**_FILE_OPTIONS).parquet(path)
     return docs.sparkSession.read.schema(_SEGMENT_SCHEMA).parquet(path)
 

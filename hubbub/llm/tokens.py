@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from hubbub.llm.arrays import owners, ranges
+from hubbub.llm.documents import limit_arrow_batches
 from hubbub.llm.words import WHITESPACE, chunks, split_words
 
 SEQUENCE_TOKENS = 2048
@@ -99,6 +100,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, piece_tokens: int = SEQUENCE_
     A null or empty text is one piece with nothing but `end_id`. Every row is encoded, with a null or repeated id
     too. Other columns are ignored, and an empty table gives no pieces.
     """
+    limit_arrow_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     cache_key = uuid.uuid5(uuid.NAMESPACE_OID, definition.value)
     ending, piece_bytes = np.array(end_id, ID_TYPE).tobytes(), piece_tokens * ID_TYPE.itemsize

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hubbub.llm.arrays import distinct_pairs, owners, ranges, starts_of
 from hubbub.llm.calibration import sigmoid
+from hubbub.llm.documents import limit_arrow_batches
 from hubbub.llm.words import character_ngrams, chunks, folded_words
 from hubbub.sources.folders import materialize, materialize_measuring, scratch_scope
 
@@ -166,6 +167,7 @@ def train_toxicity(
     as toxic if any of its labels says so, and with the greatest of its texts. Without toxic examples, as with empty
     tables, the model calls nothing toxic.
     """
+    limit_arrow_batches(docs.sparkSession)
     with scratch_scope():
         examples = materialize(_examples(docs, labels, max_examples // 2))
         untaught = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
@@ -183,4 +185,5 @@ def train_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below `threshold`, unchanged. Each row is judged on its own text, repeats included."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.where(model.score("text") < threshold)

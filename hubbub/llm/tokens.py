@@ -46,8 +46,8 @@ class _Encoder(dict):
     and a word of nothing but letters goes straight to the model.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._subwords = self._tokenizer.model.tokenize
@@ -106,11 +106,13 @@ def tokenize(docs: DataFrame, tokenizer_path: str, piece_tokens: int = SEQUENCE_
     ending, piece_bytes = np.array(end_id, ID_TYPE).tobytes(), piece_tokens * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps one tokenizer, since each leaves some memory behind. The words go with the task.
         if ModelCache.get(cache_key) is None:
-            ModelCache.add(cache_key, _Encoder(definition.value).encode)
+            ModelCache.add(cache_key, Tokenizer.from_str(definition.value))
+        encoder = _Encoder(ModelCache.get(cache_key))
         for batch in batches:
             for part in chunks(batch["text"], _CHUNK_BYTES):
-                encoded = [ids + ending for ids in ModelCache.get(cache_key)(batch["text"][part])]
+                encoded = [ids + ending for ids in encoder.encode(batch["text"][part])]
                 pieces = [ids[at : at + piece_bytes] for ids in encoded for at in range(0, len(ids), piece_bytes)]
                 counts = np.array([-(-len(ids) // piece_bytes) for ids in encoded])
                 numbers = ranges(np.zeros_like(counts), counts)

@@ -77,12 +77,12 @@ class DatabaseTable:
 
     @classmethod
     def of_session(cls, spark: SparkSession, table: str) -> Self:
-        """In the database of the session's settings; in local mode by default one that lives in this process."""
+        """In the database of the session's settings; in local mode by default one of its own in this process."""
         url = spark.conf.get(URL_SETTING, None)
         if not url and not is_local(spark):
             raise RuntimeError(f"set {URL_SETTING} to the JDBC address of a database that all executors reach")
         connections = int(spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS)))
-        return cls(spark, url or "jdbc:derby:memory:hubbub;create=true", table, connections=connections)
+        return cls(spark, url or f"jdbc:derby:memory:{table};create=true", table, connections=connections)
 
     @property
     def _dialect(self) -> _Dialect:
@@ -96,9 +96,14 @@ class DatabaseTable:
     def _ledger(self) -> str:
         return f'"{self.table}_loads"'
 
-    def _create_ledger(self, statement) -> None:
-        if not _has_table(statement, self._ledger):
-            statement.executeUpdate(f"CREATE TABLE {self._ledger} (name VARCHAR(160) PRIMARY KEY)")
+    def _create_missing(self, table: str, columns: str) -> None:
+        """Each in a transaction of its own: two jobs that read the catalog after changing it can deadlock."""
+        with self._transaction() as statement:
+            if not _has_table(statement, table):
+                statement.executeUpdate(f"CREATE TABLE {table} ({columns})")
+
+    def _create_ledger(self) -> None:
+        self._create_missing(self._ledger, "name VARCHAR(160) PRIMARY KEY")
 
     def _fetch(self, by: str) -> DataFrame:
         """The rows, fetched over several connections by ranges of the column `by`."""
@@ -170,10 +175,8 @@ class PostsDatabase(DatabaseTable):
     def create(self) -> None:
         """Create the table, and the one that records its loads, where they are missing."""
         columns = ", ".join(f'"{name}" {sql_type}' for name, sql_type in self._column_types().items())
-        with self._transaction() as statement:
-            self._create_ledger(statement)
-            if not _has_table(statement, self._target):
-                statement.executeUpdate(f"CREATE TABLE {self._target} ({columns})")
+        self._create_ledger()
+        self._create_missing(self._target, columns)
 
     def has(self, load: str) -> bool:
         return self._is_recorded(checked_load_name(load))
@@ -243,8 +246,8 @@ class MetricsDatabase(DatabaseTable):
         So readers get the old or the new metrics in full, also if this fails at any point.
         """
         rows = metrics.select(StructType.fromDDL(METRICS_SCHEMA).names)
+        self._create_ledger()
         with self._staged(rows, keep=True) as current, self._transaction() as statement:
-            self._create_ledger(statement)
             recorded = statement.executeQuery(f"SELECT name FROM {self._ledger} WHERE name LIKE '\"{_OWN_PREFIX}%'")
             previous = recorded.getString(1) if recorded.next() else None
             if previous and not self._dialect.replaces_views:

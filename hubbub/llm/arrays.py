@@ -33,6 +33,14 @@ def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return packed >> 32, packed & 0xFFFFFFFF
 
 
+def counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `distinct_pairs`, and how often each occurs."""
+    ordered = np.sort(left.astype(np.int64) << 32 | right)
+    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    packed = ordered[firsts]
+    return packed >> 32, packed & 0xFFFFFFFF, np.diff(firsts, append=len(ordered))
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes add up to at most `limit`; a larger element is a run of its own."""
     ends, start = np.cumsum(sizes), 0

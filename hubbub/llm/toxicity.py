@@ -1,11 +1,13 @@
 """Toxicity scores from a linear classifier over character n-grams that are scaled by naive Bayes log-count ratios.
 
-The scaling follows Wang and Manning, "Baselines and Bigrams" (2012). A feature is the presence of an n-gram anywhere
-in the text, and most weights are driven to zero, so one insult is not diluted by a long and otherwise harmless text.
+The scaling follows Wang and Manning, "Baselines and Bigrams" (2012). A feature grows with the logarithm of the
+number of distinct words that hold an n-gram, which tells several forms of an insult from one chance resemblance. It
+is not divided by the length, and most weights are driven to zero, so a long harmless text does not dilute an insult.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubbub.llm.arrays import distinct_pairs, owners, ranges, starts_of
+from hubbub.llm.arrays import counted_pairs, distinct_pairs, owners, ranges, starts_of
 from hubbub.llm.calibration import sigmoid
 from hubbub.llm.documents import limit_arrow_batches
 from hubbub.llm.words import character_ngrams, chunks, folded_words
@@ -22,6 +24,9 @@ from hubbub.sources.folders import materialize, materialize_measuring, scratch_s
 NGRAM_SIZES = range(3, 7)
 THRESHOLD = 0.5
 
+# In the loss, a toxic example counts as so many clean ones. They are the rarer, and the costlier to get wrong.
+TOXIC_WEIGHT = 3
+
 _CHUNK_BYTES = 1 << 19
 _STEPS = 300
 _LEARNING_RATE = 0.1
@@ -35,11 +40,22 @@ def _places(ngrams: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(ngrams, pa.array(known)).fill_null(-1).to_numpy()
 
 
-def _present_ngrams(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and an n-gram in it, as places in `texts` and in the third result.
+class _Features(NamedTuple):
+    """A sparse matrix with a row per text and a column per n-gram, in the order of its rows."""
 
-    That is `known` if it is given, and otherwise all n-grams of these texts.
-    """
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+    def by_text(self, weights: np.ndarray, texts: int) -> np.ndarray:
+        return np.bincount(self.row, self.value * weights[self.column], texts)
+
+    def by_ngram(self, weights: np.ndarray, ngrams: int) -> np.ndarray:
+        return np.bincount(self.column, self.value * weights[self.row], ngrams).astype(float)
+
+
+def _features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[_Features, np.ndarray]:
+    """The unscaled features of `texts`, and the n-grams of their columns: those `known`, by default all that occur."""
     words = folded_words(texts)
     ngrams, per_word = character_ngrams(words.vocabulary, NGRAM_SIZES)
     if known is None:
@@ -51,12 +67,18 @@ def _present_ngrams(texts: pa.Array, known: np.ndarray | None = None) -> tuple[n
         places = places[places >= 0]
     text, word = distinct_pairs(owners(words.counts), words.ids)
     found = places[ranges(starts_of(per_word)[word], per_word[word])]
-    return *distinct_pairs(np.repeat(text, per_word[word]), found), known
+    row, column, count = counted_pairs(np.repeat(text, per_word[word]), found)
+    return _Features(row, column, 1 + np.log(count, dtype=np.float32)), known
+
+
+def _errors(logits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The slope of each example's loss in its log-odds."""
+    return (sigmoid(logits) - toxic) * np.where(toxic, TOXIC_WEIGHT, 1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the n-grams that matter, what each adds to the log-odds, and the log-odds without any."""
+    """The hashes of the n-grams that matter, the weights of their features, and the log-odds without any."""
 
     ngrams: np.ndarray
     weights: np.ndarray
@@ -72,8 +94,8 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             logits = np.full(len(texts), self.bias)
             for part in chunks(texts, _CHUNK_BYTES):
-                row, ngram, _ = _present_ngrams(texts[part], self.ngrams)
-                np.add.at(logits[part], row, self.weights[ngram])
+                features, _ = _features(texts[part], self.ngrams)
+                logits[part] += features.by_text(self.weights, part.stop - part.start)
             return pa.array(sigmoid(logits))
 
         # Keeps Spark from scoring once for a filter and again for the output.
@@ -99,11 +121,11 @@ def _weigh_ngrams(examples: DataFrame, model: ToxicityModel) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch["text"], _CHUNK_BYTES):
-                toxic, (row, ngram, ngrams) = batch["toxic"][part].to_numpy(), _present_ngrams(batch["text"][part])
+                toxic, (features, ngrams) = batch["toxic"][part].to_numpy(), _features(batch["text"][part])
                 weights = np.append(model.weights, 0)[_places(ngrams, model.ngrams)]
-                errors = sigmoid(model.bias + np.bincount(row, weights[ngram], len(toxic))) - toxic
-                counts = np.bincount(2 * ngram + toxic[row], minlength=2 * len(ngrams))
-                error = np.bincount(ngram, errors[row], len(ngrams)).astype(float)
+                logits = model.bias + features.by_text(weights, len(toxic))
+                error = features.by_ngram(_errors(logits, toxic), len(ngrams))
+                counts = np.bincount(2 * features.column + toxic[features.row], minlength=2 * len(ngrams))
                 yield pa.record_batch({"ngram": ngrams, "clean": counts[::2], "toxic": counts[1::2], "error": error})
 
     partial = examples.mapInArrow(count, "ngram bigint, clean bigint, toxic bigint, error double")
@@ -118,34 +140,35 @@ def _strongest(ngrams: DataFrame, by: str, count: int) -> pa.Table:
 
 
 def _feature_lists(examples: DataFrame, ngrams: np.ndarray) -> pa.Table:
-    """``(toxic, features, count)``: the examples as places in `ngrams`, with equal ones counted together."""
+    """``(toxic, columns, values, count)``: the examples' features among `ngrams`, with equal ones counted together."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch["text"], _CHUNK_BYTES):
-                row, ngram, _ = _present_ngrams(batch["text"][part], ngrams)
-                offsets = np.searchsorted(row, np.arange(part.stop - part.start + 1))
-                features = pa.ListArray.from_arrays(offsets, ngram.astype(np.int32))
-                yield pa.record_batch({"toxic": batch["toxic"][part], "features": features})
+                features, _ = _features(batch["text"][part], ngrams)
+                offsets = np.searchsorted(features.row, np.arange(part.stop - part.start + 1))
+                columns = pa.ListArray.from_arrays(offsets, features.column.astype(np.int32))
+                values = pa.ListArray.from_arrays(offsets, features.value)
+                yield pa.record_batch({"toxic": batch["toxic"][part], "columns": columns, "values": values})
 
-    counted = examples.mapInArrow(listed, "toxic int, features array<int>").groupBy("toxic", "features").count()
-    return counted.withColumn("order", F.xxhash64("toxic", "features")).toArrow().sort_by("order")
+    lists = examples.mapInArrow(listed, "toxic int, columns array<int>, values array<float>")
+    counted = lists.groupBy(lists.columns).count()
+    return counted.withColumn("order", F.xxhash64(*lists.columns)).toArrow().sort_by("order")
 
 
 def _regress(examples: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression with an L1 `penalty`, by proximal gradient steps of adaptive size."""
+    """Weights and bias of a logistic regression with an elastic-net `penalty`, by proximal steps of adaptive size."""
     targets, counts = examples["toxic"].to_numpy(), examples["count"].to_numpy()
-    row = owners(pc.list_value_length(examples["features"]).to_numpy())
-    feature = pc.list_flatten(examples["features"]).to_numpy().astype(np.intp)
+    columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
+    features = _Features(owners(pc.list_value_length(examples["columns"]).to_numpy()), columns.astype(np.intp), values)
     penalties = np.append(np.full(len(ratios), penalty), 0)
 
     # The last parameter is the bias. One imagined clean example without features keeps it below 0 without data.
     parameters, momentum, energy = np.zeros((3, len(ratios) + 1))
     for step in range(_STEPS):
-        logits = parameters[-1] + np.bincount(row, (parameters[:-1] * ratios)[feature], len(targets))
-        errors = (sigmoid(logits) - targets) * counts
-        slopes = ratios * np.bincount(feature, errors[row], len(ratios))
-        gradient = np.append(slopes, errors.sum() + sigmoid(parameters[-1]))
+        errors = _errors(parameters[-1] + features.by_text(parameters[:-1] * ratios, len(targets)), targets) * counts
+        slopes = ratios * features.by_ngram(errors, len(ratios))
+        gradient = np.append(slopes, errors.sum() + sigmoid(parameters[-1])) + penalties * parameters
         momentum += 0.2 * (gradient - momentum)
         energy += max(0.05, 1 / (step + 1)) * (gradient**2 - energy)
         rates = _LEARNING_RATE * (1 - step / _STEPS) / (np.sqrt(energy) + penalties + 1e-9)

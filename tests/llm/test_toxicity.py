@@ -49,6 +49,17 @@ def test_ngrams_outside_the_first_working_set_are_brought_in(spark):
     assert_rows(drop_toxic(documents(spark, ["kalo", INSULT, "quuxfeg"]), learnt), [(0, "kalo")])
 
 
+def test_several_forms_of_an_insult_are_told_from_one_chance_resemblance(spark):
+    def with_forms(count: int, seed: int) -> str:
+        endings = prose(count, seed, "ab ec id of ug yx az ew").split()
+        return " ".join([prose(30, seed), *(f"zorg{ending}" for ending in endings)])
+
+    docs = documents(spark, [with_forms([4, 1, 1, 0][n % 4], n) for n in range(300)])
+    learnt = train_toxicity(docs, frame(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABELS))
+    kept = drop_toxic(docs.where("doc_id >= 200"), learnt).select("doc_id")
+    assert_rows(kept, [(n,) for n in range(200, 300) if n % 4])
+
+
 def test_a_model_without_examples_calls_nothing_toxic(spark):
     untaught = train_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert drop_toxic(documents(spark, [INSULT, None]), untaught).count() == 2

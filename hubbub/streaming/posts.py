@@ -99,7 +99,8 @@ def keep_alerts(
     """Keep one alert per discussion, at the moment when it first was both large and divided.
 
     A late reaction can move or withdraw an alert, so the mood per instant is kept beside each discussion's totals.
-    A batch goes back only as far as its oldest new reaction, and not at all where the alert lies before that.
+    A batch goes back only as far as its oldest new reaction, and not at all where the alert lies before that or the
+    discussion is still too small for one.
     """
     spark = posts.sparkSession
     moments = UpsertTable(spark, f"{folder}/moments", f"{_TOTALS_SCHEMA}, created_at TIMESTAMP", [], part=_BY_ORIGINAL)
@@ -111,26 +112,27 @@ def keep_alerts(
         oldest = unsettled.groupBy(F.expr(_BY_ORIGINAL)).agg(F.unix_micros(F.min("oldest_news"))).collect()
         since = F.timestamp_micros(F.lit(min((time for _, time in oldest), default=0)))
         stored = moments.read_parts([part for part, _ in oldest]).where(F.col("created_at") >= since)
-        recent = lookup_join(stored, unsettled, ["original"], rereadable=True).where("created_at >= oldest_news")
-        recent = materialize(recent.drop("oldest_news"))
-        taken_back = recent.selectExpr("original", *(f"-{name} AS {name}" for name in _MOOD))
-        earlier = totals.rows_of(unsettled.select("original")).unionByName(taken_back).groupBy("original")
-        starts = unsettled.withColumnRenamed("oldest_news", "created_at")
-        return recent.unionByName(materialize(earlier.agg(*sums(*_MOOD)).join(starts, "original")))
+        dated = lookup_join(stored, unsettled.select("original", "oldest_news"), ["original"], rereadable=True)
+        recent = materialize(dated.where("created_at >= oldest_news"))
+        taken_back = recent.selectExpr("original", "oldest_news", *(f"-{name} AS {name}" for name in _MOOD))
+        earlier = unsettled.unionByName(taken_back).groupBy("original", F.col("oldest_news").alias("created_at"))
+        return recent.drop("oldest_news").unionByName(earlier.agg(*sums(*_MOOD)))
 
     def store(new_reactions: DataFrame, load: str) -> None:
         if alerts.has(load):
             return
         history = new = materialize(mood_moments(new_reactions))
         moments.upsert(new, load)
-        added = new.drop("created_at").unionByName(totals.rows_of(new.select("original")))
+        touched = new.select("original")
+        added = new.drop("created_at").unionByName(totals.rows_of(touched))
         totals.upsert(added.groupBy("original").agg(*sums(*_MOOD)), load)
         withdrawn = None
         if not alerts.is_new():
             news = new.groupBy("original").agg(F.min("created_at").alias("oldest_news"))
-            standing = news.join(alerts.rows_of(new.select("original")), "original", "left")
+            large = totals.rows_of(touched).where(F.col("reactions") >= min_reactions).join(news, "original")
+            standing = large.join(alerts.rows_of(touched).select("original", "alert_at"), "original", "left")
             unsettled = materialize(standing.where("alert_at IS NULL OR oldest_news <= alert_at"))
-            history = recent_history(unsettled.select("original", "oldest_news"))
+            history = recent_history(unsettled.drop("alert_at"))
             withdrawn = unsettled.where("alert_at IS NOT NULL")
         alerts.upsert(first_alerts(history, min_reactions, min_controversiality), load, withdrawn)
 

@@ -52,5 +52,8 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def extend_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences after one more value is appended to each."""
-    mixed = (hashes * _ODD + values + np.uint64(1)) * _ODD
-    return mixed ^ (mixed >> np.uint64(29))
+    mixed = hashes * _ODD + values
+    mixed += np.uint64(1)
+    mixed *= _ODD
+    mixed ^= mixed >> np.uint64(29)
+    return mixed

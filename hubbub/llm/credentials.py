@@ -4,6 +4,8 @@ A key from a manual turns up under many unrelated owners, whereas a leaked one s
 is hashed, and the hashes are counted over the whole corpus. The tables on the way hold hashes, never secrets.
 """
 
+import operator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hubbub.llm import spans
 from hubbub.llm.documents import keyed_rows, row_key, with_findings
-from hubbub.operators.skew import lookup_join
+from hubbub.operators.skew import broadcast_if_small, lookup_join
 from hubbub.sources.folders import materialize, scratch_scope
 
 MARKER = "[SECRET]"
@@ -40,6 +42,17 @@ RULES = (
     Rule("opaque", "", r"(?<![A-Za-z0-9+])(?=[A-Za-z+]*+[0-9])(?=[0-9+]*+[A-Za-z])[A-Za-z0-9+]{24,}+={0,2}", 24),
 )
 
+# Every match of these rules holds one of their cues, which are far cheaper to look for than the pattern.
+_CUES = {
+    "assign": (":", "="),
+    "access": ("AKIA",),
+    "vendor": ("_", "glpat-", "xox", "AIza"),
+    "jwt": ("eyJ",),
+    "pem": ("-----BEGIN ",),
+    "url": ("://",),
+    "bearer": ("Bearer ",),
+}
+
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{6}|0{8}|12345678"
 
 
@@ -54,7 +67,10 @@ def _proposals(rule: Rule) -> Column:
             secret.alias("secret"),
         )
 
-    described = F.transform(spans.find(F.col("text"), rule.lead + rule.secret), describe)
+    text = F.col("text")
+    if rule.kind in _CUES:
+        text = F.when(reduce(operator.or_, map(text.contains, _CUES[rule.kind])), text)
+    described = F.transform(spans.find(text, rule.lead + rule.secret), describe)
     return F.filter(described, lambda found: F.length(found["secret"]) >= rule.min_length)
 
 
@@ -130,7 +146,7 @@ def redact_secrets(docs: DataFrame, marker: str = MARKER, length: str | None = N
     What only leads up to a secret, such as the name that it is assigned to, stays. So do all rows, null texts, and
     all other columns whatever their names, except that the column `length` gets the length of a changed text.
     """
-    found = keyed_rows(docs).join(_findings(docs, **options), "key", "left")
+    found = keyed_rows(docs).join(broadcast_if_small(_findings(docs, **options)), "key", "left")
     secrets = F.transform("secrets", lambda span: span.withField("start", span["secret_start"]))
     redacted = found.withColumn("text", spans.replace(F.col("row.text"), secrets, lambda _: F.lit(marker)))
     row = F.col("row").withField("text", F.col("text"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hubbub.llm.documents import keyed_rows
 from hubbub.llm.phrase_index import WINDOW_WORDS, build_index, search
+from hubbub.operators.skew import broadcast_if_small
 from hubbub.sources.folders import materialize, scratch_folder, scratch_scope
 
 SLOP_WORDS = 2
@@ -71,4 +72,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
     """
     with scratch_scope():
         hit = materialize(search(_temporary_index(docs), benchmark, width, slop).select("key").distinct(), lasting=True)
-    return keyed_rows(docs).join(hit, "key", "anti").select("row.*")
+    return keyed_rows(docs).join(broadcast_if_small(hit), "key", "anti").select("row.*")

@@ -174,6 +174,12 @@ def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
 
 
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``text`` to stored `nodes`. Their keys alone pick the texts, since these fit a broadcast far longer."""
+    picked = _lookup(keyed_texts(docs).drop("doc_id"), materialize(nodes.select("key")), "key", "left_semi")
+    return picked.dropDuplicates(["key"]).join(nodes, "key")
+
+
 def _components(nodes: DataFrame, docs: DataFrame, shingle_words: int, minhash: MinHash) -> DataFrame:
     """The ``component`` of each node that shares a bucket with another."""
     postings = nodes.select("node", F.explode("buckets").alias("group"))
@@ -183,7 +189,7 @@ def _components(nodes: DataFrame, docs: DataFrame, shingle_words: int, minhash:
     anchors = materialize(members.groupBy("node").agg(F.min("anchor").alias("anchor")))
     described = nodes.selectExpr("node", "node AS component", "key", "n_shingles", "signature")
     candidates = materialize(_lookup(described, anchors, "node"))
-    texts = materialize(_lookup(keyed_texts(docs).drop("doc_id"), candidates, "key").dropDuplicates(["node"]))
+    texts = materialize(_with_texts(candidates, docs))
 
     by_anchor = _overlapping_tiles(texts.withColumnRenamed("anchor", "group"))
     candidates = _merge(candidates.drop("key"), _confirm(by_anchor, shingle_words, minhash))

@@ -29,21 +29,39 @@ WINDOW_WORDS = 10
 ITEM_BLOCK_BYTES = 4 << 20
 
 _CANDIDATES_AT_ONCE = 1 << 19
+_ABSENT = -2
 
-# `gaps` has the positions of all terms in turn, each as the difference from the one before, in 32 bits.
+# `terms` has the words end to end, and `gaps` the positions of each in turn, as differences from the one before.
+# The numbers are `_packed`, because Spark would convert and encode a list element by element.
 _SEGMENT_SCHEMA = """
     documents array<struct<key: binary, doc_id: bigint, n_words: bigint>>,
-    terms array<binary>, frequencies array<int>, gaps binary
+    terms binary, term_lengths binary, frequencies binary, gaps binary
 """
 
 # Parquet's defaults expect small rows, and would buffer a hundred segments before they looked at the size.
-_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, then all their second and so on, which compresses well and fast."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.copy().tobytes()
+
+
+def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view("<i4").ravel().astype(np.int64)
+
+
 def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """Write the index of every word of `docs` to the new folder `path`, and return it.
 
@@ -51,7 +69,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
     `segment_bytes` is a segment of its own. Other columns are ignored, and an empty table gives an empty index.
     """
 
-    def as_list(values: pa.Array | np.ndarray) -> pa.Array:
+    def as_list(values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays([0, len(values)], values)
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,9 +81,10 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
                 yield pa.record_batch(
                     {
                         "documents": as_list(documents.to_struct_array()),
-                        "terms": as_list(words.vocabulary.cast(pa.binary())),
-                        "frequencies": as_list(np.bincount(words.ids).astype(np.int32)),
-                        "gaps": [np.diff(positions, prepend=0).astype("<i4").tobytes()],
+                        "terms": pc.binary_join(as_list(words.vocabulary.cast(pa.binary())), b""),
+                        "term_lengths": [_packed(pc.binary_length(words.vocabulary).to_numpy())],
+                        "frequencies": [_packed(np.bincount(words.ids))],
+                        "gaps": [_packed(np.diff(positions, prepend=0))],
                     }
                 )
 
@@ -75,12 +94,16 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
 
 
 class _Windows(NamedTuple):
-    """The distinct windows of a block of items. `terms` has places in `vocabulary`, and -1 after a short item's end."""
+    """The distinct windows of a block of items. `terms` has places in `vocabulary`, and -1 after a short item's end.
+
+    `rarest` is the term of each window that the items use least.
+    """
 
     vocabulary: pa.Array
     item_ids: pa.Array
     items: np.ndarray
     terms: np.ndarray
+    rarest: np.ndarray
 
 
 def _windows(items: pa.Table, width: int) -> _Windows:
@@ -92,20 +115,33 @@ def _windows(items: pa.Table, width: int) -> _Windows:
         for offset in range(width)
     ]
     windows = np.unique(np.column_stack([item, *columns]), axis=0)
-    item_ids = items["item_id"].combine_chunks()
-    return _Windows(words.vocabulary.cast(pa.binary()), item_ids, windows[:, 0], windows[:, 1:])
+    item_ids, terms = items["item_id"].combine_chunks(), windows[:, 1:]
+    uses = np.append(np.bincount(words.ids), len(words.ids) + 1).astype(np.int32)
+    rarest = terms[np.arange(len(terms)), uses[terms].argmin(axis=1)]
+    return _Windows(words.vocabulary, item_ids, windows[:, 0], terms, rarest)
 
 
 class _Segment:
     """The posting lists of one row of the index. Positions run on from one document to the next."""
 
     def __init__(self, row: pa.StructScalar):
-        self.documents, self.terms = row["documents"].values, row["terms"].values
+        offsets = np.append(0, np.cumsum(_unpacked(row["term_lengths"])))
+        buffers = [None, pa.py_buffer(offsets), row["terms"].as_buffer()]
+        self._terms = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+        self.documents = row["documents"].values
         self.document_ends = np.cumsum(self.documents.field("n_words").to_numpy())
-        self._frequencies = row["frequencies"].values.to_numpy().astype(np.int64)
-        self._positions = np.cumsum(np.frombuffer(row["gaps"].as_buffer(), "<i4"))
+        self._frequencies = _unpacked(row["frequencies"])
+        self._positions = np.cumsum(_unpacked(row["gaps"]))
         self._postings = np.append(owners(self._frequencies) << 32 | self._positions, 1 << 62)
 
+    def terms_of(self, words: pa.Array) -> np.ndarray:
+        """The term that each of the distinct `words` is here, or `_ABSENT`. The shorter list becomes the hash table."""
+        if len(self._terms) <= len(words):
+            return pc.index_in(words, self._terms).fill_null(_ABSENT).to_numpy()
+        terms = np.full(len(words) + 1, _ABSENT, np.int32)
+        terms[pc.index_in(self._terms, words).fill_null(-1).to_numpy()] = np.arange(len(self._terms))
+        return terms[:-1]
+
     def _next(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's first position from `positions` on; one beyond any segment if there is none."""
         found = self._postings[np.searchsorted(self._postings, (terms << 32) + np.maximum(positions, 0))]
@@ -142,11 +178,11 @@ class _Segment:
 
 
 def _search_segment(segment: _Segment, windows: _Windows, slop: int) -> Iterator[pa.RecordBatch]:
-    absent = -2
-    own_terms = pc.index_in(windows.vocabulary, segment.terms).fill_null(absent).to_numpy()
-    terms = np.append(own_terms, np.int32(-1))[windows.terms]
-    possible = (terms != absent).all(axis=1)
-    terms, items = terms[possible].astype(np.int64), windows.items[possible]
+    own_terms = np.append(segment.terms_of(windows.vocabulary), np.int32(-1))
+    likely = np.flatnonzero(own_terms[windows.rarest] != _ABSENT)
+    terms = own_terms[windows.terms[likely]]
+    possible = (terms != _ABSENT).all(axis=1)
+    terms, items = terms[possible].astype(np.int64), windows.items[likely[possible]]
     for window, start, end in segment.matches(terms, slop):
         if not len(window):
             continue

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hubbub.llm.arrays import counted_pairs, distinct_pairs, owners, ranges, starts_of
 from hubbub.llm.calibration import sigmoid
 from hubbub.llm.documents import limit_arrow_batches
-from hubbub.llm.words import character_ngrams, chunks, folded_words
+from hubbub.llm.words import character_ngrams, chunks, folded_words, known_ngrams, ngram_places
 from hubbub.sources.folders import materialize, materialize_measuring, scratch_scope
 
 NGRAM_SIZES = range(3, 7)
@@ -35,11 +35,6 @@ _LEARNING_RATE = 0.1
 _TOLERANCE = 1.25
 
 
-def _places(ngrams: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The place of each n-gram in `known`, or -1."""
-    return pc.index_in(ngrams, pa.array(known)).fill_null(-1).to_numpy()
-
-
 class _Features(NamedTuple):
     """A sparse matrix with a row per text and a column per n-gram, in the order of its rows."""
 
@@ -57,14 +52,12 @@ class _Features(NamedTuple):
 def _features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[_Features, np.ndarray]:
     """The unscaled features of `texts`, and the n-grams of their columns: those `known`, by default all that occur."""
     words = folded_words(texts)
-    ngrams, per_word = character_ngrams(words.vocabulary, NGRAM_SIZES)
     if known is None:
+        ngrams, per_word = character_ngrams(words.vocabulary, NGRAM_SIZES)
         encoded = pa.array(ngrams).dictionary_encode()
         known, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     else:
-        places = _places(ngrams, known)
-        per_word = np.bincount(owners(per_word)[places >= 0], minlength=len(per_word))
-        places = places[places >= 0]
+        places, per_word = known_ngrams(words.vocabulary, NGRAM_SIZES, known)
     text, word = distinct_pairs(owners(words.counts), words.ids)
     found = places[ranges(starts_of(per_word)[word], per_word[word])]
     row, column, count = counted_pairs(np.repeat(text, per_word[word]), found)
@@ -122,7 +115,7 @@ def _weigh_ngrams(examples: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             for part in chunks(batch["text"], _CHUNK_BYTES):
                 toxic, (features, ngrams) = batch["toxic"][part].to_numpy(), _features(batch["text"][part])
-                weights = np.append(model.weights, 0)[_places(ngrams, model.ngrams)]
+                weights = np.append(model.weights, 0)[ngram_places(ngrams, model.ngrams)]
                 logits = model.bias + features.by_text(weights, len(toxic))
                 error = features.by_ngram(_errors(logits, toxic), len(ngrams))
                 counts = np.bincount(2 * features.column + toxic[features.row], minlength=2 * len(ngrams))

@@ -16,6 +16,8 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 # A task works on so much text at a time, or on one text if that is longer, whatever the size of its batches.
 CHUNK_BYTES = 1 << 20
 
+_SIEVE_MASK = (1 << 18) - 1
+
 
 class Words(NamedTuple):
     """The distinct words as bytes, every word in turn as its place among them, and each text's number of words."""
@@ -55,23 +57,54 @@ def word_hashes(vocabulary: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def character_ngrams(vocabulary: pa.Array, sizes: range) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of the n-grams of each ``<word>``, and their number per word.
+def _marked_lengths(vocabulary: pa.Array) -> np.ndarray:
+    return pc.utf8_length(vocabulary.cast(pa.large_string())).to_numpy() + 2
 
-    The whole word is one more n-gram, whatever its length.
-    """
-    words = vocabulary.cast(pa.large_string())
-    lengths = pc.utf8_length(words).to_numpy() + 2
-    marked = f"<{'><'.join(words.to_numpy(zero_copy_only=False))}>"
+
+def _run_hashes(vocabulary: pa.Array, lengths: np.ndarray, sizes: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size, the hash of the run from every character of every ``<word>``, and whether it fits in the word."""
+    marked = f"<{'><'.join(vocabulary.cast(pa.large_string()).to_numpy(zero_copy_only=False))}>"
     characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)[: lengths.sum()]
     left_in_word = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(characters))
-
-    ngrams = np.zeros((len(characters), len(sizes) + 1), np.uint64)
-    fits = np.zeros(ngrams.shape, bool)
     hashes = np.zeros(len(characters), np.uint64)
     for size in range(1, sizes.stop):
         hashes = extend_hashes(hashes, np.roll(characters, 1 - size))
         if size in sizes:
-            ngrams[:, sizes.index(size)], fits[:, sizes.index(size)] = hashes, left_in_word >= size
+            yield hashes, left_in_word >= size
+
+
+def character_ngrams(vocabulary: pa.Array, sizes: range) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of the n-grams of each ``<word>``, and their number per word.
+
+    The whole word is one more n-gram, whatever its length.
+    """
+    lengths = _marked_lengths(vocabulary)
+    ngrams = np.zeros((lengths.sum(), len(sizes) + 1), np.uint64)
+    fits = np.zeros(ngrams.shape, bool)
+    for column, runs in enumerate(_run_hashes(vocabulary, lengths, sizes)):
+        ngrams[:, column], fits[:, column] = runs
     ngrams[starts_of(lengths), -1], fits[starts_of(lengths), -1] = word_hashes(vocabulary), True
     return ngrams[fits].view(np.int64), 1 + sum(np.maximum(lengths - size + 1, 0) for size in sizes)
+
+
+def ngram_places(ngrams: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each n-gram in `known`, or -1."""
+    return pc.index_in(ngrams, pa.array(known)).fill_null(-1).to_numpy()
+
+
+def known_ngrams(vocabulary: pa.Array, sizes: range, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in `known` of those `character_ngrams` that it has, word by word, and their number per word.
+
+    Nearly all others are ruled out by the lowest bits of their hashes, so they are neither listed nor looked up.
+    """
+    sieve = np.zeros(_SIEVE_MASK + 1, bool)
+    sieve[known & _SIEVE_MASK] = True
+    lengths = _marked_lengths(vocabulary)
+    word_ends, ngrams, words = np.cumsum(lengths), [word_hashes(vocabulary)], [np.arange(len(lengths))]
+    for hashes, fits in _run_hashes(vocabulary, lengths, sizes):
+        passed = np.flatnonzero(sieve.take(hashes.view(np.int64) & _SIEVE_MASK) & fits)
+        ngrams.append(hashes[passed])
+        words.append(np.searchsorted(word_ends, passed, "right"))
+    places = ngram_places(np.concatenate(ngrams).view(np.int64), known)
+    word = np.concatenate(words)[places >= 0]
+    return places[places >= 0][np.argsort(word, kind="stable")], np.bincount(word, minlength=len(lengths))

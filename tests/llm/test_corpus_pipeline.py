@@ -8,7 +8,7 @@ from hubbub.llm.queries import TOKENIZER
 from hubbub.sources.folders import materialize
 from tests.llm.support import prose, with_clashing_columns
 from tests.llm.test_packing import expected_pieces, sequence_count
-from tests.support import arrow_table, assert_rows, frame
+from tests.support import arrow_table, assert_rows, frame, plan_of, session_settings
 
 COLUMNS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 QUESTION = prose(20, 1000)
@@ -46,6 +46,24 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, folder):
     assert corpus_pipeline.pack_sequences(spark, docs, folder).where("piece = 0").count() == len(kept[-1])
 
 
+@pytest.mark.parametrize("name, kept", [("decontamination", [SECRET]), ("secrets", [*LEAKS, REDACTED])])
+def test_few_findings_are_applied_without_shuffling_the_texts(spark, folder, name, kept):
+    docs = materialize(frame(spark, [*CLEAN, *LEAKS, SECRET], COLUMNS))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+        assert "Exchange hashpartitioning" not in plan_of(result)
+        assert_rows(result, [*CLEAN, *kept])
+
+
+@pytest.mark.parametrize("name, kept", [("decontamination", [SECRET]), ("secrets", [*LEAKS, REDACTED])])
+def test_findings_too_large_to_broadcast_are_applied_all_the_same(spark, folder, as_if_large, name, kept):
+    docs = materialize(frame(spark, [*CLEAN, *LEAKS, SECRET], COLUMNS))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+        assert "Broadcast" not in plan_of(result)
+        assert_rows(result, [*CLEAN, *kept])
+
+
 def test_the_whole_run_packs_what_is_left(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     expected = expected_pieces([doc[:2] for doc in (*CLEAN, REDACTED)], TOKENIZER, 2048)

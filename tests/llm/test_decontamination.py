@@ -36,6 +36,15 @@ def test_passages_say_where_and_how_an_item_matches(spark, tmp_path):
     assert_rows(found.drop("key"), [(0, "q", 1, 5, True), (1, "q", 0, 4, False)])
 
 
+def test_segments_with_more_or_fewer_terms_than_the_items_are_searched_alike(spark, tmp_path):
+    long_word = "é" * 70_000
+    texts = [" ".join(f"w{n}" for n in range(70_000)), f"{'a ' * 70_000}{long_word}", "w69998 w69999", "?!"]
+    items = frame(spark, [(1, "w69998 w69999"), (2, f"a {long_word}"), (3, "w1 w0"), (4, "w5 missing")], ITEMS)
+    index = build_index(documents(spark, texts), str(tmp_path / "index"), segment_bytes=1)
+    expected = [(0, 1, 69_998, 70_000), (1, 2, 69_999, 70_001), (2, 1, 0, 2)]
+    assert_rows(search(index, items).drop("key", "exact"), expected)
+
+
 def test_odd_rows_and_odd_items(spark):
     question = prose(12, 0)
     items = frame(spark, [(1, question), (1, question), (None, "leak"), (2, None), (3, "?!")], ITEMS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hubbub.llm import near_duplicates, queries
 from hubbub.llm.minhash import MinHash
 from hubbub.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from hubbub.operators import skew
 from hubbub.sources.folders import materialize
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, documents, given_rows, prose, with_clashing_columns
@@ -73,3 +74,18 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert_rows(near_duplicate_groups(documents(spark, [])), [])
+
+
+def test_candidates_too_large_to_broadcast_do_not_shuffle_all_texts(spark, monkeypatch):
+    salted_join, shuffled = skew.salted_join, []
+
+    def spy(rows, *arguments, **options):
+        shuffled.extend(rows.columns)
+        return salted_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(skew, "salted_join", spy)
+    # Room for the keys of 40 candidates, but not for their signatures.
+    monkeypatch.setattr(skew, "BROADCAST_DECODED_BYTES", 4000)
+    texts = [prose(80, n) + ending for ending in ("", " more") for n in range(20)]
+    assert_rows(drop_near_duplicates(materialize(documents(spark, texts))), list(enumerate(texts[:20])))
+    assert shuffled and "text" not in shuffled

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hubbub.llm.calibration import fit_temperature, fit_threshold, softmax
-from hubbub.llm.words import WHITESPACE, character_ngrams, chunks, folded_words, split_words
+from hubbub.llm.words import WHITESPACE, character_ngrams, chunks, folded_words, known_ngrams, split_words
 
 
 @settings(deadline=None, database=None)
@@ -30,6 +30,20 @@ def test_equal_ngrams_and_no_others_have_equal_hashes():
     assert len(set(hashes)) == len(ngrams) + len(vocabulary)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("abé🔥", min_size=1), unique=True))
+def test_known_ngrams_are_those_of_a_plain_lookup(words):
+    vocabulary, sizes = pa.array(words, pa.large_binary()), range(3, 6)
+    hashes, counts = character_ngrams(vocabulary, sizes)
+    distinct = np.unique(hashes)
+    # The second part differs from real hashes in a high bit alone.
+    known = np.append(distinct[::2], distinct[1::2] ^ 1 << 60)
+    place = {ngram: number for number, ngram in enumerate(known)}
+    expected = [sorted(place[n] for n in own if n in place) for own in np.split(hashes, np.cumsum(counts))]
+    places, per_word = known_ngrams(vocabulary, sizes, known)
+    assert [sorted(own) for own in np.split(places, np.cumsum(per_word))] == expected
+
+
 def test_a_text_beyond_the_limit_is_a_chunk_of_its_own():
     texts = pa.array(["ab", None, "cd", "far too long", "e"])
     assert list(chunks(texts, 4)) == [slice(0, 3), slice(3, 4), slice(4, 5)]

@@ -72,13 +72,15 @@ def keyword_pairs(posts: DataFrame, min_together: int = MIN_USES) -> DataFrame:
     """
     weighted = reactions(posts, keep_keywords=True).groupBy(F.sort_array(distinct_keywords()).alias("keywords")).count()
     lists, measured = materialize_measuring(weighted.withColumn("list_id", keywords_digest()), reactions=F.sum("count"))
-    uses = by_keyword(spread(lists, "list_id"))
+    uses = by_keyword(lists)
     held_by = uses.groupBy("keyword").agg(F.sum("count").alias("reactions"))
     # Pairs far outnumber everything else, so they are counted on numbers that sort as their keywords do.
     common = held_by.where(F.col("reactions") >= min_together).orderBy("keyword")
     frequent = materialize(common.withColumn("number", F.monotonically_increasing_id()))
+    # The lists are dealt out only once numbers have replaced their keywords, so that the text stays where it is read.
+    numbered = lookup_join(uses, frequent.drop("reactions"), ["keyword"], rereadable=True).drop("keyword")
     pruned = (
-        lookup_join(uses, frequent.drop("reactions"), ["keyword"])
+        spread(numbered, "list_id")
         .groupBy("list_id", "count")
         .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
     )

feed_to_ranked_discussions: size location lookups while writing them

Symptom: feed_to_ranked_discussions read each intermediate table of its location lookup once more than the joins need.
Evidence: The open addresses, their directory entries and the known locations were each scanned for their size and again for the broadcast. The addresses went through a distinct both times, which their semi join does not need.
Fix: Take the sizes in the pass that writes these tables, and drop that distinct. The broadcast limits and the salted join beyond them stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1269 -> 1263 s, shuffle 3.67 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.78 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4582 -> 3404 s, shuffle 24.47 -> 24.47 GB, spill 0.00 -> 0.00 GB, read 27.78 -> 27.77 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1263 -> 607 s, shuffle 3.66 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.76 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,8 +13,8 @@ from hubbub.functions.sphere import on_globe
 from hubbub.functions.text import address_key, location_tokens
 from hubbub.operators.nearest import RADIUS_KM, nearest_places
 from hubbub.operators.skew import lookup_join
-from hubbub.sources.folders import materialize
-from hubbub.sources.tables import optional_table, read_table
+from hubbub.sources.folders import materialize, materialize_measuring
+from hubbub.sources.tables import materialize_lookup, optional_table, read_table, total_bytes, with_known_bytes
 
 # A location with fewer characters is not looked up in the address directory.
 MIN_ADDRESS_LENGTH = 4
@@ -115,12 +115,14 @@ class Atlas:
     def _index(self) -> DataFrame:
         return materialize(self._placed(self.address_points), lasting=True)
 
-    def _directory_entries(self, addresses: DataFrame) -> DataFrame:
+    def _directory_entries(self, asked: DataFrame) -> DataFrame:
+        """The entries of the addresses in the column ``key`` of `asked`, each once however often it is asked for."""
         self._lookups += 1
         if self._lookups > LOOKUPS_WITHOUT_INDEX:
-            return lookup_join(self._index, addresses, ["address"], "left_semi", rereadable=True)
+            keyed = self._index.withColumn("key", F.col("address"))
+            return lookup_join(keyed, asked, ["key"], "left_semi", rereadable=True).drop("key")
         keyed = self.address_points.withColumn("key", address_key("address"))
-        return self._placed(lookup_join(keyed, addresses.toDF("key"), ["key"], "left_semi", rereadable=True))
+        return self._placed(lookup_join(keyed, asked, ["key"], "left_semi", rereadable=True))
 
     def resolve(self, locations: DataFrame) -> DataFrame:
         """Add ``country``, and the ``method`` that found it: country, city, geocoded or none."""
@@ -129,7 +131,7 @@ class Atlas:
     def with_country(self, rows: DataFrame) -> DataFrame:
         """Add ``country`` to rows with an ``id`` and a ``location``. Reads `rows` twice, so best persist them."""
         locations = rows.select("location").where("location IS NOT NULL").distinct()
-        known = materialize(self.resolve(locations).where("country IS NOT NULL").select("location", "country"))
+        known = materialize_lookup(self.resolve(locations).where("country IS NOT NULL").select("location", "country"))
         spread_by = F.xxhash64("id", F.spark_partition_id())
         return lookup_join(rows, known, ["location"], "left", spread_by, rereadable=True)
 
@@ -152,9 +154,10 @@ class Atlas:
         if self.address_points is None:
             traced = matched.selectExpr("*", "string(NULL) AS address_country", "false AS in_directory")
         else:
-            matched = materialize(matched)
-            entries = self._directory_entries(matched.select("address").dropna().distinct())
-            traced = lookup_join(matched, materialize(entries), ["address"], "left", rereadable=True)
+            matched, measured = materialize_measuring(matched, addresses=total_bytes(matched.select("address")))
+            asked = with_known_bytes(matched.selectExpr("address AS key").dropna(), measured["addresses"])
+            entries = materialize_lookup(self._directory_entries(asked))
+            traced = lookup_join(matched, entries, ["address"], "left", rereadable=True)
         method = """CASE
             WHEN tier = 0 THEN 'country'
             WHEN tier IS NOT NULL THEN 'city'

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from hubbub.functions.times import DAY, time_slot
 from hubbub.schemas import TABLE_SCHEMAS
-from hubbub.sources.folders import exists, file_bytes
+from hubbub.sources.folders import exists, file_bytes, materialize_measuring
 
 MIB = 1 << 20
 
@@ -104,5 +104,22 @@ def decoded_bytes(table: DataFrame) -> int:
     return _decoded_sizes[table]
 
 
+def total_bytes(table: DataFrame) -> Column:
+    """The `decoded_bytes` of the columns of `table`, as an aggregate that can be taken while they are written."""
+    return F.sum(_value_bytes(F.struct(*table.columns), table.schema))
+
+
+def with_known_bytes(table: DataFrame, size: int | None) -> DataFrame:
+    """`table`, for which `decoded_bytes` now gives the measured `size` without reading it."""
+    _decoded_sizes[table] = size or 0
+    return table
+
+
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """Store the lookup side of a join, measuring it on the way, so that the join has to read it only once."""
+    stored, measured = materialize_measuring(rows, size=total_bytes(rows))
+    return with_known_bytes(stored, measured["size"])
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)
